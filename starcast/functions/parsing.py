@@ -7,7 +7,11 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, St
 from starcast.functions.columns import finite_or_null
 
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+}
 
 
 def decimal_number(text: Column) -> Column:
@@ -22,9 +26,13 @@ def is_json_object(text: Column) -> Column:
     first of two array elements: the second, its checksum, is reached only if nothing is missing or extra.
     """
     checksum = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_checksum":"'), checksum, F.lit('"}]'))
-    found = F.from_json(wrapped, "array<struct<_checksum:string>>", _STRICT_JSON)
-    return text.rlike(r"\A\s*\{") & F.get(found, 1)["_checksum"].eqNullSafe(checksum)
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_checksum":"'), checksum, F.lit('"}]}'))
+    parsed = F.from_json(wrapped, "items array<struct<_checksum: string>>, _corrupt_record string", _STRICT_JSON)
+
+    def is_whole(record: Column) -> Column:
+        return record["_corrupt_record"].isNull() & F.get(record["items"], 1)["_checksum"].eqNullSafe(checksum)
+
+    return text.rlike(r"\A\s*\{") & F.exists(F.array(parsed), is_whole)
 
 
 def json_type(value: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.columns import both_entities, error_of, finite_or_null, rows_of, squared_error
 from starcast.operators.metrics import judged
-from starcast.operators.ratings import OTHER_SIDE, PAIR
+from starcast.operators.ratings import OTHER_SIDE, PAIR, labelled
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB; small sets are kept almost exactly.
 SKETCH_BITS = 14
@@ -85,7 +85,7 @@ def rmse_interval(scored: DataFrame, prediction: str, resamples: int = 256, seed
     replacement. Draws are hashes of ``seq``, so retries repeat them. Resample 0 is the data as it is.
     """
     resample = F.col("resample")
-    errors = judged(scored, prediction).select(F.xxhash64("seq", F.lit(seed)).alias("row"), squared_error(prediction))
+    errors = labelled(scored).select(F.xxhash64("seq", F.lit(seed)).alias("row"), squared_error(prediction))
     draws = (
         errors.toDF("row", "error")
         .repartition("row")

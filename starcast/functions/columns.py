@@ -14,13 +14,14 @@ def is_finite(value: Column | str) -> Column:
 
 
 def finite_or_null(value: Column | str) -> Column:
-    number = (F.col(value) if isinstance(value, str) else value).cast("double")
+    number = _column(value).cast("double")
     return F.when(is_finite(number), number)
 
 
 def steady(value: Column | str, decimals: int = 9) -> Column:
-    """Round away summation noise, so that orders and bins do not depend on the partitioning."""
-    return F.round(value, decimals)
+    """The value to that many decimals, so that orders and bins do not depend on summation noise."""
+    scale = 10.0**decimals
+    return F.rint(_column(value) * scale) / scale
 
 
 def hours_since_epoch(instant: Column | str, step: int = 1) -> Column:
@@ -35,7 +36,7 @@ def utc_day(instant: Column | str) -> Column:
 
 
 def error_of(prediction: Column | str) -> Column:
-    return (F.col(prediction) if isinstance(prediction, str) else prediction) - F.col("stars")
+    return _column(prediction) - F.col("stars")
 
 
 def squared_error(prediction: Column | str) -> Column:
@@ -60,3 +61,7 @@ def rows_of(*rows: dict[str, Column]) -> Column:
 def both_entities() -> Column:
     """Generator: a row's user and its business as two rows of ``entity_type`` and ``entity_id``."""
     return rows_of(*[{"entity_type": F.lit(side), "entity_id": F.col(f"{side}_id")} for side in ("user", "business")])
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

@@ -56,7 +56,8 @@ def _leaf_credits(spark: SparkSession, model: TreeModel) -> tuple[float, np.ndar
             change = nodes[tree, child].prediction - node.prediction
             yield from leaves_below(tree, child, credit + change * unit[node.split.featureIndex])
 
-    by_tree = [weight * np.array(list(leaves_below(tree, 0, np.zeros(len(unit))))) for tree, weight in enumerate(weights)]
+    no_credit = np.zeros(len(unit))
+    by_tree = [weight * np.array(list(leaves_below(tree, 0, no_credit))) for tree, weight in enumerate(weights)]
     most_leaves = max(map(len, by_tree))
     table = np.array([np.pad(leaves, ((0, most_leaves - len(leaves)), (0, 0))) for leaves in by_tree])
     return sum(weight * nodes[tree, 0].prediction for tree, weight in enumerate(weights)), table

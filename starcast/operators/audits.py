@@ -58,9 +58,8 @@ def fanout_risks(holdout: DataFrame, user_profiles: DataFrame, business_profiles
     hot = HotKeys(rows, *[key for _, key in counted.values()])
     for name, (source, key) in counted.items():
         rows = hot.lookup(rows, source.groupBy(*key).agg(F.count("*").alias(name)), key)
-    output_rows = (
-        F.col("same_text_rows") * F.greatest("user_profile_rows", F.lit(1)) * F.greatest("business_profile_rows", F.lit(1))
-    )
+    profile_copies = F.greatest("user_profile_rows", F.lit(1)) * F.greatest("business_profile_rows", F.lit(1))
+    output_rows = F.col("same_text_rows") * profile_copies
     risks = rows.fillna(0, list(counted)).select("seq", *PAIR, *counted, output_rows.alias("output_rows"))
     return risks.where("output_rows > 1")
 

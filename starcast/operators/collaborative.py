@@ -10,7 +10,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.plans.joins import lookup, lookup_each
+from starcast.plans.joins import lookup, lookup_each, measured
 
 ROUTES = ("warm", "new_user", "new_business", "new_both")
 
@@ -67,7 +67,7 @@ class CollaborativeFilter:
 
     @classmethod
     def fit(cls, ratings: DataFrame) -> Self:
-        businesses = side_totals(ratings, "business")
+        businesses = measured(side_totals(ratings, "business"))
         return cls(_user_totals(ratings, businesses), businesses)
 
     def score(self, pairs: DataFrame) -> DataFrame:

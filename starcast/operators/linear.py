@@ -20,7 +20,7 @@ def fit_ridge(featured: DataFrame, penalty: float = 0.01) -> Column:
     if not inputs or not deviation:
         return F.lit(mean).cast("double")
     # Spark divides the penalty by the label's standard deviation.
-    regression = LinearRegression(labelCol="stars", regParam=penalty * deviation, standardization=False, solver="normal")
-    model = regression.fit(examples.select("stars", array_to_vector(F.array(*inputs)).alias("features")))
+    ridge = LinearRegression(labelCol="stars", regParam=penalty * deviation, standardization=False, solver="normal")
+    model = ridge.fit(examples.select("stars", array_to_vector(F.array(*inputs)).alias("features")))
     terms = (float(coefficient) * score for coefficient, score in zip(model.coefficients, inputs, strict=True))
     return sum(terms, F.lit(model.intercept))

@@ -1,5 +1,6 @@
 """The ratings as a stored sparse matrix with numeric keys, for algorithms that read them many times."""
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from starcast.operators.collaborative import mean_of
 from starcast.operators.ratings import OTHER_SIDE, pair_totals
-from starcast.plans.joins import HotKeys, lookup, lookup_each
+from starcast.plans.joins import SALT, HotKeys, fits_broadcast, lookup, lookup_each
 from starcast.plans.scratch import materialize, materialize_all
+from starcast.session import shuffle_partitions
 
-ITERATIONS_PER_CUT = 2
+_ITERATIONS_PER_CUT = 2
 
 
 @dataclass(frozen=True)
@@ -75,21 +77,34 @@ class RatingMatrix:
         return user_rows.unionByName(business_rows)
 
 
-class Edges:
-    """Cells seen as the edges of a graph, along which users and businesses pass values to each other."""
+class Edges(ExitStack):
+    """Cells seen as the edges of a graph, along which users and businesses pass values to each other.
 
-    def __init__(self, cells: DataFrame):
-        self.cells = cells
+    If the values are too large to broadcast, the edges are salted, partitioned and cached once per side, so
+    that later steps move only the values. The cache ends with the ``with`` block; store results inside it.
+    """
+
+    def __init__(self, cells: DataFrame, *columns: str):
+        super().__init__()
+        self.cells = cells.select(*OTHER_SIDE, *columns)
         self._hot = HotKeys(cells, *OTHER_SIDE)
+        self._placed: dict[str, DataFrame] = {}
 
     def carry(self, values: DataFrame, sender: str) -> DataFrame:
-        """Every edge with the values of its end on the ``sender`` side. Hot keys are sought once for all calls."""
-        return self._hot.lookup(self.cells, values, sender, "inner")
+        """Every edge with the values of its end on the ``sender`` side."""
+        if fits_broadcast(values):
+            return self.cells.join(F.broadcast(values), sender)
+        key = [sender, SALT]
+        if sender not in self._placed:
+            spread = self._hot.salt(self.cells, sender).repartition(shuffle_partitions(values.sparkSession), *key)
+            self._placed[sender] = spread.sortWithinPartitions(*key).persist()
+            self.callback(self._placed[sender].unpersist)
+        return self._placed[sender].join(self._hot.copy_per_salt(values, sender), key).drop(SALT)
 
 
 def cut_lineage(values: DataFrame, remaining_iterations: int) -> DataFrame:
     """Store the values of an iterative algorithm every few iterations and after the last one."""
-    return materialize(values) if remaining_iterations % ITERATIONS_PER_CUT == 0 else values
+    return materialize(values) if remaining_iterations % _ITERATIONS_PER_CUT == 0 else values
 
 
 def _nodes(pairs: DataFrame, side: str) -> DataFrame:

@@ -18,7 +18,8 @@ def first_rating_after(requests: DataFrame, events: DataFrame, within_hours: int
     its own hour or else the first of a later hour, so a busy pair is neither multiplied nor sorted in one task.
     """
     asked = requests.select(*PAIR, F.col("requested_at").alias("at")).dropna()
-    rated = events.select(*PAIR, F.col("rated_at").alias("at"), F.struct("rated_at", "event_id", "stars").alias("event"))
+    event = F.struct("rated_at", "event_id", "stars").alias("event")
+    rated = events.select(*PAIR, F.col("rated_at").alias("at"), event)
     moments = materialize(
         rated.unionByName(asked, allowMissingColumns=True)
         .groupBy(*PAIR, "at")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from starcast.functions.columns import finite_or_null
 from starcast.operators.features import FEATURES
 from starcast.plans.scratch import materialize
-from starcast.session import shuffle_partitions
 
 # Spark's trees take no nulls. This stand-in lies below any real value, so that one split sets missing rows apart.
 MISSING = -1e9
@@ -41,8 +40,7 @@ def training_examples(featured: DataFrame, features: Sequence[str] = FEATURES) -
 
     Boosting lines rows up with their residuals by position, so a lost partition has to come back unchanged.
     """
-    spread = featured.repartition(shuffle_partitions(featured.sparkSession), "seq").sortWithinPartitions("seq")
-    return materialize(spread.select("stars", *features))
+    return materialize(featured.repartition("seq").sortWithinPartitions("seq").select("stars", *features))
 
 
 @dataclass(frozen=True)
@@ -50,7 +48,9 @@ class TreeModel:
     pipeline: PipelineModel
 
     @classmethod
-    def fit(cls, examples: DataFrame, settings: TreeSettings = FULL_SCHEDULE, features: Sequence[str] = FEATURES) -> Self:
+    def fit(
+        cls, examples: DataFrame, settings: TreeSettings = FULL_SCHEDULE, features: Sequence[str] = FEATURES
+    ) -> Self:
         """Fit to a result of ``training_examples``, using all or some of its features."""
         if examples.isEmpty():
             raise ValueError("There are no ratings to fit the trees to.")

@@ -16,6 +16,7 @@ from starcast.session import shuffle_partitions
 
 Key = str | Sequence[str]
 
+SALT = "_salt"
 MAX_SALTS = 1024
 TILE_ROWS = 512
 
@@ -35,6 +36,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return sum(int(leaf.stats().sizeInBytes()) for leaf in inputs.values()) <= limit
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Store a summary of large inputs, so that it is computed once and judged by its own size, not by theirs."""
+    return table if fits_broadcast(table) else materialize(table)
+
+
 class HotKeys:
     """The frequent values of some keys, found in one shuffle-free pass when a lookup first needs them."""
 
@@ -55,11 +61,19 @@ class HotKeys:
         key = key_columns(on)
         if fits_broadcast(table):
             return rows.join(F.broadcast(table), list(key), how)
+        return self.salt(rows, key).join(self.copy_per_salt(table, key), [*key, SALT], how).drop(SALT)
+
+    def salt(self, rows: DataFrame, on: Key) -> DataFrame:
+        """Add a salt that spreads the rows of hot keys and is 0 for all others."""
+        return rows.withColumn(SALT, F.pmod(row_hash(rows), self._salt_count(on)))
+
+    def copy_per_salt(self, table: DataFrame, on: Key) -> DataFrame:
+        return table.withColumn(SALT, _each_below(self._salt_count(on)))
+
+    def _salt_count(self, on: Key) -> Column:
+        key = key_columns(on)
         fingerprint = F.xxhash64(*[F.col(name).cast(self._rows.schema[name].dataType) for name in key])
-        salts = F.when(fingerprint.isin(self._fingerprints[key]), self._salts).otherwise(1)
-        spread = rows.withColumn("_salt", F.pmod(row_hash(rows), salts))
-        copied = table.withColumn("_salt", _each_below(salts))
-        return spread.join(copied, [*key, "_salt"], how).drop("_salt")
+        return F.when(fingerprint.isin(self._fingerprints[key]), self._salts).otherwise(1)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Key, how: str = "left", like: DataFrame | None = None) -> DataFrame:
@@ -97,16 +111,11 @@ def cut_into_tiles(left: DataFrame, right: DataFrame, on: Key, tile_rows: int) -
 
     A tile holds about ``tile_rows`` rows of each side at most. Keys that fit into one tile are not copied.
     """
-    key = key_columns(on)
+    key, is_left = key_columns(on), F.col("is_left")
     sides = left.select(*key, F.lit(True).alias("is_left")).union(right.select(*key, F.lit(False)))
-    grids = materialize(
-        sides.groupBy(*key)
-        .agg(
-            F.ceil(F.count_if("is_left") / tile_rows).alias("_height"),
-            F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("_width"),
-        )
-        .where(F.col("_height") * F.col("_width") > 1)
-    )
+    blocks = [F.greatest(F.ceil(F.count_if(side) / tile_rows), F.lit(1)) for side in (is_left, ~is_left)]
+    grids = sides.groupBy(*key).agg(*blocks).toDF(*key, "_height", "_width")
+    grids = materialize(grids.where("_height > 1 OR _width > 1"))
     height, width = F.coalesce("_height", F.lit(1)), F.coalesce("_width", F.lit(1))
 
     def place(rows: DataFrame, row: Column, column: Column) -> DataFrame:

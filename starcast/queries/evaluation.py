@@ -101,7 +101,9 @@ def cf_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 CF_CROSS_VALIDATION_SQL = f"""
 WITH {sql.RATINGS},
 tests AS (SELECT *, ((seq % 5 + 5) % 5)::INT AS fold FROM ratings),
-training AS (SELECT f.fold::INT AS fold, user_id, business_id, stars FROM tests t JOIN range(5) f(fold) ON t.fold <> f.fold),
+training AS (
+    SELECT f.fold::INT AS fold, user_id, business_id, stars FROM tests t JOIN range(5) f(fold) ON t.fold <> f.fold
+),
 {sql.cf_scores(ratings="training", pairs="tests", per="fold")}
 SELECT fold, count(*) AS test_rows, count(*) FILTER (route <> 'warm') AS cold_rows,
     sqrt(avg(pow(cf_prediction - stars, 2))) AS rmse, sqrt(avg(pow(overall_mean - stars, 2))) AS mean_rmse

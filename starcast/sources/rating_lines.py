@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from starcast.functions.parsing import decimal_number
-from starcast.plans.joins import lookup
+from starcast.plans.joins import lookup, measured
 from starcast.sources.tables import RATING_FIELDS
 from starcast.sources.text_lines import Parsed
 
@@ -18,7 +18,7 @@ def judge_training_lines(lines: DataFrame) -> DataFrame:
 
     Senders spell the header in many ways, so whatever a file starts with is its header, wherever it recurs.
     """
-    headers = lines.groupBy("file_name").agg(F.min_by("line", "line_id").alias("header"))
+    headers = measured(lines.groupBy("file_name").agg(F.min_by("line", "line_id").alias("header")))
     return _judge(lookup(lines, headers, "file_name").select(*lines.columns, "header"), needs_stars=True)
 
 

@@ -32,7 +32,8 @@ def start_request_outcomes(
 
     def match(arrivals: DataFrame) -> dict[str, DataFrame]:
         first, last = arrivals.agg(F.min("hour") - within_hours, F.max("hour") + within_hours).first()
-        old_requests, old_events = (log.read(n).where(F.col("hour").between(first, last)) for n in ("requests", "events"))
+        within_reach = F.col("hour").between(first, last)
+        old_requests, old_events = log.read("requests").where(within_reach), log.read("events").where(within_reach)
         new_requests = arrivals.where(F.col("request_id").isNotNull()).select(*old_requests.columns)
         new_events = arrivals.where(F.col("event_id").isNotNull()).select(*old_events.columns)
         reopened = lookup(old_requests, new_events.select(*PAIR).distinct(), PAIR, "left_semi")

@@ -77,7 +77,8 @@ def awkward_tables(seed: int = 11) -> dict[str, list[tuple]]:
     def csv_line() -> str:
         user, business = (part or "" for part in pair([]))
         good = f"{user},{business},{rng.choice(_STAR_TEXTS)}"
-        return rng.choice([good] * 12 + [f"{good},extra,", "", "  ", user, f"{user},{business}", good.replace(",", ";")])
+        faulty = [f"{good},extra,", "", "  ", user, f"{user},{business}", good.replace(",", ";")]
+        return rng.choice([good] * 12 + faulty)
 
     def count():
         return rng.choice([0, 1, 2, 7, 40, 900, None, -3])

@@ -49,8 +49,8 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
     got, wanted = actual.toArrow(), expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert got.column_names == wanted.column_names
     assert len(got) == len(wanted)
-    plain = sorted((f for f in got.schema if not pa.types.is_nested(f.type)), key=lambda f: pa.types.is_floating(f.type))
-    order = [(field.name, "ascending") for field in plain]
+    plain = [field for field in got.schema if not pa.types.is_nested(field.type)]
+    order = [(field.name, "ascending") for field in sorted(plain, key=lambda field: pa.types.is_floating(field.type))]
     for row, other in zip(got.sort_by(order).to_pylist(), wanted.sort_by(order).to_pylist(), strict=True):
         assert all(_same(row[name], other[name]) for name in row), f"{row} != {other}"
 
@@ -78,4 +78,5 @@ def with_stars(scores: DataFrame, holdout: DataFrame) -> pd.DataFrame:
 
 def rmse_of(rows: pd.DataFrame, prediction: str | float) -> float:
     known = rows[np.isfinite(rows.stars)]
-    return float(np.sqrt(np.mean(((known[prediction] if isinstance(prediction, str) else prediction) - known.stars) ** 2)))
+    predicted = known[prediction] if isinstance(prediction, str) else prediction
+    return float(np.sqrt(np.mean((predicted - known.stars) ** 2)))

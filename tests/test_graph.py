@@ -24,7 +24,7 @@ def modularity(members, ratings):
 
 def test_long_chains_are_single_components(spark):
     lengths = {"a": 400, "b": 9, "c": 1}
-    links = [(f"{c}{n}", f"{c}{n + step:03}") for c, length in lengths.items() for n in range(length) for step in (0, 1)]
+    links = [(f"{c}{n}", f"{c}{n + step:03}") for c in lengths for n in range(lengths[c]) for step in (0, 1)]
     found = components(RatingMatrix.build(ratings_of(spark, links)))
     sizes = found.groupBy("component_id", "component_users", "component_businesses").count()
     assert tuples(sizes) == [(f"{c}000", length, length + 1, 2 * length + 1) for c, length in lengths.items()]

@@ -33,8 +33,9 @@ def stop(*_):
 def files(tmp_path_factory) -> Path:
     """The awkward delivery as text files."""
     folder, tables = tmp_path_factory.mktemp("delivery"), awkward_tables()
-    names = sorted({name for _, name, _ in tables["train_lines"]})
-    contents = {f"train.csv/{n}.csv": [r for r in tables["train_lines"] if r[1] == name] for n, name in enumerate(names)}
+    training = tables["train_lines"]
+    names = sorted({name for _, name, _ in training})
+    contents = {f"train.csv/{n}.csv": [row for row in training if row[1] == name] for n, name in enumerate(names)}
     contents |= {"val.csv": tables["holdout_lines"], "user.json": tables["user_lines"]}
     contents |= {"business.json": tables["business_lines"]}
     (folder / "train.csv").mkdir()
@@ -84,8 +85,9 @@ def test_nothing_is_published_if_profiles_multiply_rows(spark, awkward, output):
 
 
 def test_an_export_that_lacks_lines_is_not_published(spark, awkward, output):
+    too_few = awkward.holdout.where("seq > 0").withColumn("prediction", F.lit(3.0))
     with pytest.raises(RowCountMismatch):
-        scoring.export_csv(awkward.holdout.where("seq > 0").withColumn("prediction", F.lit(3.0)), awkward.holdout, output)
+        scoring.export_csv(too_few, awkward.holdout, output)
     assert not Store(spark, output).versions()
 
 

@@ -92,7 +92,8 @@ def test_the_profile_stars_matter_most(spark, data_dir):
 
 
 def test_scrambling_a_constant_feature_changes_nothing(awkward):
-    featured = awkward.profiles.attach(awkward.ratings).withColumns({"user_fans": F.lit(3), "user_stars": F.col("stars")})
+    planted = {"user_fans": F.lit(3), "user_stars": F.col("stars")}
+    featured = awkward.profiles.attach(awkward.ratings).withColumns(planted)
     model = TreeModel.fit(training_examples(featured), TWO_TREES)
     rows = frame(model_reports.permutation_importance(model, featured)).set_index("feature")
     assert rows.shuffled_rmse["user_fans"] == rows.base_rmse["user_fans"]
@@ -138,7 +139,8 @@ def test_contributions_add_up_to_the_prediction(spark, data):
     rows = with_stars(models.model_prediction_attributions(spark, data.folder, TreeSettings(trees=4)), data.holdout)
     contributions = rows[[f"{name}_contribution" for name in FEATURES]]
     assert np.allclose(rows.base_value + contributions.sum(axis=1), rows.model_prediction, atol=1e-9, rtol=0)
-    assert set(contributions.abs().mean().nlargest(2).index) == {"user_stars_contribution", "business_stars_contribution"}
+    largest = contributions.abs().mean().nlargest(2)
+    assert set(largest.index) == {"user_stars_contribution", "business_stars_contribution"}
 
 
 @pytest.mark.parametrize("tables", ["data", "awkward"])
@@ -168,12 +170,14 @@ def test_segments_are_tight_and_their_distances_exact(spark, data, output):
     assert np.allclose(users.squared_distance, distances[np.arange(len(users)), users.segment])
     assert (distances.argmin(axis=1) == users.segment).mean() >= 0.97 and users.squared_distance.mean() <= 3
     stored = frame(Store(spark, output).read("segments").orderBy("segment"))
-    assert np.allclose(np.stack(stored.mean_point), means) and list(stored.user_count) == list(np.bincount(users.segment))
+    assert np.allclose(np.stack(stored.mean_point), means)
+    assert list(stored.user_count) == list(np.bincount(users.segment))
 
 
 @pytest.mark.parametrize("points", [0, 1, 3, 9])
 def test_every_segment_is_filled_even_if_nearly_all_users_are_alike(spark, points):
     value = F.when(F.col("id") < points, F.pow(10, "id")).otherwise(1.0)
     others = [F.lit(None if name == "user_fans" else -1).cast("long").alias(name) for name in USER_FEATURES[1:]]
-    users = spark.range(500 * points).select(F.col("id").cast("string").alias("user_id"), value.alias("user_stars"), *others)
+    user_id = F.col("id").cast("string").alias("user_id")
+    users = spark.range(500 * points).select(user_id, value.alias("user_stars"), *others)
     assert {row.segment for row in segment_users(users).users.collect()} == set(range(min(points, 8)))

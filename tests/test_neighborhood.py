@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.operators import neighborhood
 from starcast.operators.neighborhood import Neighborhood
 from starcast.operators.similarity import informative_weights
 from starcast.plans import joins
@@ -17,9 +18,15 @@ def assert_matches(rows, statement, inputs):
     assert_same_rows(rows.select(*expected.column_names), expected)
 
 
+@pytest.fixture(autouse=True)
+def tiny_tiers(monkeypatch):
+    monkeypatch.setattr(neighborhood, "SHORT_HISTORY", 4)
+    monkeypatch.setattr(neighborhood, "FIRST_TIER", 2)
+
+
 @pytest.fixture(scope="module")
 def tiered(awkward):
-    return Neighborhood(awkward.matrix, short_history=2)
+    return Neighborhood(awkward.matrix)
 
 
 def test_whole_history_scores(tiered, awkward):
@@ -27,7 +34,7 @@ def test_whole_history_scores(tiered, awkward):
 
 
 def test_user_based_scores(awkward):
-    scores = Neighborhood(awkward.matrix, side="user", short_history=2).score(awkward.holdout)
+    scores = Neighborhood(awkward.matrix, side="user").score(awkward.holdout)
     assert_matches(scores, collaborative.CF_USER_PEARSON_PREDICTIONS_SQL, awkward)
 
 
@@ -45,9 +52,9 @@ def test_explanations(tiered, awkward):
 def test_contributions_that_round_alike_are_ordered_by_seq_even_deep_in_a_history(spark, tmp_path):
     barely_rising = [("busy", f"b{n}", 5 + n * 1e-12) for n in range(40)]
     others = [(f"u{n}", f"b{n}", 1.0) for n in range(41)]
-    folder = write_tables(tmp_path, train_ratings=numbered(barely_rising + others), holdout_pairs=[(1, "busy", "b40", 3)])
-    inputs = Inputs(spark, folder)
-    reasons = Neighborhood(inputs.matrix, short_history=2).explain(inputs.holdout, inputs.ratings)
+    tables = {"train_ratings": numbered(barely_rising + others), "holdout_pairs": [(1, "busy", "b40", 3.0)]}
+    inputs = Inputs(spark, write_tables(tmp_path, **tables))
+    reasons = Neighborhood(inputs.matrix).explain(inputs.holdout, inputs.ratings)
     assert [row.rating_seq for row in reasons.orderBy("place").collect()] == [1, 2, 3]
 
 

@@ -30,7 +30,8 @@ def evaluate(spark, function, texts):
 
 def test_only_finite_decimal_numbers_are_numbers(spark):
     good = {"4": 4.0, " 4.0 ": 4.0, "+4.": 4.0, "-.5": -0.5, "4.0e+00": 4.0, "1E1": 10.0, "007": 7.0}
-    bad = ["", " ", ".", "NaN", "inf", "Infinity", "1e999", "4f", "4d", "0x1p2", "4 stars", "\t4", "4\n", "1_0", "٤", "1e"]
+    bad = ["", " ", ".", "NaN", "inf", "Infinity", "1e999", "4f", "4d", "0x1p2"]
+    bad += ["4 stars", "\t4", "4\n", "1_0", "٤", "1e"]
     assert evaluate(spark, decimal_number, [*good, *bad]) == good | dict.fromkeys(bad)
 
 
@@ -76,7 +77,8 @@ def test_a_user_field_of_the_wrong_type_spoils_nothing_else(spark):
         '{"user_id":"c"} trailing',
     ]
     accepted, rejected = parse_user_lines(lines_of(spark, texts))
-    assert [row[:6] for row in tuples(accepted)] == [(1, "é", 4.0, 2**63 - 1, None, None), (2, "b", None, None, None, -2)]
+    expected = [(1, "é", 4.0, 2**63 - 1, None, None), (2, "b", None, None, None, -2)]
+    assert [row[:6] for row in tuples(accepted)] == expected
     assert tuples(rejected.select("line_id", "reason")) == [(3, "no_id"), (4, "no_id"), (5, "bad_json")]
 
 

@@ -56,16 +56,17 @@ def scored(ratings, holdout):
 @pytest.fixture(scope="module")
 def profiles(spark):
     attributes = {
-        "A": {"BusinessAcceptsCreditCards": "True", "DriveThru": "TRUE", "NoiseLevel": "quiet", "OutdoorSeating": "true"},
+        "A": {"AcceptsInsurance": "True", "DriveThru": "TRUE", "NoiseLevel": "quiet", "OutdoorSeating": "true"},
         "B": {"BusinessAcceptsBitcoin": "True", "DriveThru": "None", "NoiseLevel": "loud", "OutdoorSeating": "True"},
         "C": None,
-        "D": {"AcceptsInsurance": "True", "RestaurantsTakeOut": "True", "NoiseLevel": "very_loud"},
+        "D": {"BusinessAcceptsCreditCards": "True", "RestaurantsTakeOut": "True", "NoiseLevel": "very_loud"},
         "E": {"RestaurantsDelivery": "True", "AcceptsInsurance": "True ", "NoiseLevel": "deafening"},
     }
     businesses = numbered((name, 4.0, 10, 1, values) for name, values in attributes.items())
     users = numbered([("u1", 1.0, 1, 1, 1, 1, 1, 1), ("u1", 3.4, 30, 12, 2, 1, None, 3)])
     return Profiles.derive(
-        small_table(spark, users, SCHEMAS["user_profiles"]), small_table(spark, businesses, SCHEMAS["business_profiles"])
+        small_table(spark, users, SCHEMAS["user_profiles"]),
+        small_table(spark, businesses, SCHEMAS["business_profiles"]),
     )
 
 

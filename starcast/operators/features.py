@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from starcast.functions.columns import finite_or_null
 from starcast.operators.ratings import PAIR
-from starcast.plans.joins import lookup_each
+from starcast.plans.joins import lookup_each, measured
 from starcast.plans.ranking import latest
-from starcast.plans.scratch import materialize_all
 from starcast.sources.tables import ATTRIBUTES
 
 # User features and the profile fields that they copy.
@@ -85,10 +84,7 @@ class Profiles:
 
     @classmethod
     def derive(cls, user_profiles: DataFrame, business_profiles: DataFrame) -> Self:
-        return cls(derive_user_features(user_profiles), derive_business_features(business_profiles))
-
-    def materialized(self) -> Self:
-        return type(self)(*materialize_all(self.users, self.businesses))
+        return cls(measured(derive_user_features(user_profiles)), measured(derive_business_features(business_profiles)))
 
     def attach(self, pairs: DataFrame, like: DataFrame | None = None) -> DataFrame:
         """Add the 15 features to each row. A side without a profile gets nulls, not attribute defaults."""

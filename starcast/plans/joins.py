@@ -37,7 +37,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def measured(table: DataFrame) -> DataFrame:
-    """Store a summary of large inputs, so that it is computed once and judged by its own size, not by theirs."""
+    """Store what is derived from large inputs, so that it is computed once and judged by its own size."""
     return table if fits_broadcast(table) else materialize(table)
 
 

@@ -31,7 +31,7 @@ class Inputs(Tables):
 
     @cached_property
     def profiles(self) -> Profiles:
-        return Profiles(self.user_features, self.business_features)
+        return Profiles.derive(self.read("user_profiles"), self.read("business_profiles"))
 
     @cached_property
     def delivery(self) -> Delivery:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starcast.functions.parsing import is_json_object, json_fields, json_type, typed_field
+from starcast.plans.joins import measured
 from starcast.sources.tables import BUSINESS_FIELDS, USER_FIELDS
 from starcast.sources.text_lines import Parsed
 
@@ -43,6 +44,8 @@ def _parse(lines: DataFrame, fields: str, id_column: str) -> Parsed:
         F.coalesce(id_column, F.lit("")) == "", "no_id"
     )
     judged = raw.select(*lines.columns, *map(typed_field, schema)).withColumn("reason", reason)
+    # Without the accepted lines' text the result is small, and keeping it saves a second parse for the refused ones.
+    judged = measured(judged.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
     return Parsed(
         accepted=judged.where(F.col("reason").isNull()).select(F.col("line_id").alias("seq"), *schema.names),
         rejected=judged.where(F.col("reason").isNotNull()).select(*lines.columns, "reason"),

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # The business attributes that the model uses: name in the profiles, and name of the flat column.
 ATTRIBUTES = {
@@ -45,6 +46,11 @@ SCHEMAS = {
 BATCH_BYTES = 8 * 1024**3
 
 
+def arriving_files(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader of files as they arrive. By default Spark would skip one whose modification time is a week old."""
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
 @dataclass(frozen=True)
 class Tables:
     """A folder in which each table is a file or a folder of files named ``<table>.parquet``."""
@@ -56,6 +62,6 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+        reader = arriving_files(self.spark, batch_bytes).schema(SCHEMAS[name])
         # The file source takes a single file only when it is given as a pattern.
         return reader.parquet(f"{self.folder}/{name}.{{parquet}}")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starcast.sources.changelog import ChangeLog, Table
 from starcast.sources.rating_lines import ACCEPTED, HEADER, judge_training_lines, split_by_verdict
-from starcast.sources.tables import BATCH_BYTES, RATING_FIELDS
+from starcast.sources.tables import BATCH_BYTES, RATING_FIELDS, arriving_files
 from starcast.sources.text_lines import locate_lines, number_lines
 from starcast.streaming.runner import StreamJob, write_changes
 
@@ -14,10 +14,7 @@ def landing_files(
     spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES, line_end: str | None = None
 ) -> DataFrame:
     """The lines of files that appear, whole, anywhere below the folder. By default any common line end counts."""
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-    # Spark would otherwise skip a file that is moved in with a modification time over a week old.
-    reader = reader.option("maxFileAge", "36500d")
-    return locate_lines(reader.text(folder, lineSep=line_end, recursiveFileLookup=True))
+    return locate_lines(arriving_files(spark, batch_bytes).text(folder, lineSep=line_end, recursiveFileLookup=True))
 
 
 def start_file_ingest(files: DataFrame, output: str, interval: str | None = None) -> StreamJob:

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from starcast.plans.scratch import SHARED_FOLDER_SETTING
 from starcast.queries.inputs import Inputs
 from tests.samples import awkward_tables, write_tables
 from tests.support import session_settings
@@ -22,10 +23,11 @@ def spark(tmp_path_factory):
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with daylight saving time shows any result that wrongly depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if session.conf.get(SHARED_FOLDER_SETTING, None) is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 

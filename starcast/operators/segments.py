@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.features import USER_FEATURES, standard_scores
 from starcast.plans.scratch import materialize
-from starcast.session import shuffle_partitions, small_table
+from starcast.session import small_table
 
 Point = Sequence[float]
 
@@ -56,7 +56,7 @@ def _points(user_features: DataFrame) -> DataFrame:
     stars, *counts = map(F.col, USER_FEATURES)
     scores = standard_scores(users, [stars, *[F.when(value >= 0, F.log1p(value)) for value in counts]])
     point = F.array(*[F.lit(0.0) if score is None else score for score in scores])
-    spread = users.repartition(shuffle_partitions(users.sparkSession), "user_id").sortWithinPartitions("user_id")
+    spread = users.repartition("user_id").sortWithinPartitions("user_id")
     return materialize(spread.select("user_id", point.alias("point")))
 
 

@@ -102,24 +102,33 @@ def fan_out(left: DataFrame, right: DataFrame, on: Key, spread_by: Key) -> DataF
     # The partition count is explicit because Spark would merge partitions by their small input, not their output.
     if fits_broadcast(right):
         return left.repartition(partitions, *key_columns(spread_by)).join(F.broadcast(right), list(key))
-    left, right = (side.repartition(partitions, *key, "tile") for side in cut_into_tiles(left, right, key, TILE_ROWS))
+    grids = tile_grids(left, right, key, TILE_ROWS)
+    if not fits_broadcast(grids):
+        # A key with a small part of one task's work needs no tiles. At most 16 keys per task remain.
+        tiles = F.col("_height") * F.col("_width")
+        grids = materialize(grids.where(tiles >= grids.agg(F.sum(tiles) / (16 * partitions)).scalar()))
+    left, right = (side.repartition(partitions, *key, "tile") for side in cut_into_tiles(left, right, key, grids))
     return left.join(right, [*key, "tile"]).drop("tile")
 
 
-def cut_into_tiles(left: DataFrame, right: DataFrame, on: Key, tile_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Add a ``tile`` column to both sides such that any two rows of a key meet in exactly one tile.
-
-    A tile holds about ``tile_rows`` rows of each side at most. Keys that fit into one tile are not copied.
-    """
+def tile_grids(left: DataFrame, right: DataFrame, on: Key, tile_rows: int) -> DataFrame:
+    """The keys with more than ``tile_rows`` rows on a side, and into how many such blocks each side falls."""
     key, is_left = key_columns(on), F.col("is_left")
     sides = left.select(*key, F.lit(True).alias("is_left")).union(right.select(*key, F.lit(False)))
     blocks = [F.greatest(F.ceil(F.count_if(side) / tile_rows), F.lit(1)) for side in (is_left, ~is_left)]
     grids = sides.groupBy(*key).agg(*blocks).toDF(*key, "_height", "_width")
-    grids = materialize(grids.where("_height > 1 OR _width > 1"))
+    return materialize(grids.where("_height > 1 OR _width > 1"))
+
+
+def cut_into_tiles(left: DataFrame, right: DataFrame, on: Key, grids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add a ``tile`` column to both sides such that any two rows of a key meet in exactly one tile.
+
+    A left row is copied along one row of its key's grid and a right row along one column. Other keys are one tile.
+    """
     height, width = F.coalesce("_height", F.lit(1)), F.coalesce("_width", F.lit(1))
 
     def place(rows: DataFrame, row: Column, column: Column) -> DataFrame:
-        placed = lookup(rows, grids, key).select("*", row.alias("_row"), column.alias("_column"))
+        placed = lookup(rows, grids, on).select("*", row.alias("_row"), column.alias("_column"))
         return placed.select(*rows.columns, (F.col("_row") * width + F.col("_column")).alias("tile"))
 
     return (

@@ -13,11 +13,13 @@ HOLDOUT_HEADER = "user_id,business_id,stars"
 HEADER, ACCEPTED = "header", "accepted"
 
 
-def judge_training_lines(lines: DataFrame) -> DataFrame:
+def judge_training_lines(lines: DataFrame, has_header: bool = True) -> DataFrame:
     """Add the fields and a ``verdict``: header, accepted, or the reason for refusing the line.
 
     Senders spell the header in many ways, so whatever a file starts with is its header, wherever it recurs.
     """
+    if not has_header:
+        return _judge(lines.withColumn("header", F.lit(None)), needs_stars=True)
     headers = measured(lines.groupBy("file_name").agg(F.min_by("line", "line_id").alias("header")))
     return _judge(lookup(lines, headers, "file_name").select(*lines.columns, "header"), needs_stars=True)
 
@@ -35,8 +37,8 @@ def split_by_verdict(judged: DataFrame) -> Parsed:
     )
 
 
-def parse_training_lines(lines: DataFrame) -> Parsed:
-    return split_by_verdict(judge_training_lines(lines))
+def parse_training_lines(lines: DataFrame, has_header: bool = True) -> Parsed:
+    return split_by_verdict(judge_training_lines(lines, has_header))
 
 
 def parse_holdout_lines(lines: DataFrame) -> Parsed:

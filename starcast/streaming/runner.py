@@ -61,7 +61,7 @@ def write_changes(
     def handle(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
             rows = capture(batch) if capture else materialize(batch, spark)
-            if batch_id + 1 >= log.store.next_number():
+            if batch_id + 1 > log.last_number():
                 log.commit(batch_id + 1, **changes(rows))
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{log.store.root}/_checkpoint")

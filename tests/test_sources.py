@@ -62,6 +62,11 @@ def test_a_training_file_s_first_line_is_its_header_wherever_it_recurs(spark):
     assert tuples(rejected.select("line_id", "reason")) == reasons
 
 
+def test_files_known_to_have_no_header_keep_their_first_line(spark):
+    accepted, _ = parse_training_lines(lines_of(spark, ["u,b,1", "u,b,1"]), has_header=False)
+    assert tuples(accepted) == [(1, "u", "b", 1.0), (2, "u", "b", 1.0)]
+
+
 def test_holdout_pairs_need_no_stars(spark):
     accepted, rejected = parse_holdout_lines(lines_of(spark, ["u,b", "user_id,business_id,stars", "u,b,n/a", "u"]))
     assert tuples(accepted) == [(1, "u", "b", None), (3, "u", "b", None)]

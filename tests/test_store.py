@@ -46,5 +46,5 @@ def test_a_change_log_upserts_and_appends_across_compactions(spark, output):
         log.commit(current=rows, seen=rows)
         current, seen = current | changes, seen + len(changes)
         assert tuples(log.read("current")) == sorted(current.items())
-        assert log.read("seen").count() == seen
-    assert [version.label for version in log.store.versions()] == ["full", "changes", "full", "changes", "full"]
+        assert log.read("seen").count() == ChangeLog(spark, output, seen=Table(schema)).read("seen").count() == seen
+    assert [version.label == "compacted" for version in log.store.versions()] == [True, False, True, False, True]

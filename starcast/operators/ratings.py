@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.columns import both_entities, is_finite
+from starcast.plans.copies import drop_copies
 from starcast.plans.ranking import latest, number_within
 
 PAIR = ["user_id", "business_id"]
@@ -37,7 +38,7 @@ def labelled(pairs: DataFrame) -> DataFrame:
 
 def distinct_events(feed: DataFrame) -> DataFrame:
     """The usable rows of a rating feed, batch or streaming, with redelivered copies removed."""
-    return usable(feed).dropDuplicates(["event_id"]) if feed.isStreaming else usable(feed).distinct()
+    return drop_copies(usable(feed), "event_id")
 
 
 def timed_events(feed: DataFrame) -> DataFrame:

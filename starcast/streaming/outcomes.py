@@ -34,8 +34,8 @@ def start_request_outcomes(
         first, last = arrivals.agg(F.min("hour") - within_hours, F.max("hour") + within_hours).first()
         within_reach = F.col("hour").between(first, last)
         old_requests, old_events = log.read("requests").where(within_reach), log.read("events").where(within_reach)
-        new_requests = arrivals.where(F.col("request_id").isNotNull()).select(*old_requests.columns)
-        new_events = arrivals.where(F.col("event_id").isNotNull()).select(*old_events.columns)
+        new_requests = arrivals.where(F.col("request_id").isNotNull()).select(*old_requests.columns).distinct()
+        new_events = arrivals.where(F.col("event_id").isNotNull()).select(*old_events.columns).distinct()
         reopened = lookup(old_requests, new_events.select(*PAIR).distinct(), PAIR, "left_semi")
         undecided = materialize(new_requests.unionByName(reopened).distinct())
         outcomes = first_rating_after(undecided, old_events.union(new_events), within_hours)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.columns import MICROS_PER_HOUR, rows_of, utc_day
 from starcast.operators.ratings import PAIR, distinct_events, is_usable, timed_events, usable
+from starcast.plans.copies import drop_copies
 from starcast.plans.joins import lookup
 from starcast.sources.changelog import ChangeLog, Table
 from starcast.sources.tables import SCHEMAS
@@ -69,7 +70,7 @@ def side_output(spark: SparkSession, output: str, name: str) -> ChangeLog:
 
 
 def _start_side_output(rows: DataFrame, output: str, name: str, interval: str | None) -> StreamJob:
-    return keep_table(rows.dropDuplicates(["event_id"]), side_output(rows.sparkSession, output, name), interval)
+    return keep_table(drop_copies(rows, "event_id"), side_output(rows.sparkSession, output, name), interval)
 
 
 def _entity_totals(ratings: DataFrame) -> DataFrame:

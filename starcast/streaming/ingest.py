@@ -9,6 +9,12 @@ from starcast.sources.tables import BATCH_BYTES, RATING_FIELDS, arriving_files
 from starcast.sources.text_lines import locate_lines, number_lines
 from starcast.streaming.runner import StreamJob, write_changes
 
+INGESTED_RATINGS = Table("ratings", f"line_id bigint, file_name string, {RATING_FIELDS}")
+REJECTED_LINES = Table("rejected", "line_id bigint, file_name string, line string, reason string")
+FILE_LEDGER = Table(
+    "ledger", "file_name string, header_lines bigint, accepted_lines bigint, rejected_lines bigint, stars_sum double"
+)
+
 
 def landing_files(
     spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES, line_end: str | None = None
@@ -18,22 +24,18 @@ def landing_files(
 
 
 def start_file_ingest(files: DataFrame, output: str, interval: str | None = None) -> StreamJob:
-    """Append the ``ratings`` and ``rejected`` lines of ``landing_files``. The result is a ``ledger`` of the files."""
-    log = ingest_log(files.sparkSession, output)
-    query = write_changes(files, log, _load, interval, capture=number_lines)
-    return StreamJob([query], lambda: log.read("ledger"))
-
-
-def ingest_log(spark: SparkSession, output: str) -> ChangeLog:
-    return ChangeLog(
-        spark,
-        output,
-        ratings=Table(f"line_id bigint, file_name string, {RATING_FIELDS}"),
-        rejected=Table("line_id bigint, file_name string, line string, reason string"),
-        ledger=Table(
-            "file_name string, header_lines bigint, accepted_lines bigint, rejected_lines bigint, stars_sum double"
-        ),
-    )
+    """Append the ratings and refused lines of ``landing_files``. The result is the ledger, one row per file.
+
+    ``line_id`` counts on across micro-batches, so it can serve as the ratings' ``seq``.
+    """
+    log = ChangeLog(files.sparkSession, output, INGESTED_RATINGS, REJECTED_LINES, FILE_LEDGER)
+
+    def load_next(lines: DataFrame) -> dict[str, DataFrame]:
+        loaded = log.read(FILE_LEDGER).selectExpr("sum(header_lines + accepted_lines + rejected_lines)").first()[0]
+        return _load(lines.withColumn("line_id", F.col("line_id") + (loaded or 0)))
+
+    query = write_changes(files, log, load_next, interval, capture=number_lines)
+    return StreamJob([query], lambda: log.read(FILE_LEDGER))
 
 
 def _load(lines: DataFrame) -> dict[str, DataFrame]:

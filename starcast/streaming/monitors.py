@@ -11,7 +11,18 @@ from starcast.operators.ratings import timed_events
 from starcast.plans.joins import lookup
 from starcast.sources.changelog import ChangeLog, Table
 from starcast.sources.store import Store
-from starcast.streaming.runner import StreamJob, keep_table
+from starcast.streaming.runner import StreamJob, keep_table, write_changes
+
+ERROR_WINDOWS = Table(
+    "windows",
+    "window_start timestamp, event_count bigint, cold_events bigint, squared_error double, rmse double",
+    key="window_start",
+)
+SHIFT_ALERTS = Table(
+    "alerts",
+    "business_id string, rating_day date, event_count bigint, day_mean double, train_mean double, direction string",
+    key=["business_id", "rating_day"],
+)
 
 
 def start_error_monitor(
@@ -28,10 +39,9 @@ def start_error_monitor(
     """
     spark = feed.sparkSession
     cf = stored_filter(Store(spark, f"{output}/fitted"), ratings)
-    schema = "window_start timestamp, event_count bigint, cold_events bigint, squared_error double"
-    log = ChangeLog(spark, output, windows=Table(schema, "window_start"))
+    log = ChangeLog(spark, output, ERROR_WINDOWS)
 
-    def add_to_windows(events: DataFrame) -> DataFrame:
+    def add_to_windows(events: DataFrame) -> dict[str, DataFrame]:
         added = cf.score(events).select(
             F.window("rated_at", window, slide)["start"].alias("window_start"),
             F.lit(1).alias("event_count"),
@@ -39,11 +49,11 @@ def start_error_monitor(
             squared_error("cf_prediction").alias("squared_error"),
         )
         sums = [F.sum(name).alias(name) for name in added.drop("window_start").columns]
-        return log.read("windows").unionByName(added).groupBy("window_start").agg(*sums)
+        windows = log.read(ERROR_WINDOWS).drop("rmse").unionByName(added).groupBy("window_start").agg(*sums)
+        return {"windows": windows.withColumn("rmse", F.sqrt(F.col("squared_error") / F.col("event_count")))}
 
-    job = keep_table(timed_events(feed), log, interval, add_to_windows)
-    error = F.sqrt(F.col("squared_error") / F.col("event_count"))
-    return replace(job, read=lambda: job.read().withColumn("rmse", error).drop("squared_error"))
+    query = write_changes(timed_events(feed), log, add_to_windows, interval)
+    return StreamJob([query], lambda: log.read(ERROR_WINDOWS).drop("squared_error"))
 
 
 def start_shift_alerts(
@@ -58,18 +68,14 @@ def start_shift_alerts(
 
     Every day with enough events is stored; one that later events bring back in line loses its ``direction``.
     """
-    spark = feed.sparkSession
     means = ratings.groupBy("business_id").agg(F.avg("stars").alias("train_mean"))
-    means = Store(spark, f"{output}/fitted").resume("means", lambda new: new.write("means", means)).read("means")
-    schema = (
-        "business_id string, rating_day date, event_count bigint, day_mean double, train_mean double, direction string"
-    )
-    log = ChangeLog(spark, output, days=Table(schema, ["business_id", "rating_day"]))
+    fitted = Store(feed.sparkSession, f"{output}/fitted").resume("means", lambda new: new.write("means", means))
+    stored_means = fitted.read("means")
 
     def judge(days: DataFrame) -> DataFrame:
         shift = steady(F.col("day_mean") - F.col("train_mean"))
         direction = F.when(shift <= -min_shift, "down").when(shift >= min_shift, "up")
-        return lookup(days, means, "business_id", "inner").withColumn("direction", direction)
+        return lookup(days, stored_means, "business_id", "inner").withColumn("direction", direction)
 
     busy_days = (
         timed_events(feed)
@@ -77,5 +83,5 @@ def start_shift_alerts(
         .agg(F.count("*").alias("event_count"), F.avg("stars").alias("day_mean"))
         .where(F.col("event_count") >= min_events)
     )
-    job = keep_table(busy_days, log, interval, judge)
+    job = keep_table(busy_days, SHIFT_ALERTS, output, interval, judge)
     return replace(job, read=lambda: job.read().where(F.col("direction").isNotNull()))

@@ -13,6 +13,10 @@ from starcast.sources.tables import RATING_FIELDS
 from starcast.streaming.runner import StreamJob, write_changes
 from starcast.streaming.serving import REQUEST_FIELDS
 
+OUTCOMES = Table("outcomes", f"{REQUEST_FIELDS}, event_id bigint, stars double, rated_at timestamp", "request_id")
+_REQUESTS = Table("requests", f"{REQUEST_FIELDS}, requested_at timestamp, hour bigint")
+_EVENTS = Table("events", f"event_id bigint, {RATING_FIELDS}, rated_at timestamp, hour bigint")
+
 
 def start_request_outcomes(
     requests: DataFrame, feed: DataFrame, output: str, interval: str | None = None, within_hours: int = OUTCOME_HOURS
@@ -22,18 +26,12 @@ def start_request_outcomes(
     A stream-stream outer join would need a watermark and drop late rows. Both sides are stored instead, and
     a micro-batch revisits only the stored rows within reach of its own hours. Copies change no outcome.
     """
-    log = ChangeLog(
-        feed.sparkSession,
-        output,
-        requests=Table(f"{REQUEST_FIELDS}, requested_at timestamp, hour bigint"),
-        events=Table(f"event_id bigint, {RATING_FIELDS}, rated_at timestamp, hour bigint"),
-        outcomes=Table(f"{REQUEST_FIELDS}, event_id bigint, stars double, rated_at timestamp", "request_id"),
-    )
+    log = ChangeLog(feed.sparkSession, output, OUTCOMES, _REQUESTS, _EVENTS)
 
     def match(arrivals: DataFrame) -> dict[str, DataFrame]:
         first, last = arrivals.agg(F.min("hour") - within_hours, F.max("hour") + within_hours).first()
         within_reach = F.col("hour").between(first, last)
-        old_requests, old_events = log.read("requests").where(within_reach), log.read("events").where(within_reach)
+        old_requests, old_events = log.read(_REQUESTS).where(within_reach), log.read(_EVENTS).where(within_reach)
         new_requests = arrivals.where(F.col("request_id").isNotNull()).select(*old_requests.columns).distinct()
         new_events = arrivals.where(F.col("event_id").isNotNull()).select(*old_events.columns).distinct()
         reopened = lookup(old_requests, new_events.select(*PAIR).distinct(), PAIR, "left_semi")
@@ -44,4 +42,4 @@ def start_request_outcomes(
     asked = requests.withColumn("hour", hours_since_epoch("requested_at"))
     rated = usable(feed).where(F.col("rated_at").isNotNull()).withColumn("hour", hours_since_epoch("rated_at"))
     query = write_changes(asked.unionByName(rated, allowMissingColumns=True), log, match, interval)
-    return StreamJob([query], lambda: log.read("outcomes"))
+    return StreamJob([query], lambda: log.read(OUTCOMES))

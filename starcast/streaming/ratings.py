@@ -1,6 +1,6 @@
 """Tables that follow the rating feed: statistics, current ratings and daily figures."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.columns import MICROS_PER_HOUR, rows_of, utc_day
@@ -13,11 +13,24 @@ from starcast.streaming.runner import StreamJob, keep_table
 
 _ENTITY = ["entity_type", "entity_id"]
 
+RATING_STATS = Table(
+    "stats", "entity_type string, entity_id string, rating_count bigint, rating_sum double, rating_mean double", _ENTITY
+)
+LATEST_RATINGS = Table(
+    "ratings", "user_id string, business_id string, event_id bigint, stars double, rated_at timestamp", PAIR
+)
+DAILY_RATINGS = Table(
+    "days",
+    "business_id string, rating_day date, rating_count bigint, mean_stars double, late_count bigint",
+    key=["business_id", "rating_day"],
+    split_by="rating_day",
+)
+SET_ASIDE_EVENTS = Table("events", SCHEMAS["rating_feed"])
+
 
 def start_rating_stats(feed: DataFrame, ratings: DataFrame, output: str, interval: str | None = None) -> StreamJob:
     """Count, sum and mean per user, per business and over "all", starting from the training ratings."""
-    schema = "entity_type string, entity_id string, rating_count bigint, rating_sum double, rating_mean double"
-    log = ChangeLog(feed.sparkSession, output, stats=Table(schema, _ENTITY))
+    log = ChangeLog(feed.sparkSession, output, RATING_STATS)
     mean = F.col("rating_sum") / F.col("rating_count")
     if log.is_empty():
         log.commit(0, stats=_entity_totals(ratings).withColumn("rating_mean", mean))
@@ -29,27 +42,23 @@ def start_rating_stats(feed: DataFrame, ratings: DataFrame, output: str, interva
         totals = totals.agg(F.sum("rating_count").alias("rating_count"), F.sum("rating_sum").alias("rating_sum"))
         return totals.withColumn("rating_mean", mean)
 
-    return keep_table(_entity_totals(distinct_events(feed)), log, interval, add_starting_state)
+    return keep_table(_entity_totals(distinct_events(feed)), RATING_STATS, output, interval, add_starting_state)
 
 
 def start_latest_ratings(feed: DataFrame, output: str, interval: str | None = None) -> StreamJob:
-    """Each user's current rating of each business. Unusable rows go to the side output ``rejected``.
+    """Each user's current rating of each business. Unusable rows are set aside in the subfolder ``rejected``.
 
     The state holds the greatest (time, event id) per pair, which neither copies nor older events can change.
     """
-    schema = "user_id string, business_id string, event_id bigint, stars double, rated_at timestamp"
-    log = ChangeLog(feed.sparkSession, output, ratings=Table(schema, PAIR))
     newest = usable(feed).groupBy(*PAIR).agg(F.max(F.struct("rated_at", "event_id", "stars")).alias("event"))
-    table = keep_table(newest.select(*PAIR, "event.*"), log, interval)
-    return table.along_with(_start_side_output(feed.where(~is_usable()), output, "rejected", interval))
+    table = keep_table(newest.select(*PAIR, "event.*"), LATEST_RATINGS, output, interval)
+    return table.along_with(_set_aside(feed.where(~is_usable()), f"{output}/rejected", interval))
 
 
 def start_daily_ratings(
     feed: DataFrame, output: str, interval: str | None = None, late_after_hours: int = 24
 ) -> StreamJob:
-    """Count and mean per business and UTC day. Late events are counted apart and go to the side output ``late``."""
-    schema = "business_id string, rating_day date, rating_count bigint, mean_stars double, late_count bigint"
-    log = ChangeLog(feed.sparkSession, output, days=Table(schema, ["business_id", "rating_day"], split_by="rating_day"))
+    """Count and mean per business and UTC day. Late events are counted apart and kept in the subfolder ``late``."""
     is_late = F.unix_micros("received_at") - F.unix_micros("rated_at") > late_after_hours * MICROS_PER_HOUR
     days = (
         timed_events(feed)
@@ -60,17 +69,12 @@ def start_daily_ratings(
             F.count_if(is_late).alias("late_count"),
         )
     )
-    table = keep_table(days, log, interval)
-    return table.along_with(_start_side_output(usable(feed).where(is_late), output, "late", interval))
-
-
-def side_output(spark: SparkSession, output: str, name: str) -> ChangeLog:
-    """The feed rows that a job has set aside under this name, as the table ``events``."""
-    return ChangeLog(spark, f"{output}/{name}", events=Table(SCHEMAS["rating_feed"]))
+    table = keep_table(days, DAILY_RATINGS, output, interval)
+    return table.along_with(_set_aside(usable(feed).where(is_late), f"{output}/late", interval))
 
 
-def _start_side_output(rows: DataFrame, output: str, name: str, interval: str | None) -> StreamJob:
-    return keep_table(drop_copies(rows, "event_id"), side_output(rows.sparkSession, output, name), interval)
+def _set_aside(events: DataFrame, folder: str, interval: str | None) -> StreamJob:
+    return keep_table(drop_copies(events, "event_id"), SET_ASIDE_EVENTS, folder, interval)
 
 
 def _entity_totals(ratings: DataFrame) -> DataFrame:

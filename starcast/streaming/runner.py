@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starcast.plans.scratch import materialize, scratch_scope
 from starcast.session import default_settings
-from starcast.sources.changelog import ChangeLog
+from starcast.sources.changelog import ChangeLog, Table
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -72,11 +72,12 @@ def write_changes(
 
 def keep_table(
     stream: DataFrame,
-    log: ChangeLog,
+    table: Table,
+    output: str,
     interval: str | None,
     transform: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamJob:
-    """Keep the only table of a change log current with the stream's rows, transformed batch by batch."""
-    (name,) = log.tables
-    query = write_changes(stream, log, lambda rows: {name: transform(rows)}, interval)
-    return StreamJob([query], lambda: log.read(name))
+    """Keep one table current with the stream's rows, transformed batch by batch."""
+    log = ChangeLog(stream.sparkSession, output, table)
+    query = write_changes(stream, log, lambda rows: {table.name: transform(rows)}, interval)
+    return StreamJob([query], lambda: log.read(table))

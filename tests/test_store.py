@@ -38,13 +38,14 @@ def test_a_stage_is_built_once_per_label(spark, output):
 
 def test_a_change_log_upserts_and_appends_across_compactions(spark, output):
     schema = "key int, value string"
-    log = ChangeLog(spark, output, compact_every=2, current=Table(schema, "key", split_by="key"), seen=Table(schema))
-    assert log.read("current").isEmpty()
-    current, seen = {}, 0
+    current, seen = Table("current", schema, "key", split_by="key"), Table("seen", schema)
+    log = ChangeLog(spark, output, current, seen, compact_every=2)
+    assert log.read(current).isEmpty()
+    values, appended = {}, 0
     for changes in ({1: "a", 2: "b"}, {1: None}, {3: "c"}, {}, {2: "d"}):
         rows = small_table(spark, changes.items(), schema)
         log.commit(current=rows, seen=rows)
-        current, seen = current | changes, seen + len(changes)
-        assert tuples(log.read("current")) == sorted(current.items())
-        assert log.read("seen").count() == ChangeLog(spark, output, seen=Table(schema)).read("seen").count() == seen
+        values, appended = values | changes, appended + len(changes)
+        assert tuples(log.read(current)) == tuples(current.read(spark, output)) == sorted(values.items())
+        assert log.read(seen).count() == seen.read(spark, output).count() == appended
     assert [version.label == "compacted" for version in log.store.versions()] == [True, False, True, False, True]

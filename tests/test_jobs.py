@@ -12,6 +12,7 @@ from starcast.jobs.refresh import ScoreStore, SimilarityStore
 from starcast.jobs.tables import publish_feature_table
 from starcast.jobs.upserts import CurrentTable
 from starcast.operators.features import Profiles
+from starcast.operators.hybrid import Hybrid
 from starcast.operators.metrics import RowCountMismatch
 from starcast.operators.ratings import usable
 from starcast.operators.similarity import similarity_table
@@ -73,6 +74,18 @@ def test_the_command_line_lists_and_runs_queries(spark, awkward_dir, output, cap
     assert Store(spark, output).read("result").count() == 5
 
 
+def test_the_command_line_passes_tree_settings_and_output_to_a_query(spark, awkward_dir, output):
+    cli.main(["query", "model_parameter_trials", awkward_dir, "--output", output, "--trees", "1", "--depth", "2"])
+    assert tuple(Store(spark, output).read("trial").select("trees", "depth", "rate").first()) == (1, 2, 0.2)
+
+
+def test_a_holdout_without_stars_is_scored_and_has_no_error(awkward):
+    unlabelled = awkward.holdout.withColumn("stars", F.lit(None).cast("double"))
+    report = scoring.evaluate_hybrid(Hybrid.fit(awkward.ratings, awkward.profiles, TWO_TREES), unlabelled).first()
+    assert (report.scored_rows, report.labelled_rows, report.hybrid_rmse) == (unlabelled.count(), 0, None)
+    assert report.label_counts == report.error_counts == [0] * 5
+
+
 def test_nothing_is_published_if_profiles_multiply_rows(spark, awkward, output):
     doubled = Profiles(awkward.user_features.union(awkward.user_features), awkward.business_features)
     with pytest.raises(RowCountMismatch):

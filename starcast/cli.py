@@ -67,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     trees = argparse.ArgumentParser(add_help=False)
     group = trees.add_argument_group("tree settings")
     for field in fields(TreeSettings):
-        group.add_argument(f"--{field.name.replace('_', '-')}", type=field.type, help=f"full schedule: {field.default}")
+        group.add_argument(f"--{field.name.replace('_', '-')}", type=field.type, help=f"default: {field.default}")
 
     parser = argparse.ArgumentParser(prog="starcast", description="Predict the stars a user would give a business.")
     commands = parser.add_subparsers(dest="command", required=True)

@@ -31,8 +31,6 @@ class TreeSettings:
 
 
 FULL_SCHEDULE = TreeSettings()
-# Every tree level is a pass over the ratings. A few large steps come close to the full schedule's error.
-SHORT_SCHEDULE = TreeSettings(trees=20, rate=0.2)
 
 
 def training_examples(featured: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

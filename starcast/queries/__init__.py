@@ -1,7 +1,7 @@
 """Ready-made queries over a data folder: each is a function of ``(spark, data_dir)`` that returns a DataFrame.
 
 Queries that store something take an ``output`` folder and otherwise use a new one in the shared folder.
-Those that fit trees take ``settings`` and default to the short schedule. Where SQL can state a result, the
+Those that fit trees take ``settings`` and default to all 800 trees. Where SQL can state a result, the
 ``*_SQL`` constant next to the query does so for DuckDB in the plainest way, and the tests compare the two.
 """
 

@@ -76,7 +76,7 @@ def test_the_command_line_lists_and_runs_queries(spark, awkward_dir, output, cap
 
 def test_the_command_line_passes_tree_settings_and_output_to_a_query(spark, awkward_dir, output):
     cli.main(["query", "model_parameter_trials", awkward_dir, "--output", output, "--trees", "1", "--depth", "2"])
-    assert tuple(Store(spark, output).read("trial").select("trees", "depth", "rate").first()) == (1, 2, 0.2)
+    assert tuple(Store(spark, output).read("trial").select("trees", "depth", "rate").first()) == (1, 2, 0.05)
 
 
 def test_a_holdout_without_stars_is_scored_and_has_no_error(awkward):

@@ -1,5 +1,7 @@
 """The learned models, judged by held-out accuracy and by direct computation."""
 
+import inspect
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -11,10 +13,10 @@ from starcast.operators.collaborative import CollaborativeFilter
 from starcast.operators.features import FEATURES, USER_FEATURES
 from starcast.operators.segments import segment_users
 from starcast.operators.stacking import leave_one_out
-from starcast.operators.trees import FULL_SCHEDULE, SHORT_SCHEDULE, TreeModel, TreeSettings, training_examples
-from starcast.queries import jobs, models
+from starcast.operators.trees import FULL_SCHEDULE, TreeModel, TreeSettings, training_examples
+from starcast.queries import catalog, jobs, models
 from starcast.sources.store import Store
-from tests.support import TWO_TREES, assert_same_rows, frame, rmse_of, with_stars
+from tests.support import TWENTY_TREES, TWO_TREES, assert_same_rows, frame, rmse_of, with_stars
 
 
 def standardised(values, basis):
@@ -23,12 +25,14 @@ def standardised(values, basis):
     return np.nan_to_num((values - np.nanmean(basis, axis=0)) / np.where(deviation > 0, deviation, np.nan))
 
 
-def test_the_full_schedule_is_the_default():
+def test_every_query_fits_the_full_schedule_by_default():
     assert FULL_SCHEDULE == TreeSettings() == TreeSettings(800, 6, 0.05, 0.7, 0.6)
+    parameters = [inspect.signature(query).parameters for query in catalog().values()]
+    assert [each["settings"].default for each in parameters if "settings" in each] == [FULL_SCHEDULE] * 13
 
 
 def test_the_whole_job_beats_the_mean(data, output):
-    run = predict_delivery(data.delivery, output, SHORT_SCHEDULE)
+    run = predict_delivery(data.delivery, output, TWENTY_TREES)
     rows = frame(run.predictions)
     assert np.allclose(rows.prediction, 0.8 * rows.model_prediction + 0.2 * rows.cf_prediction)
     assert rows.groupby(["user_id", "business_id"]).prediction.nunique().max() == 1
@@ -36,7 +40,7 @@ def test_the_whole_job_beats_the_mean(data, output):
 
 
 def test_the_evaluation_adds_up_and_both_models_beat_the_mean(spark, data):
-    report = jobs.hybrid_evaluation_job(spark, data.folder).first()
+    report = jobs.hybrid_evaluation_job(spark, data.folder, TWENTY_TREES).first()
     scores = frame(data.cf_scores)
     assert report.holdout_rows == report.scored_rows == len(scores)
     assert report.labelled_rows == sum(report.error_counts) == np.isfinite(scores.stars).sum()
@@ -80,13 +84,13 @@ def test_trials_are_recorded_and_not_repeated(spark, data, output, monkeypatch):
 
 
 def test_both_sides_features_beat_either_side_alone(spark, data_dir):
-    rows = frame(models.model_feature_ablation(spark, data_dir)).set_index("feature_set")
+    rows = frame(models.model_feature_ablation(spark, data_dir, TWENTY_TREES)).set_index("feature_set")
     assert rows.feature_count.to_dict() == {"all": 15, "no_ambience": 12, "user_only": 7, "business_only": 8}
     assert rows.rmse["all"] < min(rows.rmse["user_only"], rows.rmse["business_only"], 0.9 * rows.mean_rmse["all"])
 
 
 def test_the_profile_stars_matter_most(spark, data_dir):
-    rows = frame(models.model_feature_importance(spark, data_dir)).sort_values("place")
+    rows = frame(models.model_feature_importance(spark, data_dir, TWENTY_TREES)).sort_values("place")
     assert list(rows.place) == list(range(1, 16)) and rows.shuffled_rmse.is_monotonic_decreasing
     assert set(rows.feature[:2]) == {"user_stars", "business_stars"}
 
@@ -101,7 +105,7 @@ def test_scrambling_a_constant_feature_changes_nothing(awkward):
 
 
 def test_the_training_error_falls_as_trees_are_added(spark, data):
-    rows = frame(models.model_learning_curve(spark, data.folder)).sort_values("tree_percent")
+    rows = frame(models.model_learning_curve(spark, data.folder, TWENTY_TREES)).sort_values("tree_percent")
     errors = rows.train_rmse.to_numpy()
     assert list(rows.tree_percent) == list(range(10, 101, 10)) and set(rows.train_rows) == {data.ratings.count()}
     assert (errors[1:] <= 1.01 * errors[:-1]).all() and errors[-1] < errors[0]
@@ -109,7 +113,7 @@ def test_the_training_error_falls_as_trees_are_added(spark, data):
 
 
 def test_the_blend_sweep_is_a_parabola_between_the_two_predictors(spark, data_dir):
-    rows = frame(models.blend_weight_sweep(spark, data_dir)).set_index("model_percent").sort_index()
+    rows = frame(models.blend_weight_sweep(spark, data_dir, TWENTY_TREES)).set_index("model_percent").sort_index()
     assert (rows.rmse[0], rows.rmse[100]) == (rows.cf_rmse[0], rows.model_rmse[0])
     curvature = np.diff(rows.rmse**2, 2)
     assert curvature[0] > 0 and np.allclose(curvature, curvature[0])
@@ -129,7 +133,7 @@ def test_leave_one_out_scores_equal_refitting_without_each_rating(awkward):
 
 
 def test_stacking_beats_collaborative_filtering(spark, data):
-    rows = with_stars(models.stacked_predictions(spark, data.folder), data.holdout)
+    rows = with_stars(models.stacked_predictions(spark, data.folder, TWENTY_TREES), data.holdout)
     assert np.isfinite(rows.prediction).all()
     assert rmse_of(rows, "cf_prediction") == pytest.approx(rmse_of(frame(data.cf_scores), "cf_prediction"))
     assert rmse_of(rows, "prediction") < rmse_of(rows, "cf_prediction")

@@ -17,6 +17,8 @@ from starcast.plans.scratch import materialize
 # The weight of a pair about which the ratings say nothing: no shared rater, or no covariance.
 DEFAULT_WEIGHT = 0.1
 
+TARGET, NEIGHBOR = 1, 2
+
 BUSINESS_PAIR = ["business_a", "business_b"]
 MOMENTS = ("corater_count", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
 
@@ -44,7 +46,7 @@ def business_moments(cells: DataFrame, *carried: str) -> DataFrame:
 
     ``carried`` names per-business columns to keep for both sides. A long history is spread over many tasks.
     """
-    pairs = _business_pairs(cells, cells, "stars", *carried).where(F.col("business_a") < F.col("business_b"))
+    pairs = _once_in_order(_business_pairs(cells, cells, "stars", *carried), F.col("mirrored"), "stars", *carried)
     terms = _terms(F.col("stars_a"), F.col("stars_b"))
     grouped = pairs.groupBy(*BUSINESS_PAIR, *[f"{name}_{side}" for name in carried for side in "ab"])
     return grouped.agg(*[F.sum(terms[name]).alias(name) for name in MOMENTS])
@@ -57,16 +59,8 @@ def moment_changes(cells: DataFrame) -> DataFrame:
     """
     marked = cells.withColumn("changed", ~F.col("stars").eqNullSafe(F.col("old_stars")))
     pairs = _business_pairs(marked.where("changed"), marked, "stars", "old_stars", "changed")
-    in_order = F.col("business_a") < F.col("business_b")
-    # Two changed ratings meet twice and a changed rating meets itself; keep each pair once.
-    once = pairs.where(in_order | ~F.col("changed_b"))
-    ordered = once.select(
-        *[
-            F.when(in_order, F.col(f"{name}_{side}")).otherwise(F.col(f"{name}_{other}")).alias(f"{name}_{side}")
-            for name in ("business", "stars", "old_stars")
-            for side, other in ("ab", "ba")
-        ]
-    )
+    # Two changed ratings meet twice and a changed rating meets itself.
+    ordered = _once_in_order(pairs, F.col("changed_b"), "stars", "old_stars")
     new = _terms(F.col("stars_a"), F.col("stars_b"))
     old = _terms_if_present(F.col("old_stars_a"), F.col("old_stars_b"))
     return ordered.groupBy(*BUSINESS_PAIR).agg(*[F.sum(new[name] - old[name]).alias(name) for name in MOMENTS])
@@ -103,17 +97,22 @@ def similarity_table(ratings: DataFrame) -> DataFrame:
     )
 
 
-def informative_weights(matrix: RatingMatrix, side: str = "business") -> DataFrame:
+def informative_weights(matrix: RatingMatrix, side: str = "business", roles: DataFrame | None = None) -> DataFrame:
     """Keys ``a`` and ``b``, ``corater_count`` and ``weight`` of all pairs whose weight is not the default.
 
     Each pair comes once, an entity with itself included. A covariance takes at least two shared partners,
     so a pair is never enumerated through the partner that is the busiest of both: it is found through
     another one, and the busiest partner's terms are added afterwards. The hottest key thus makes no pairs.
+
+    ``roles`` may give some keys a ``role``: ``TARGET``, ``NEIGHBOR`` or their sum. Then only a target and a neighbour
+    are ever paired, and other entities not at all.
     """
     link = OTHER_SIDE[side]
     busiest = matrix.cells.groupBy(side).agg(F.max(F.struct(f"{link}_degree", link, "stars")).alias("top"))
+    busiest = busiest.withColumn("role", F.lit(TARGET + NEIGHBOR)) if roles is None else busiest.join(roles, side)
     cells = materialize(
-        lookup(matrix.cells.select(side, link, "stars"), busiest, side).select(
+        lookup(matrix.cells.select(side, link, "stars"), busiest, side, "inner").select(
+            "role",
             F.col(link).alias("link"),
             F.col(side).alias("key"),
             "stars",
@@ -123,8 +122,12 @@ def informative_weights(matrix: RatingMatrix, side: str = "business") -> DataFra
         )
     )
     # Side b has the busier top partner, so side a can share that partner only if it is its own top as well.
-    side_a, side_b = _suffixed(cells, "a", "link"), _suffixed(cells.where("link != top_link"), "b", "link")
-    pairs = fan_out(side_a, side_b, "link", spread_by="key_a").where(
+    seekers = cells.where("link != top_link")
+    if roles is not None:
+        sought = F.array_append(F.array_remove(F.lit([TARGET, NEIGHBOR]), F.col("role")), TARGET + NEIGHBOR)
+        seekers = seekers.withColumn("role", F.explode(sought))
+    side_a, side_b = _suffixed(cells, "a", "link", "role"), _suffixed(seekers, "b", "link", "role")
+    pairs = fan_out(side_a, side_b, ["link", "role"], spread_by="key_a").where(
         "(top_degree_a, top_link_a, key_a) <= (top_degree_b, top_link_b, key_b)"
     )
     same_top = F.col("top_link_a") == F.col("top_link_b")
@@ -170,11 +173,24 @@ def _business_pairs(left: DataFrame, right: DataFrame, *columns: str) -> DataFra
         _suffixed(cells.select("user_id", F.col("business_id").alias("business"), *columns), suffix, "user_id")
         for cells, suffix in ((left, "a"), (right, "b"))
     )
-    return fan_out(side_a, side_b, "user_id", spread_by="business_a")
+    return fan_out(side_a, side_b, "user_id", spread_by="business_a", symmetric=left is right)
+
+
+def _once_in_order(pairs: DataFrame, meets_twice: Column, *columns: str) -> DataFrame:
+    """Each pair of different businesses once, with the smaller id on side a."""
+    in_order = F.col("business_a") < F.col("business_b")
+    stays = meets_twice | in_order
+    return pairs.where(in_order | ~meets_twice).select(
+        *[
+            F.when(stays, F.col(f"{name}_{side}")).otherwise(F.col(f"{name}_{other}")).alias(f"{name}_{side}")
+            for name in ("business", *columns)
+            for side, other in ("ab", "ba")
+        ]
+    )
 
 
-def _suffixed(rows: DataFrame, suffix: str, shared: str) -> DataFrame:
-    return rows.toDF(*[name if name == shared else f"{name}_{suffix}" for name in rows.columns])
+def _suffixed(rows: DataFrame, suffix: str, *shared: str) -> DataFrame:
+    return rows.toDF(*[name if name in shared else f"{name}_{suffix}" for name in rows.columns])
 
 
 def _terms(a: Column, b: Column) -> dict[str, Column]:

@@ -17,7 +17,8 @@ from starcast.session import shuffle_partitions
 Key = str | Sequence[str]
 
 SALT = "_salt"
-MAX_SALTS = 1024
+# Spark finds frequent values down to a share of one in 10,000.
+MAX_SALTS = 10_000
 TILE_ROWS = 512
 
 
@@ -93,21 +94,25 @@ def lookup_each(rows: DataFrame, how: str = "left", like: DataFrame | None = Non
     return rows
 
 
-def fan_out(left: DataFrame, right: DataFrame, on: Key, spread_by: Key) -> DataFrame:
+def fan_out(left: DataFrame, right: DataFrame, on: Key, spread_by: Key, symmetric: bool = False) -> DataFrame:
     """Inner join in which a key may have very many rows on both sides, and no task gets a whole key.
 
     ``spread_by`` names left columns that vary within a key. They place the rows when the right side is broadcast.
+    If the sides are ``symmetric``, that is the same but for their column names, tiles that mirror others are skipped,
+    and the result's column ``mirrored`` tells whether two rows also meet the other way round.
     """
     key, partitions = key_columns(on), shuffle_partitions(left.sparkSession)
     # The partition count is explicit because Spark would merge partitions by their small input, not their output.
     if fits_broadcast(right):
-        return left.repartition(partitions, *key_columns(spread_by)).join(F.broadcast(right), list(key))
+        joined = left.repartition(partitions, *key_columns(spread_by)).join(F.broadcast(right), list(key))
+        return joined.withColumn("mirrored", F.lit(True)) if symmetric else joined
     grids = tile_grids(left, right, key, TILE_ROWS)
     if not fits_broadcast(grids):
         # A key with a small part of one task's work needs no tiles. At most 16 keys per task remain.
         tiles = F.col("_height") * F.col("_width")
         grids = materialize(grids.where(tiles >= grids.agg(F.sum(tiles) / (16 * partitions)).scalar()))
-    left, right = (side.repartition(partitions, *key, "tile") for side in cut_into_tiles(left, right, key, grids))
+    tiled = cut_into_tiles(left, right, key, grids, symmetric)
+    left, right = (side.repartition(partitions, *key, "tile") for side in tiled)
     return left.join(right, [*key, "tile"]).drop("tile")
 
 
@@ -120,19 +125,25 @@ def tile_grids(left: DataFrame, right: DataFrame, on: Key, tile_rows: int) -> Da
     return materialize(grids.where("_height > 1 OR _width > 1"))
 
 
-def cut_into_tiles(left: DataFrame, right: DataFrame, on: Key, grids: DataFrame) -> tuple[DataFrame, DataFrame]:
+def cut_into_tiles(
+    left: DataFrame, right: DataFrame, on: Key, grids: DataFrame, symmetric: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Add a ``tile`` column to both sides such that any two rows of a key meet in exactly one tile.
 
     A left row is copied along one row of its key's grid and a right row along one column. Other keys are one tile.
+    For ``symmetric`` sides see ``fan_out``.
     """
     height, width = F.coalesce("_height", F.lit(1)), F.coalesce("_width", F.lit(1))
 
-    def place(rows: DataFrame, row: Column, column: Column) -> DataFrame:
+    def place(rows: DataFrame, row: Column, column: Column, *marks: Column) -> DataFrame:
         placed = lookup(rows, grids, on).select("*", row.alias("_row"), column.alias("_column"))
-        return placed.select(*rows.columns, (F.col("_row") * width + F.col("_column")).alias("tile"))
+        tile = (F.col("_row") * width + F.col("_column")).alias("tile")
+        if symmetric:
+            return placed.where("_row <= _column").select(*rows.columns, tile, *marks)
+        return placed.select(*rows.columns, tile)
 
     return (
-        place(left, F.pmod(row_hash(left), height), _each_below(width)),
+        place(left, F.pmod(row_hash(left), height), _each_below(width), F.expr("_row = _column").alias("mirrored")),
         place(right, _each_below(height), F.pmod(row_hash(right), width)),
     )
 

@@ -4,13 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.operators import neighborhood
+from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighborhood import Neighborhood
+from starcast.operators.ratings import OTHER_SIDE
 from starcast.operators.similarity import informative_weights
 from starcast.plans import joins
 from starcast.queries import collaborative, similarity
 from starcast.queries.inputs import Inputs
-from tests.samples import numbered, write_tables
-from tests.support import assert_same_rows, run_sql
+from starcast.session import small_table
+from tests.samples import RATING_SCHEMA, numbered, write_tables
+from tests.support import assert_same_rows, run_sql, tuples
 
 
 def assert_matches(rows, statement, inputs):
@@ -72,3 +75,15 @@ def test_a_user_who_rates_everything_does_not_make_the_weights_quadratic(spark,
     weights = informative_weights(Inputs(spark, write_tables(tmp_path, train_ratings=rows)).matrix)
     (pair,) = weights.where(F.col("a") != F.col("b")).collect()
     assert (pair.corater_count, pair.weight) == (2, -1.0)
+
+
+@pytest.mark.parametrize("side", ["business", "user"])
+def test_a_second_hot_key_costs_a_few_requests_no_quadratic_work(spark, side):
+    # Both hot keys have all 200,000 partners, whose pairs would take 20 billion rows. They give opposite stars, so
+    # two partners' weight is 1 or -1, and a hot key's score is the partner's mean plus or minus one star.
+    ids = [f"{OTHER_SIDE[side]}_id", f"{side}_id"]
+    hot = spark.range(400_000).selectExpr("id", "string(id % 2)", "string(id DIV 2)", "if(id % 4 IN (0, 3), 4D, 2D)")
+    ratings = hot.union(small_table(spark, [(-1, "light", "0", 3.0)], RATING_SCHEMA)).toDF("seq", *ids, "stars")
+    requests = small_table(spark, [("0", "10"), ("1", "10"), ("0", "11"), ("light", "7")], "a string, b string")
+    scores = Neighborhood(RatingMatrix.build(ratings), side).score(requests.toDF(*ids))
+    assert [row[2] for row in tuples(scores.select(*ids, "cf_prediction"))] == pytest.approx([4, 2, 2, 3])

@@ -1,7 +1,5 @@
 """Watch the feed for signs that the stored statistics no longer fit."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from starcast.operators.ratings import timed_events
 from starcast.plans.joins import lookup
 from starcast.sources.changelog import ChangeLog, Table
 from starcast.sources.store import Store
-from starcast.streaming.runner import StreamJob, keep_table, write_changes
+from starcast.streaming.runner import StreamJob, write_changes
 
 ERROR_WINDOWS = Table(
     "windows",
@@ -22,6 +20,7 @@ SHIFT_ALERTS = Table(
     "alerts",
     "business_id string, rating_day date, event_count bigint, day_mean double, train_mean double, direction string",
     key=["business_id", "rating_day"],
+    deleted_if="direction IS NULL",
 )
 
 
@@ -66,16 +65,18 @@ def start_shift_alerts(
 ) -> StreamJob:
     """Days on which a business's events average at least ``min_shift`` stars away from its training mean.
 
-    Every day with enough events is stored; one that later events bring back in line loses its ``direction``.
+    The day totals are the stream's own state. Only alerts are stored, and one that later events undo is deleted.
     """
     means = ratings.groupBy("business_id").agg(F.avg("stars").alias("train_mean"))
     fitted = Store(feed.sparkSession, f"{output}/fitted").resume("means", lambda new: new.write("means", means))
-    stored_means = fitted.read("means")
+    stored_means, log = fitted.read("means"), ChangeLog(feed.sparkSession, output, SHIFT_ALERTS)
 
-    def judge(days: DataFrame) -> DataFrame:
+    def judge(days: DataFrame) -> dict[str, DataFrame]:
         shift = steady(F.col("day_mean") - F.col("train_mean"))
         direction = F.when(shift <= -min_shift, "down").when(shift >= min_shift, "up")
-        return lookup(days, stored_means, "business_id", "inner").withColumn("direction", direction)
+        judged = lookup(days, stored_means, "business_id", "inner").withColumn("direction", direction)
+        undone = judged.where("direction IS NULL").join(log.read(SHIFT_ALERTS), SHIFT_ALERTS.key, "left_semi")
+        return {"alerts": judged.where("direction IS NOT NULL").unionByName(undone)}
 
     busy_days = (
         timed_events(feed)
@@ -83,5 +84,4 @@ def start_shift_alerts(
         .agg(F.count("*").alias("event_count"), F.avg("stars").alias("day_mean"))
         .where(F.col("event_count") >= min_events)
     )
-    job = keep_table(busy_days, SHIFT_ALERTS, output, interval, judge)
-    return replace(job, read=lambda: job.read().where(F.col("direction").isNotNull()))
+    return StreamJob([write_changes(busy_days, log, judge, interval)], lambda: log.read(SHIFT_ALERTS))

@@ -1,12 +1,14 @@
 """Keep every scoring request matched with the rating that followed it, whichever of the two arrives first."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.columns import hours_since_epoch
+from starcast.functions.columns import MICROS_PER_HOUR, hours_since_epoch
 from starcast.operators.outcomes import OUTCOME_HOURS, first_rating_after
 from starcast.operators.ratings import PAIR, usable
-from starcast.plans.joins import lookup
+from starcast.plans.joins import lookup, measured
 from starcast.plans.scratch import materialize
 from starcast.sources.changelog import ChangeLog, Table
 from starcast.sources.tables import RATING_FIELDS
@@ -14,8 +16,8 @@ from starcast.streaming.runner import StreamJob, write_changes
 from starcast.streaming.serving import REQUEST_FIELDS
 
 OUTCOMES = Table("outcomes", f"{REQUEST_FIELDS}, event_id bigint, stars double, rated_at timestamp", "request_id")
-_REQUESTS = Table("requests", f"{REQUEST_FIELDS}, requested_at timestamp, hour bigint")
-_EVENTS = Table("events", f"event_id bigint, {RATING_FIELDS}, rated_at timestamp, hour bigint")
+_REQUESTS = Table("requests", f"{REQUEST_FIELDS}, requested_at timestamp, day bigint", split_by="day")
+_EVENTS = Table("events", f"event_id bigint, {RATING_FIELDS}, rated_at timestamp, day bigint", split_by="day")
 
 
 def start_request_outcomes(
@@ -23,23 +25,35 @@ def start_request_outcomes(
 ) -> StreamJob:
     """One row per request, with its earliest matching event so far.
 
-    A stream-stream outer join would need a watermark and drop late rows. Both sides are stored instead, and
-    a micro-batch revisits only the stored rows within reach of its own hours. Copies change no outcome.
+    A stream-stream outer join would need a watermark and drop late rows. Both sides are stored by day instead.
+    A micro-batch decides its own requests, and anew those that one of its events could answer, each against all
+    events that could; it reads only the days on which these lie. Copies change no outcome.
     """
     log = ChangeLog(feed.sparkSession, output, OUTCOMES, _REQUESTS, _EVENTS)
+    reach = ceil(within_hours / 24)
+
+    def stored_around(table: Table, rows: DataFrame, day_offsets: range) -> DataFrame:
+        days = {day + offset for (day,) in rows.select("day").dropna().distinct().collect() for offset in day_offsets}
+        return log.read(table).where(F.col("day").isin(days))
 
     def match(arrivals: DataFrame) -> dict[str, DataFrame]:
-        first, last = arrivals.agg(F.min("hour") - within_hours, F.max("hour") + within_hours).first()
-        within_reach = F.col("hour").between(first, last)
-        old_requests, old_events = log.read(_REQUESTS).where(within_reach), log.read(_EVENTS).where(within_reach)
-        new_requests = arrivals.where(F.col("request_id").isNotNull()).select(*old_requests.columns).distinct()
-        new_events = arrivals.where(F.col("event_id").isNotNull()).select(*old_events.columns).distinct()
-        reopened = lookup(old_requests, new_events.select(*PAIR).distinct(), PAIR, "left_semi")
-        undecided = materialize(new_requests.unionByName(reopened).distinct())
-        outcomes = first_rating_after(undecided, old_events.union(new_events), within_hours)
-        return {"requests": new_requests, "events": new_events, "outcomes": outcomes}
-
-    asked = requests.withColumn("hour", hours_since_epoch("requested_at"))
-    rated = usable(feed).where(F.col("rated_at").isNotNull()).withColumn("hour", hours_since_epoch("rated_at"))
+        new_requests = arrivals.where("request_id IS NOT NULL").select("request_id", *PAIR, "requested_at", "day")
+        new_events = arrivals.where("event_id IS NOT NULL").select("event_id", *PAIR, "stars", "rated_at", "day")
+        earliest = (F.unix_micros(F.min("rated_at")) - within_hours * MICROS_PER_HOUR).alias("earliest")
+        spans = new_events.groupBy(*PAIR).agg(earliest, F.unix_micros(F.max("rated_at")).alias("latest"))
+        nearby = lookup(stored_around(_REQUESTS, new_events, range(-reach, 1)), measured(spans), PAIR, "inner")
+        reopened = nearby.where("unix_micros(requested_at) BETWEEN earliest AND latest").select(*new_requests.columns)
+        undecided = materialize(new_requests.union(reopened).distinct())
+        events = stored_around(_EVENTS, undecided, range(reach + 1)).union(new_events)
+        outcomes = first_rating_after(undecided, events, within_hours)
+        return {"requests": _by_day(new_requests), "events": _by_day(new_events), "outcomes": outcomes}
+
+    asked = requests.withColumn("day", hours_since_epoch("requested_at", 24))
+    rated = usable(feed).where(F.col("rated_at").isNotNull()).withColumn("day", hours_since_epoch("rated_at", 24))
     query = write_changes(asked.unionByName(rated, allowMissingColumns=True), log, match, interval)
     return StreamJob([query], lambda: log.read(OUTCOMES))
+
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    """The distinct rows, placed so that a day is written as few files as its size allows."""
+    return rows.distinct().hint("rebalance", "day")

@@ -8,7 +8,7 @@ from dataclasses import fields, replace
 from pyspark.sql import SparkSession
 
 from starcast.jobs.loading import BUSINESS_FILE, TRAIN_FILE, USER_FILE
-from starcast.jobs.scoring import predict_from_files, score_cf_from_files
+from starcast.jobs.scoring import PREDICTIONS, FilterOptions, predict_from_files, score_cf_from_files
 from starcast.operators.hybrid import MODEL_WEIGHT
 from starcast.operators.trees import FULL_SCHEDULE, TreeSettings
 from starcast.queries import catalog
@@ -31,18 +31,20 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
         options.data_folder,
         options.holdout,
         options.output,
-        settings=_tree_settings(options, FULL_SCHEDULE),
+        settings=_tree_settings(options),
         model_weight=options.model_weight,
         csv_files=options.csv_files,
         train_file=options.train_file,
+        options=_filter_options(options),
     )
     run.report.show(truncate=False, vertical=True)
     print(f"Predictions: {run.csv_folder}")
 
 
 def _score_cf(spark: SparkSession, options: argparse.Namespace) -> None:
-    score_cf_from_files(spark, options.train, options.holdout, options.output)
-    print(f"Scores: {Store(spark, options.output).current().path}/scores")
+    chosen = _filter_options(options)
+    score_cf_from_files(spark, options.train, options.holdout, options.output, chosen, options.csv_files)
+    print(f"Predictions: {options.output}/{PREDICTIONS}")
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -51,16 +53,20 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     if "output" in accepted:
         chosen["output"] = options.output
     if "settings" in accepted:
-        chosen["settings"] = _tree_settings(options, accepted["settings"].default)
+        chosen["settings"] = _tree_settings(options)
     result = query(spark, options.data_dir, **chosen)
     if options.output and "output" not in accepted:
         result = Store(spark, options.output).publish(result=result)["result"]
     result.show(truncate=40)
 
 
-def _tree_settings(options: argparse.Namespace, defaults: TreeSettings) -> TreeSettings:
+def _filter_options(options: argparse.Namespace) -> FilterOptions:
+    return FilterOptions(options.weighting, options.cold_start, has_header=not options.no_header)
+
+
+def _tree_settings(options: argparse.Namespace) -> TreeSettings:
     given = {field.name: getattr(options, field.name) for field in fields(TreeSettings)}
-    return replace(defaults, **{name: value for name, value in given.items() if value is not None})
+    return replace(FULL_SCHEDULE, **{name: value for name, value in given.items() if value is not None})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -69,19 +75,24 @@ def _parser() -> argparse.ArgumentParser:
     for field in fields(TreeSettings):
         group.add_argument(f"--{field.name.replace('_', '-')}", type=field.type, help=f"default: {field.default}")
 
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("--weighting", choices=("equal", "pearson"), default="equal", help="of a user's past ratings")
+    files.add_argument("--cold-start", type=float, help="collaborative score of new users and businesses; else means")
+    files.add_argument("--no-header", action="store_true", help="the training files start with a rating")
+    files.add_argument("--csv-files", type=int, help="most CSV files to write; 1 gives a single file")
+
     parser = argparse.ArgumentParser(prog="starcast", description="Predict the stars a user would give a business.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    predict = commands.add_parser("predict", parents=[trees], help="blend trees and collaborative filtering")
+    predict = commands.add_parser("predict", parents=[trees, files], help="blend trees and collaborative filtering")
     predict.add_argument("data_folder", help=f"folder with {TRAIN_FILE}, {USER_FILE} and {BUSINESS_FILE}")
     predict.add_argument("holdout", help="CSV of the pairs to score")
     predict.add_argument("output", help="folder for the predictions, the report and the refused lines")
     predict.add_argument("--train-file", default=TRAIN_FILE, help="name or pattern of the training CSV")
     predict.add_argument("--model-weight", type=float, default=MODEL_WEIGHT, help="the trees' share of the blend")
-    predict.add_argument("--csv-files", type=int, help="most CSV files to write; 1 gives a single file")
     predict.set_defaults(run=_predict)
 
-    cf = commands.add_parser("cf", help="score by collaborative filtering alone")
+    cf = commands.add_parser("cf", parents=[files], help="score by collaborative filtering alone")
     cf.add_argument("train", help="CSV file or folder of training ratings")
     cf.add_argument("holdout", help="CSV of the pairs to score")
     cf.add_argument("output", help="folder for the scores and the refused lines")

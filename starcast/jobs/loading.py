@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 
 from starcast.operators.features import derive_user_features, flatten_business_profiles
 from starcast.operators.ratings import PAIR
+from starcast.session import side_by_side
 from starcast.sources.profile_lines import parse_business_lines, parse_user_lines
-from starcast.sources.rating_lines import parse_holdout_lines, parse_training_lines
+from starcast.sources.rating_lines import (
+    judge_holdout_lines,
+    judge_training_lines,
+    parse_holdout_lines,
+    parse_training_lines,
+    store_and_split,
+)
 from starcast.sources.store import Store, Version
 from starcast.sources.text_lines import Parsed, read_lines
 
@@ -36,15 +43,23 @@ class Delivery:
             business_lines=read_lines(spark, f"{data_folder}/{BUSINESS_FILE}"),
         )
 
-    def parse(self) -> dict[str, Parsed]:
-        return {
-            "train_lines": parse_training_lines(self.train_lines),
-            "holdout_lines": parse_holdout_lines(self.holdout_lines),
+    def parse(self, has_header: bool = True) -> dict[str, Parsed]:
+        return parse_csv_lines(self.train_lines, self.holdout_lines, has_header) | {
             "user_lines": parse_user_lines(self.user_lines),
             "business_lines": parse_business_lines(self.business_lines),
         }
 
 
+def parse_csv_lines(train_lines: DataFrame, holdout_lines: DataFrame, has_header: bool = True) -> dict[str, Parsed]:
+    """Judge the lines of both CSV inputs, each line once; ``has_header`` is about the training files."""
+    training, holdout = side_by_side(
+        train_lines.sparkSession,
+        lambda: store_and_split(judge_training_lines(train_lines, has_header)),
+        lambda: store_and_split(judge_holdout_lines(holdout_lines)),
+    )
+    return {"train_lines": training, "holdout_lines": holdout}
+
+
 def as_rating_rows(parsed: Parsed) -> DataFrame:
     """Accepted CSV lines in the form that the operators take, with ``line_id`` as ``seq``."""
     return parsed.accepted.select(F.col("line_id").alias("seq"), *PAIR, "stars")

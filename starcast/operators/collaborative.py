@@ -5,7 +5,7 @@ from the means of the businesses they rated. It needs one row per user and per b
 """
 
 from dataclasses import dataclass
-from typing import Self
+from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,18 +37,22 @@ def cf_score(business_mean: Column, user_offset: Column, user_mean: Column, mean
     return F.coalesce(business_mean + user_offset, business_mean, user_mean, mean)
 
 
-def attach_means(pairs: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Add both sides' totals, ``overall_mean``, the ``route`` and the cold-start ``fallback`` to each pair."""
-    user_known, business_known = F.col("user_count").isNotNull(), F.col("business_count").isNotNull()
-    route = (
+def route_of() -> Column:
+    """Which of a pair's sides have ratings, from ``user_count`` and ``business_count``."""
+    user_known, business_known = F.col("user_count") > 0, F.col("business_count") > 0
+    return (
         F.when(user_known & business_known, "warm")
         .when(business_known, "new_user")
         .when(user_known, "new_business")
         .otherwise("new_both")
     )
+
+
+def attach_means(pairs: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Add both sides' totals, ``overall_mean``, the ``route`` and the cold-start ``fallback`` to each pair."""
     return (
         lookup_each(pairs, user_id=users, business_id=businesses)
-        .withColumns({"route": route, "overall_mean": overall_mean(businesses)})
+        .withColumns({"route": route_of(), "overall_mean": overall_mean(businesses)})
         .withColumn("fallback", F.coalesce(mean_of("business"), mean_of("user"), "overall_mean"))
     )
 
@@ -58,6 +62,22 @@ def with_cold_start_value(prediction: str, value: float) -> Column:
     return F.when(F.col("route") == "warm", F.col(prediction)).otherwise(value)
 
 
+class Scorer(Protocol):
+    def score(self, pairs: DataFrame) -> DataFrame:
+        """One row per pair, with ``cf_prediction`` and the columns of ``attach_means``."""
+
+
+@dataclass(frozen=True)
+class ConstantColdStart:
+    """Another scorer's warm scores, and one ``value`` for all other pairs."""
+
+    scorer: Scorer
+    value: float
+
+    def score(self, pairs: DataFrame) -> DataFrame:
+        return self.scorer.score(pairs).withColumn("cf_prediction", with_cold_start_value("cf_prediction", self.value))
+
+
 @dataclass(frozen=True)
 class CollaborativeFilter:
     """The statistics behind the score. ``user_deviation`` sums a user's stars minus the business means."""

@@ -1,11 +1,14 @@
 """Reports that describe the features and how the stars vary with them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.columns import finite_or_null, rows_of
 from starcast.operators.collaborative import side_totals
-from starcast.operators.features import BUSINESS_LEVELS, DATASETS, FEATURES
+from starcast.operators.features import BUSINESS_LEVELS, DATASETS, FEATURES, Profiles
+from starcast.plans.joins import lookup
+from starcast.plans.ranking import sums_before
+from starcast.plans.scratch import materialize
 from starcast.session import small_table
 
 
@@ -50,3 +53,51 @@ def stars_by_level(ratings: DataFrame, business_features: DataFrame) -> DataFram
             (F.sum("business_sum") / F.sum("business_count")).alias("mean_stars"),
         )
     )
+
+
+def feature_drift(old: Profiles, new: Profiles) -> DataFrame:
+    """Per feature its gaps on both sides, their Kolmogorov-Smirnov ``distance``, and how many shared ids changed.
+
+    The distance is exact: it is taken over all distinct values, by a distributed running count.
+    """
+    changes = materialize(
+        _value_changes(old.users, new.users, "user_id").union(
+            _value_changes(old.businesses, new.businesses, "business_id")
+        )
+    )
+
+    def ids_where(condition: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.expr(condition), F.col("ids"))), F.lit(0))
+
+    blanks = small_table(changes.sparkSession, zip(FEATURES), "feature string")
+    counts = materialize(
+        changes.unionByName(blanks, allowMissingColumns=True)
+        .groupBy("feature")
+        .agg(
+            ids_where("old IS NOT NULL").alias("old_present"),
+            ids_where("in_old AND old IS NULL").alias("old_missing"),
+            ids_where("new IS NOT NULL").alias("new_present"),
+            ids_where("in_new AND new IS NULL").alias("new_missing"),
+            ids_where("in_old AND in_new").alias("shared_ids"),
+            ids_where("in_old AND in_new AND old IS DISTINCT FROM new").alias("changed_ids"),
+        )
+    )
+    values = changes.unpivot(["feature", "ids"], ["old", "new"], "side", "value").dropna().groupBy("feature", "value")
+    tallies = values.agg(ids_where("side = 'old'").alias("old"), ids_where("side = 'new'").alias("new"))
+    below = sums_before(materialize(tallies), "feature", "value", "old", "new")
+    gap = F.abs(F.try_divide("old", "old_present") - F.try_divide("new", "new_present"))
+    distances = lookup(below, counts, "feature").groupBy("feature").agg(F.max(gap).alias("distance"))
+    return counts.join(distances, "feature", "left").select(*counts.columns[:5], "distance", *counts.columns[5:])
+
+
+def _value_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The number of ``ids`` per feature, ``old`` and ``new`` value, and presence on either side."""
+    features = old.drop(key).columns
+    old, new = (side.select(key, F.struct(*features).alias(name)) for side, name in ((old, "was"), (new, "is")))
+    values = [
+        {"feature": F.lit(name), "old": finite_or_null(f"was.{name}"), "new": finite_or_null(f"is.{name}")}
+        for name in features
+    ]
+    presence = F.isnotnull("was").alias("in_old"), F.isnotnull("is").alias("in_new")
+    rows = old.join(new, key, "full").select(rows_of(*values), *presence)
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("ids"))

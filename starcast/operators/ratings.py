@@ -109,6 +109,12 @@ def rater_blocks(ratings: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     return blocks.toDF("business_id", "block_number", "rater_count", "user_ids")
 
 
+def business_blocks(ratings: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Each user's distinct businesses in id order, cut into rows of ``block_size``."""
+    blocks = _blocks(ratings.select(*PAIR).distinct(), "user_id", "business_id", F.col("business_id"), block_size)
+    return blocks.toDF("user_id", "block_number", "business_count", "business_ids")
+
+
 def history_blocks(ratings: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each user's ratings in file order, cut into rows of ``block_size``."""
     blocks = _blocks(ratings, "user_id", "seq", F.struct("business_id", "stars"), block_size)

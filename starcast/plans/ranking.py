@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starcast.plans.joins import Key, key_columns, lookup
 from starcast.plans.scratch import materialize
-from starcast.session import small_table
 
 Order = Sequence[Column | str]
 
@@ -42,17 +41,34 @@ def number_within(rows: DataFrame, group: Key, order: Order, name: str) -> DataF
     return lookup(numbered, groups, columns).withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
 
 
+def sums_before(rows: DataFrame, group: Key, order: str, *values: str) -> DataFrame:
+    """Replace the ``values`` by their sums over the group's earlier rows. ``order`` must not tie; null comes first.
+
+    The rows are sorted across tasks. Each task sums up its own stretch of a group and adds the stretches before it.
+    """
+    columns = key_columns(group)
+    stretch = [*columns, "_part"]
+    stored = materialize(rows.orderBy(*columns, order).withColumn("_part", F.spark_partition_id()))
+    totals = stored.groupBy(*stretch).agg(*[F.sum(name).alias(name) for name in values])
+    earlier = F.struct(*[_sum_before(name, Window.partitionBy(*columns).orderBy("_part")) for name in values])
+    carried = totals.select(*stretch, earlier.alias("_carried"))
+    inside = Window.partitionBy(*stretch).orderBy(order)
+    sums = {name: _sum_before(name, inside) + F.col("_carried")[name] for name in values}
+    return stored.join(carried, stretch).withColumns(sums).select(*rows.columns)
+
+
 def number_runs(rows: DataFrame, run: Key, name: str) -> DataFrame:
     """Number rows from 1 by ascending ``run`` and, within a run, in the order in which they lie.
 
-    A run is a stretch of one task's rows, such as a file split, so the collected summary has one row per split.
+    A run is a stretch of one task's rows, such as a file split, so only one number per split meets in one task.
     """
     columns = key_columns(run)
     stored = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
-    runs = stored.groupBy(*columns).agg(F.min(name).alias("_shift"), F.count("*").alias("_rows"))
-    shifts, next_number = [], 1
-    for *run_key, first_id, row_count in sorted(runs.collect()):
-        shifts.append((*run_key, next_number - first_id))
-        next_number += row_count
-    shifted = lookup(stored, small_table(rows.sparkSession, shifts, runs.drop("_rows").schema), columns)
+    runs = stored.groupBy(*columns).agg(F.min(name).alias("_first"), F.count("*").alias("_rows"))
+    shift = _sum_before("_rows", Window.orderBy(*columns)) + 1 - F.col("_first")
+    shifted = lookup(stored, materialize(runs.select(*columns, shift.alias("_shift"))), columns)
     return shifted.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
+
+
+def _sum_before(value: str, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(value)

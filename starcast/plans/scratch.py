@@ -9,20 +9,20 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.session import side_by_side
-from starcast.sources.filesystem import TemporaryFolder
+from starcast.sources.filesystem import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SCOPE_PROPERTY = "starcast.scratch.folder"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors reach. Only a local session may fall back to a temporary one."""
+    """The folder that all executors reach. Only a local session may fall back to one that ends with it."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="starcast-")
+        folder = _application_scratch(spark, tempfile.gettempdir())
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -60,7 +60,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the tables materialized inside the block when it ends, as an endless stream has to."""
     context = spark.sparkContext
     outer = context.getLocalProperty(_SCOPE_PROPERTY)
-    folder = TemporaryFolder(spark, shared_folder(spark))
+    folder = NewFolder(spark, shared_folder(spark))
     context.setLocalProperty(_SCOPE_PROPERTY, folder.path)
     try:
         yield
@@ -71,6 +71,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 @cache
 def _application_scratch(spark: SparkSession, parent: str) -> str:
-    folder = TemporaryFolder(spark, parent)
+    folder = NewFolder(spark, parent)
     folder.remove_at_exit()
     return folder.path

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.jobs.tables import publish_feature_table
-from starcast.operators.feature_reports import stars_by_level, summarize_features
-from starcast.operators.features import feature_rows
+from starcast.operators.feature_reports import feature_drift, stars_by_level, summarize_features
+from starcast.operators.features import Profiles, feature_rows
 from starcast.plans.scratch import output_folder
 from starcast.queries import shared_sql as sql
 from starcast.queries.inputs import Inputs
+from starcast.sources.profile_lines import parse_business_lines, parse_user_lines
 
 
 def business_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +71,39 @@ FROM (FROM ratings LEFT JOIN business_features USING (business_id)) UNPIVOT INCL
     level FOR feature IN (business_open, noise_level, outdoor_seating, any_payment, any_eating_option, outside_env)
 ) GROUP BY ALL
 """
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature has shifted between the loaded profiles and a new delivery, to tell when to refit."""
+    data = Inputs(spark, data_dir)
+    users, businesses = parse_user_lines(data.read("user_lines")), parse_business_lines(data.read("business_lines"))
+    return feature_drift(data.profiles, Profiles.derive(users.accepted, businesses.accepted))
+
+
+def _long_form(table: str, key: str) -> str:
+    return f"""
+    SELECT {key} AS id, feature, if(isfinite(raw), raw, NULL) AS x
+    FROM (SELECT {key}, COLUMNS(* EXCLUDE {key})::DOUBLE FROM {table})
+    UNPIVOT INCLUDE NULLS (raw FOR feature IN (COLUMNS(* EXCLUDE {key})))"""
+
+
+FEATURE_DRIFT_REPORT_SQL = f"""
+WITH {sql.USER_FEATURES}, {sql.BUSINESS_FEATURES}, {sql.DELIVERED_USERS}, {sql.DELIVERED_BUSINESSES},
+{sql.business_features_of("delivered_features", "delivered_businesses")},
+loaded AS ({_long_form("user_features", "user_id")} UNION ALL {_long_form("business_features", "business_id")}),
+delivered AS ({_long_form("delivered_users", "user_id")} UNION ALL {_long_form("delivered_features", "business_id")}),
+gaps AS (
+    SELECT feature, abs(
+        (SELECT avg((l.x <= v.x)::INT) FROM loaded l WHERE l.feature = v.feature)
+        - (SELECT avg((d.x <= v.x)::INT) FROM delivered d WHERE d.feature = v.feature)
+    ) AS gap
+    FROM (SELECT feature, x FROM loaded UNION SELECT feature, x FROM delivered) v
+)
+SELECT feature, count(l.x) AS old_present, count(l.id) - count(l.x) AS old_missing,
+    count(d.x) AS new_present, count(d.id) - count(d.x) AS new_missing, any_value(widest) AS distance,
+    count(*) FILTER (l.id = d.id) AS shared_ids,
+    count(*) FILTER (l.id = d.id AND l.x IS DISTINCT FROM d.x) AS changed_ids
+FROM loaded l FULL JOIN delivered d USING (feature, id)
+JOIN (SELECT feature, max(gap) AS widest FROM gaps GROUP BY ALL) USING (feature)
+GROUP BY feature
+"""

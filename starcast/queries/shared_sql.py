@@ -75,7 +75,8 @@ neighbors AS (
     FROM weights WHERE a <> b AND corater_count >= 3 AND cross_sum > 1e-9 QUALIFY place <= 10
 )"""
 
-PEARSON_SCORES = f"""{SCORES},{CELLS},{pair_weights()},
+# The Pearson-weighted scores, given ``ratings`` and ``scores``.
+PEARSON_STEPS = f"""{CELLS},{pair_weights()},
 weighted AS (
     SELECT s.seq, r.seq AS rating_seq, r.business_id AS rated_business_id,
         coalesce(w.weight, 1e-1) AS weight, r.stars - m.business_mean AS deviation
@@ -91,6 +92,8 @@ pearson_scores AS (
     LEFT JOIN (SELECT seq, sum(weight * deviation) / sum(abs(weight)) AS shift FROM weighted GROUP BY seq) USING (seq)
 )"""
 
+PEARSON_SCORES = f"{SCORES},{PEARSON_STEPS}"
+
 USER_FEATURES = """
 user_features AS (
     SELECT user_id, average_stars AS user_stars, review_count AS user_review_count, useful AS user_useful,
@@ -161,6 +164,8 @@ def _json_number(field: str, sql_type: str = "BIGINT") -> str:
 
 TRAIN_CSV = _csv_lines("train_csv", "train_lines", "arg_min(line, line_id) OVER (PARTITION BY file_name)", 3)
 
+HEADERLESS_TRAIN_CSV = _csv_lines("train_csv", "train_lines", "NULL", 3)
+
 HOLDOUT_CSV = _csv_lines("holdout_csv", "holdout_lines", "'user_id,business_id,stars'", 2)
 
 DELIVERED_USERS = f"""{_json_lines("user", "user_lines", "user_id")},

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import ratings
+from starcast.operators.point_in_time import stats_at_receipt
 from starcast.queries import shared_sql as sql
 from starcast.queries.inputs import Inputs
 
@@ -94,6 +95,51 @@ FROM (
 """
 
 
+def user_business_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's distinct businesses in blocks of 1,000, so that the busiest user still fits into rows."""
+    return ratings.business_blocks(Inputs(spark, data_dir).ratings)
+
+
+USER_BUSINESS_SETS_SQL = f"""
+WITH {sql.RATINGS}, {sql.CELLS}
+SELECT user_id, block_number, business_count, list(business_id ORDER BY business_id) AS business_ids
+FROM (
+    SELECT *, ((row_number() OVER (PARTITION BY user_id ORDER BY business_id) - 1) // 1000)::INT AS block_number,
+        count(*) OVER (PARTITION BY user_id) AS business_count
+    FROM cells
+) GROUP BY ALL
+"""
+
+
+def request_time_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating statistics and the route as they stood when each scoring request arrived."""
+    data = Inputs(spark, data_dir)
+    events = ratings.distinct_events(data.read("rating_feed"))
+    return stats_at_receipt(data.read("score_requests").distinct(), data.ratings, events)
+
+
+REQUEST_TIME_STATS_SQL = f"""
+WITH {sql.RATINGS}, {sql.EVENTS},
+known AS (
+    SELECT user_id, business_id, stars, coalesce(received_at, '-infinity') AS since
+    FROM (FROM ratings UNION ALL BY NAME FROM feed_events)
+)
+SELECT request_id, user_id, business_id, user_count, user_mean, business_count, business_mean,
+    (SELECT avg(stars) FROM known WHERE since < r.received_at) AS overall_mean,
+    CASE WHEN user_count > 0 AND business_count > 0 THEN 'warm' WHEN business_count > 0 THEN 'new_user'
+         WHEN user_count > 0 THEN 'new_business' ELSE 'new_both' END AS route
+FROM (SELECT DISTINCT * FROM score_requests) r,
+    LATERAL (
+        SELECT count(*) AS user_count, avg(stars) AS user_mean
+        FROM known k WHERE k.user_id = r.user_id AND since < r.received_at
+    ),
+    LATERAL (
+        SELECT count(*) AS business_count, avg(stars) AS business_mean
+        FROM known k WHERE k.business_id = r.business_id AND since < r.received_at
+    )
+"""
+
+
 def last_rater_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last rating of each business in file order."""
     return ratings.latest_per_business(Inputs(spark, data_dir).ratings)

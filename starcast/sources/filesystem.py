@@ -24,11 +24,26 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
-class TemporaryFolder:
-    """A newly made folder with a random name. It is the only kind of path that Starcast removes."""
-
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/starcast-scratch-{uuid.uuid4().hex}"
+def swap_in(spark: SparkSession, source: str, target: str, aside: str) -> None:
+    """Rename a folder to ``target``. What was there is kept under the new name ``aside``, or put back on failure."""
+    filesystem, place = _resolve(spark, target)
+    new, kept = _resolve(spark, source)[1], _resolve(spark, aside)[1]
+    if filesystem.exists(place) and not (filesystem.mkdirs(kept.getParent()) and filesystem.rename(place, kept)):
+        raise OSError(f"Could not rename {target} to {aside}.")
+    try:
+        if not filesystem.rename(new, place):
+            raise OSError(f"Could not rename {source} to {target}.")
+    finally:
+        if filesystem.exists(kept) and not filesystem.exists(place):
+            filesystem.rename(kept, place)
+
+
+class NewFolder:
+    """A folder with a random name that this object has made. It is the only kind of path that Starcast removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "starcast-scratch"):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._filesystem, self._location = _resolve(spark, self.path)
         self._filesystem.mkdirs(self._location)
 

@@ -6,6 +6,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from starcast.functions.parsing import decimal_number
 from starcast.plans.joins import lookup, measured
+from starcast.plans.scratch import materialize
 from starcast.sources.tables import RATING_FIELDS
 from starcast.sources.text_lines import Parsed
 
@@ -37,6 +38,12 @@ def split_by_verdict(judged: DataFrame) -> Parsed:
     )
 
 
+def store_and_split(judged: DataFrame) -> Parsed:
+    """Like ``split_by_verdict``, but the lines are judged once however often the two results are read."""
+    refused_line = F.when(~F.col("verdict").isin(HEADER, ACCEPTED), F.col("line"))
+    return split_by_verdict(materialize(judged.withColumn("line", refused_line)))
+
+
 def parse_training_lines(lines: DataFrame, has_header: bool = True) -> Parsed:
     return split_by_verdict(judge_training_lines(lines, has_header))
 

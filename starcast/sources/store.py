@@ -3,9 +3,10 @@
 Every write goes to a new numbered subfolder and counts only once its marker exists in ``_complete``.
 Readers take the highest complete number, so a stopped job leaves the old or the new content, never a
 mixture. Superseded versions stay for readers that still use them. A folder has one writer at a time.
+
+Files for readers who know none of this can be put at a fixed place beside the versions.
 """
 
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.session import side_by_side
-from starcast.sources.filesystem import create_marker, list_names
+from starcast.sources.filesystem import NewFolder, create_marker, list_names, swap_in
 
 
 @dataclass(frozen=True)
@@ -62,10 +63,23 @@ class Store:
 
     @contextmanager
     def new_version(self, label: str = "full", number: int | None = None) -> Iterator[Version]:
-        """A version to fill. It becomes the current one if the block ends without an error."""
-        name = f"{self.next_number() if number is None else number:010d}-{label}-{uuid.uuid4().hex[:8]}"
-        yield self._version(name)
-        create_marker(self.spark, f"{self.root}/_complete/{name}")
+        """A version to fill. It becomes the current one if the block ends without an error, and else is removed."""
+        folder = NewFolder(self.spark, self.root, f"{self.next_number() if number is None else number:010d}-{label}")
+        try:
+            yield self._version(folder.name)
+        except Exception:
+            folder.remove()
+            raise
+        create_marker(self.spark, f"{self.root}/_complete/{folder.name}")
+
+    def expose(self, version: Version, name: str) -> str:
+        """Move a finished folder of a version to ``<root>/<name>``, whose earlier content goes to ``_superseded``.
+
+        The place never holds a mixture. It is absent for the moment between the two renames.
+        """
+        place = f"{self.root}/{name}"
+        swap_in(self.spark, f"{version.path}/{name}", place, f"{self.root}/_superseded/{version.number:010d}-{name}")
+        return place
 
     def publish(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Replace the content with the given tables and return them as stored."""

@@ -22,11 +22,11 @@ from starcast.queries import collaborative, jobs, loading, updates
 from starcast.sources import store
 from starcast.sources.prediction_csv import read_prediction_csv
 from starcast.sources.store import Store
-from tests.samples import awkward_tables
+from tests.samples import awkward_tables, numbered, write_tables
 from tests.support import TWO_TREES, assert_same_rows, frame, rmse_of, run_sql
 
 
-def stop(*_):
+def stop(*_, **__):
     raise InterruptedError
 
 
@@ -45,13 +45,21 @@ def files(tmp_path_factory) -> Path:
     return folder
 
 
+@pytest.fixture(scope="module")
+def filed_dir(tmp_path_factory) -> str:
+    """The awkward tables with the training lines numbered as they lie in ``files``, which decides the last ratings."""
+    tables = awkward_tables()
+    by_file = numbered(row[1:] for row in sorted(tables["train_lines"], key=lambda row: (row[1], row[0])))
+    return write_tables(tmp_path_factory.mktemp("filed"), **tables | {"train_lines": by_file})
+
+
 def test_predicting_from_files_publishes_csv_report_and_rejects(spark, files, awkward_dir, output, capsys):
     cli.main(["predict", str(files), str(files / "val.csv"), output, "--trees", "2", "--csv-files", "3"])
     version = Store(spark, output).current()
-    assert f"{version.path}/predictions" in capsys.readouterr().out
+    assert f"{output}/predictions" in capsys.readouterr().out
 
     holdout = run_sql(loading.LOAD_HOLDOUT_PAIRS_SQL, awkward_dir).sort_by("line_id").to_pandas()
-    lines = frame(read_prediction_csv(spark, f"{version.path}/predictions").orderBy("line_number"))
+    lines = frame(read_prediction_csv(spark, f"{output}/predictions").orderBy("line_number"))
     assert lines[["user_id", "business_id"]].equals(holdout[["user_id", "business_id"]])
     report = version.read("report").first()
     assert report.hybrid_rmse == pytest.approx(rmse_of(lines.assign(stars=holdout.stars), "prediction"))
@@ -67,6 +75,33 @@ def test_scoring_files_again_replaces_the_scores(spark, files, awkward_dir, outp
     assert_same_rows(Store(spark, output).read("scores").drop("seq"), run_sql(jobs.CF_SCORING_JOB_SQL, awkward_dir))
 
 
+def test_a_rerun_with_other_options_replaces_the_csv_at_its_fixed_place(spark, files, filed_dir, output, monkeypatch):
+    def published():
+        return read_prediction_csv(spark, f"{output}/predictions")
+
+    command = ["cf", str(files / "train.csv"), str(files / "val.csv"), output]
+    cli.main(command)
+    first = published()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(scoring, "quarantine", stop)
+        cli.main([*command, "--cold-start", "1"])
+    assert_same_rows(published(), first)
+
+    cli.main([*command, "--weighting", "pearson", "--cold-start", "3", "--no-header", "--csv-files", "1"])
+    in_order = "row_number() OVER (ORDER BY line_id) AS line_number, user_id, business_id, cf_prediction AS prediction"
+    assert_same_rows(published(), run_sql(f"SELECT {in_order} FROM ({jobs.CF_CONFIGURABLE_JOB_SQL})", filed_dir))
+    visible = [file for file in Path(output).rglob("*.csv") if "_superseded" not in file.parts]
+    assert [file.parent for file in visible] == [Path(output, "predictions")]
+
+
+def test_the_blend_takes_the_same_options(spark, files, filed_dir, output):
+    options = ["--trees", "1", "--model-weight", "0", "--weighting", "pearson", "--cold-start", "3", "--no-header"]
+    cli.main(["predict", str(files), str(files / "val.csv"), output, *options])
+    lines = frame(read_prediction_csv(spark, f"{output}/predictions").orderBy("line_number"))
+    expected = run_sql(jobs.CF_CONFIGURABLE_JOB_SQL, filed_dir).sort_by("line_id")
+    assert np.allclose(lines.prediction, expected["cf_prediction"])
+
+
 def test_the_command_line_lists_and_runs_queries(spark, awkward_dir, output, capsys):
     cli.main(["list"])
     assert "label_histogram: Holdout rows" in capsys.readouterr().out
@@ -142,7 +177,9 @@ def test_an_upsert_is_all_or_nothing_and_can_be_repeated(spark, awkward, output,
 
 
 def test_scores_refreshed_in_overlapping_batches_equal_scores_from_scratch(spark, awkward, output):
-    scores, feed = ScoreStore(spark, output).start_from(awkward.ratings, awkward.holdout), awkward.read("rating_feed")
+    scores = ScoreStore(spark, output, compact_every=2).start_from(awkward.ratings, awkward.holdout)
+    feed = awkward.read("rating_feed")
+    scores.apply(feed.where("event_id < 100"))
     scores.apply(feed.where("event_id < 250"))
     refreshed = scores.apply(feed.where("event_id >= 150"))
     expected = run_sql(updates.REFRESH_PREDICTIONS_SQL, awkward.folder).select(["seq", "new_prediction"])
@@ -151,6 +188,7 @@ def test_scores_refreshed_in_overlapping_batches_equal_scores_from_scratch(spark
     versions = scores.store.versions()
     assert_same_rows(scores.apply(feed), refreshed)
     assert scores.store.versions() == versions
+    assert [version.label == "compacted" for version in versions] == [False, False, True, False]
 
 
 def test_similarities_refreshed_in_overlapping_batches_equal_a_rebuild(spark, awkward, output):

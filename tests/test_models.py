@@ -6,13 +6,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.jobs import model_export
 from starcast.jobs.scoring import predict_delivery
 from starcast.jobs.trials import run_trials, sampling_trials
 from starcast.operators import model_reports
 from starcast.operators.collaborative import CollaborativeFilter
 from starcast.operators.features import FEATURES, USER_FEATURES
+from starcast.operators.metrics import RowCountMismatch
 from starcast.operators.segments import segment_users
 from starcast.operators.stacking import leave_one_out
+from starcast.operators.tree_nodes import node_table
 from starcast.operators.trees import FULL_SCHEDULE, TreeModel, TreeSettings, training_examples
 from starcast.queries import catalog, jobs, models
 from starcast.sources.store import Store
@@ -28,7 +31,7 @@ def standardised(values, basis):
 def test_every_query_fits_the_full_schedule_by_default():
     assert FULL_SCHEDULE == TreeSettings() == TreeSettings(800, 6, 0.05, 0.7, 0.6)
     parameters = [inspect.signature(query).parameters for query in catalog().values()]
-    assert [each["settings"].default for each in parameters if "settings" in each] == [FULL_SCHEDULE] * 13
+    assert [each["settings"].default for each in parameters if "settings" in each] == [FULL_SCHEDULE] * 14
 
 
 def test_the_whole_job_beats_the_mean(data, output):
@@ -56,6 +59,38 @@ def test_every_awkward_row_gets_a_finite_score_that_depends_on_its_features_alon
     assert featured.groupby(list(FEATURES), dropna=False).model_prediction.nunique().max() == 1
 
 
+def test_exported_nodes_give_the_fitted_scores_when_walked_by_hand(spark, awkward, output):
+    settings = TreeSettings(trees=5)
+    exported = jobs.model_export_job(spark, awkward.folder, output, settings)
+    nodes = {(node.tree_number, node.node_id): node for node in exported.collect()}
+
+    def leaf_value(row, tree, node_id=0, splits=0):
+        node = nodes[tree, node_id]
+        if node.feature is None:
+            assert splits <= 6 and node[3:7] == (None,) * 4
+            return node.leaf_value
+        value = row[node.feature]
+        goes_left = value <= node.threshold if np.isfinite(value) else node.missing_left
+        return leaf_value(row, tree, node.left_id if goes_left else node.right_id, splits + 1)
+
+    scores = frame(jobs.model_scoring_job(spark, awkward.folder, settings=settings).select("seq", "model_prediction"))
+    rows = frame(awkward.profiles.attach(awkward.holdout)).merge(scores)
+    walked = [sum(leaf_value(row, tree) for tree in range(1, 6)) for _, row in rows.iterrows()]
+    assert np.allclose(walked, rows.model_prediction)
+    assert Store(spark, output).read("settings").first().trees == 5
+    assert Store(spark, output).read("report").first().holdout_rmse == pytest.approx(rmse_of(rows, "model_prediction"))
+
+
+def test_an_export_is_empty_without_ratings_and_is_refused_if_it_scores_otherwise(
+    spark, unrated_dir, awkward_dir, output, monkeypatch
+):
+    assert jobs.model_export_job(spark, unrated_dir, output).isEmpty()
+    monkeypatch.setattr(model_export, "node_table", lambda *fitted: node_table(*fitted).where("tree_number = 1"))
+    with pytest.raises(RowCountMismatch):
+        jobs.model_export_job(spark, awkward_dir, output, TWO_TREES)
+    assert Store(spark, output).read("nodes").isEmpty()
+
+
 def test_a_saved_model_scores_the_same_and_needs_no_stars(awkward, output):
     model = TreeModel.fit(training_examples(awkward.profiles.attach(awkward.ratings)), TWO_TREES, USER_FEATURES)
     model.save(output)

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from starcast.session import small_table
@@ -22,6 +24,27 @@ def test_an_interrupted_version_is_never_seen(spark, output):
         version.write("rows", spark.range(7, 9))
         raise InterruptedError
     assert tuples(store.read("rows")) == [(0,)]
+    assert not Path(version.path).exists()
+
+
+def test_a_fixed_place_keeps_its_content_if_the_new_one_cannot_be_moved_there(spark, output):
+    store = Store(spark, output)
+    store.publish(rows=spark.range(1))
+    place = store.expose(store.current(), "rows")
+    store.publish(other=spark.range(5))
+    with pytest.raises(Exception, match="rows"):
+        store.expose(store.current(), "rows")
+    assert tuples(spark.read.parquet(place)) == [(0,)]
+
+
+def test_deleted_keys_stay_deleted_and_leave_no_trace_after_a_compaction(spark, output):
+    table = Table("rows", "key int, value string", "key", deleted_if="value IS NULL")
+    log = ChangeLog(spark, output, table, compact_every=2)
+    for changes, keys in (({1: "a", 2: "b"}, [1, 2]), ({1: None}, [2]), ({3: "c"}, [2, 3])):
+        log.commit(rows=small_table(spark, changes.items(), table.schema))
+        assert [key for key, _ in tuples(log.read(table))] == keys
+    assert log.store.read("rows").count() == 2
+    assert tuples(log.read(table, lambda rows: rows.where("key = 3"))) == [(3, "c")]
 
 
 def test_an_empty_store_cannot_be_read(spark, output):

@@ -129,7 +129,8 @@ def test_the_corpus_groups_match_brute_force(spark, data_dir):
 def test_near_copies_with_odd_rows(spark, no_broadcast):
     long = prose(3, 100_000)
     awkward = list(enumerate(AWKWARD_TEXTS, 100))
-    rows = [*awkward, (2, long), (2, long), (3, long.upper() + " end"), (None, long), (None, "alone here"), (2, "other")]
+    rows = [*awkward, (2, long), (2, long), (3, long.upper() + " end"), (None, long)]
+    rows += [(None, "alone here"), (2, "other")]
     docs = with_clashing_columns(documents(spark, [*rows, *[(n, "hot text") for n in range(1000, 1500)]]))
     found = near_duplicates(docs).where("doc_id BETWEEN 100 AND 999").select("doc_id", "fingerprint", "component_id")
     assert [(doc_id, value % 2**64, group) for doc_id, value, group in tuples(found)] == [

@@ -17,7 +17,8 @@ def estimates(spark, pairs) -> list[tuple]:
     rows = small_table(spark, [(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
     a, b = F.col("a"), F.col("b")
     sketched = rows.withColumns({"a": sketch(a), "b": sketch(b)})
-    return [row[1:] for row in tuples(sketched.select("n", resemblance(a, b), containment(a, b), distinct_count(a)), "n")]
+    figures = sketched.select("n", resemblance(a, b), containment(a, b), distinct_count(a))
+    return [row[1:] for row in tuples(figures, "n")]
 
 
 def truth(first: str | None, second: str | None) -> tuple:

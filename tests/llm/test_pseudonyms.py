@@ -126,5 +126,6 @@ def test_no_valid_value_of_the_corpus_remains_and_all_come_back(spark, data_dir)
     values = [set(personal.findall(text)) for _, text in before]
     assert sum(map(len, values)) > 50
     for old, (_, text) in zip(values, tuples(result), strict=True):
-        assert old & set(personal.findall(text)) == {value for value in old if value.isdigit() and not passes_luhn(value)}
+        invalid = {value for value in old if value.isdigit() and not passes_luhn(value)}
+        assert old & set(personal.findall(text)) == invalid
     assert sorted(map(tuple, result.withColumn("text", reveal("text", SECRET)).collect())) == before

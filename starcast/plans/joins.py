@@ -4,6 +4,7 @@
 Both broadcast the right side if its measured size allows, and otherwise cut up only the hot keys.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -17,8 +18,9 @@ from starcast.session import shuffle_partitions
 Key = str | Sequence[str]
 
 SALT = "_salt"
-# Spark finds frequent values down to a share of one in 10,000.
-MAX_SALTS = 10_000
+MAX_SALTS = 16_384
+# The tasks' sketches of frequent values are merged in so many groups, and not all in one task.
+_SKETCH_GROUPS = 64
 TILE_ROWS = 512
 
 
@@ -43,19 +45,33 @@ def measured(table: DataFrame) -> DataFrame:
 
 
 class HotKeys:
-    """The frequent values of some keys, found in one shuffle-free pass when a lookup first needs them."""
+    """The frequent values of some keys, sketched in one pass when a lookup first needs them."""
 
     def __init__(self, rows: DataFrame, *keys: Key):
         self._rows = rows
         self._keys = [key_columns(key) for key in keys]
-        self._salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
+        self._salts = min(16 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
 
     @cached_property
-    def _fingerprints(self) -> dict[tuple[str, ...], list[int]]:
-        """Per key at most one hash per salt, among them every value with more than a salt's share."""
-        hashed = self._rows.select(*[F.xxhash64(*key).alias(f"key_{n}") for n, key in enumerate(self._keys)])
-        frequent = hashed.stat.freqItems(hashed.columns, 1 / self._salts).first()
-        return dict(zip(self._keys, frequent, strict=True))
+    def _fingerprints(self) -> dict[tuple[str, ...], dict[int, list[int]]]:
+        """Per key and number of salts, a power of two, the hashes of the values that need that many.
+
+        A value gets salts in proportion to its rows, so all hot values together add few copies to a table.
+        """
+        rows = F.count("*")
+
+        def frequent(key: tuple[str, ...]) -> Column:
+            top = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(self._salts), F.lit(2 * self._salts))
+            return F.map_from_entries(F.filter(top, lambda item: item["count"] * self._salts >= rows))
+
+        grouped = self._rows.groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
+        groups = grouped.agg(rows.alias("rows"), F.array(*map(frequent, self._keys)).alias("counts")).collect()
+        total, found = sum(group.rows for group in groups), {key: defaultdict(list) for key in self._keys}
+        for place, key in enumerate(self._keys):
+            for fingerprint, count in sum((Counter(group.counts[place]) for group in groups), Counter()).items():
+                if (needed := min(count, count * self._salts // total)) > 1:
+                    found[key][1 << (needed - 1).bit_length()].append(fingerprint)
+        return found
 
     def lookup(self, rows: DataFrame, table: DataFrame, on: Key, how: str = "left") -> DataFrame:
         """Like the function ``lookup``, for any rows whose keys are spread like the examined ones."""
@@ -74,7 +90,8 @@ class HotKeys:
     def _salt_count(self, on: Key) -> Column:
         key = key_columns(on)
         fingerprint = F.xxhash64(*[F.col(name).cast(self._rows.schema[name].dataType) for name in key])
-        return F.when(fingerprint.isin(self._fingerprints[key]), self._salts).otherwise(1)
+        counts = [F.when(fingerprint.isin(hashes), salts) for salts, hashes in self._fingerprints[key].items()]
+        return F.coalesce(*counts, F.lit(1))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Key, how: str = "left", like: DataFrame | None = None) -> DataFrame:

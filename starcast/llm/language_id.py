@@ -108,7 +108,7 @@ def fit_languages(
     settings: LanguageSettings = LanguageSettings(),
     families: Mapping[str, tuple[str, ...]] = FAMILIES,
 ) -> LanguageModel:
-    """Learn from the documents with a ``lang``. Every machine is fitted as a Spark group of its own."""
+    """Learn from the documents with a ``lang``. Every machine is fitted in a task of its own."""
     labels = docs.select("doc_id", F.col("lang").alias("label"))
     sizes = class_sizes(labels)
     if not sizes:
@@ -147,7 +147,8 @@ def _fit_machines(sample: DataFrame, contests: list[tuple[list, list]], settings
         weights = _fit_svm(table["profile"].combine_chunks(), table["side"].to_numpy(), settings.cost)
         return pa.table({"contest": table["contest"][:1], "weights": [weights.astype(np.float32)]})
 
-    fitted = entrants.groupBy("contest").applyInArrow(fit, "contest int, weights array<float>").toArrow()
+    apart = entrants.repartitionById(len(contests), F.col("contest"))
+    fitted = apart.groupBy("contest").applyInArrow(fit, "contest int, weights array<float>").toArrow()
     machines = np.zeros((1 << _HASH_BITS, len(contests)), np.float32)
     for contest, weights in zip(fitted["contest"].to_pylist(), fitted["weights"], strict=True):
         machines[:, contest] = weights.values.to_numpy()

@@ -26,13 +26,21 @@ def map_texts(text: Column | str, compute: Callable[[str], object], result_type:
     return _call(apply, text)
 
 
-def map_slices(text: Column | str, compute: Callable[[list[pa.Array]], Iterable[pa.Array]], result_type: str) -> Column:
-    """Like ``map_texts``, but ``compute`` takes the slices of an Arrow batch and gives an array of results for each."""
+def map_slices(
+    text: Column | str,
+    compute: Callable[[Iterator[pa.Array]], Iterator[pa.Array]],
+    result_type: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
+    """Like ``map_texts``, but ``compute`` takes a partition slice by slice and gives an array of results for each."""
 
     @F.arrow_udf(result_type)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield from compute(_slices(texts.cast(pa.string())))
+        for results in compute(part for texts in batches for part in _slices(texts.cast(pa.string()), slice_bytes)):
+            yield results
+            # Arrow's and NumPy's allocators would each keep all that they ever took, also after the task.
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
 
     return _call(apply, text)
 
@@ -74,6 +82,6 @@ def _call(function: UserDefinedFunction, text: Column | str) -> Column:
     return function.asNondeterministic()(F.make_valid_utf8(text_of(text)))
 
 
-def _slices(texts: pa.Array) -> list[pa.Array]:
-    _, firsts = np.unique(utf8_bytes(texts)[1][:-1] // SLICE_BYTES, return_index=True)
+def _slices(texts: pa.Array, slice_bytes: int) -> list[pa.Array]:
+    _, firsts = np.unique(utf8_bytes(texts)[1][:-1] // slice_bytes, return_index=True)
     return [texts[start:end] for start, end in pairwise([*firsts, len(texts)])]

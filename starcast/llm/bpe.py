@@ -1,8 +1,8 @@
 """Byte-pair encoding with a pair occurrence index, and decoding.
 
-The distinct words of a partition's batch are laid end to end as linked lists of symbols, and every mergeable pair
-is mapped to all its positions. The ranks that occur are applied in ascending order, each at all its positions at
-once, and only the lists of the neighbouring pairs are updated. No word is ever scanned for its best pair.
+The distinct words of a partition are laid end to end as linked lists of symbols, a bounded number at a time, and
+every mergeable pair is mapped to all its positions. The ranks that occur are applied in ascending order, each at all
+its positions at once, and only the lists of the neighbouring pairs are updated. No word is scanned for its best pair.
 """
 
 import heapq
@@ -25,8 +25,8 @@ _UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
 _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {chr(256 + n): byte for n, byte in enumerate(_UNPRINTABLE)}
 
 _NONE = -1
-# One index covers at most so many words, which bounds its memory.
-_INDEX_WORDS = 150_000
+# One index covers the new words of a slice, or so many of them. Larger ones need more memory and fewer steps.
+_SLICE_BYTES, _INDEX_WORDS = 8 << 20, 150_000
 
 
 class MergeTable:
@@ -140,7 +140,7 @@ class BytePairCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of the whole text; none for null. Special tokens in the text are recognized, but none is added."""
-        return map_slices(text, partial(encode_slices, self.encode_array, self._by_word), "array<int>")
+        return map_slices(text, partial(encode_slices, self.encode_array, self._by_word), "array<int>", _SLICE_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of the ids, special tokens included. Unknown and null ids are skipped, and null stays null."""

@@ -34,7 +34,7 @@ def token_pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: i
     """
     encode = library_encoder(tokenizer)
 
-    def cut(slices: list[pa.Array]) -> Iterator[pa.ListArray]:
+    def cut(slices: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
         for ids in encode(slices):
             yield _cut_into_pieces(ids, end_id, capacity)
 

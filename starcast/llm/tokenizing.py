@@ -1,14 +1,15 @@
-"""Tokenizer files, and encoding texts so that each distinct word of a batch is tokenized only once."""
+"""Tokenizer files, and encoding texts so that a task tokenizes a recurring word only once."""
 
 import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from pathlib import Path
 from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from starcast.llm.batches import byte_class, concatenate_lists, lists_of, split_texts, utf8_bytes
@@ -26,6 +27,8 @@ _BLANK, _STOP, _LETTER = byte_class(b" \n"), byte_class(b".,;:!?"), byte_class(a
 # First bytes of characters that are certainly not white space.
 _WORD_START = byte_class([*(ascii_letters + digits).encode(), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 _WORDS_PER_RUN = 256
+# A task stops remembering further words once it holds this much. The frequent ones have come by then.
+_MEMORY_BYTES = 32 << 20
 
 
 def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
@@ -64,22 +67,28 @@ def encodes_words_apart(tokenizer: Tokenizer) -> bool:
 
 
 def encode_slices(
-    encode: Callable[[pa.Array], pa.ListArray], by_word: bool, slices: list[pa.Array]
+    encode: Callable[[pa.Array], pa.ListArray], by_word: bool, slices: Iterable[pa.Array]
 ) -> Iterator[pa.ListArray]:
-    """The ids of each slice's texts. With ``by_word``, ``encode`` sees only the distinct words of all slices."""
+    """The ids of each slice's texts. With ``by_word``, ``encode`` sees only distinct words that are new."""
     if not by_word:
         yield from map(encode, slices)
         return
-    words = [split_texts(texts, _word_cuts) for texts in slices]
-    numbered = pa.chunked_array([part.values for part in words], pa.string()).dictionary_encode()
-    numbers = pa.chunked_array([chunk.indices for chunk in numbered.chunks], pa.int32())
-    ids = encode(numbered.chunks[-1].dictionary if len(numbered) else pa.array([], pa.string()))
-    for part in words:
-        own, numbers = numbers[: len(part.values)], numbers[len(part.values) :]
-        yield concatenate_lists(ids.take(own.combine_chunks()), part.offsets.to_numpy())
-
-
-def library_encoder(tokenizer: Tokenizer) -> Callable[[list[pa.Array]], Iterator[pa.ListArray]]:
+    known, known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+    for texts in slices:
+        words = split_texts(texts, _word_cuts)
+        numbered = words.values.dictionary_encode()
+        recurring = pc.index_in(known, numbered.dictionary)
+        places = np.full(len(numbered.dictionary), -1, np.int32)
+        places[recurring.drop_null()] = np.flatnonzero(recurring.is_valid())
+        new = numbered.dictionary.filter(places < 0)
+        places[places < 0] = np.arange(len(new)) + len(known)
+        ids = pa.concat_arrays([known_ids, encode(new)])
+        if known.nbytes + known_ids.nbytes < _MEMORY_BYTES:
+            known, known_ids = pa.concat_arrays([known, new]), ids
+        yield concatenate_lists(ids.take(places[numbered.indices]), words.offsets.to_numpy())
+
+
+def library_encoder(tokenizer: Tokenizer) -> Callable[[Iterable[pa.Array]], Iterator[pa.ListArray]]:
     """Like ``encode_slices``, with the ids that the ``tokenizers`` library gives without added special tokens."""
     steps = steps_of(json.loads(tokenizer.to_str()))
     if [step["type"] for step in steps] != ["ByteLevel"] or not encodes_words_apart(tokenizer):

@@ -4,6 +4,9 @@ A sentence's probability is a logistic function of its suspect terms, and a docu
 ``1 - (1 - leak) * product(1 - p)``. Only documents have labels; maximizing their likelihood teaches the sentence
 model, which can then point at the offending sentences. The leak is the chance of toxicity that no term explains.
 It counts once per document, so that length alone never makes a text toxic.
+
+An ambiguous word is mostly harmless on its own and rarely so among others of its kind. The sentence model therefore
+also sees a sentence's context: the share of the document's sentences that are suspect besides it.
 """
 
 from dataclasses import dataclass
@@ -26,9 +29,12 @@ THRESHOLD = 0.7
 STEM_LENGTHS = (4, 5, 7)
 
 _JUDGEMENT = "struct<score: double, offending: array<struct<start: bigint, length: bigint, score: double>>>"
+_BAG = "struct<sentences: array<array<int>>, context: double>"
 _SENTENCE_END, _SPACE = byte_class(b".!?"), byte_class(b" \t")
 # Keeps the parameters that all terms share finite where the classes can be told apart perfectly.
 _WEAK_PENALTY = 0.01
+# Context grows in step with the share of suspect sentences up to about this one, and logarithmically beyond it.
+_CONTEXT_SHARE = 0.05
 
 
 @dataclass(frozen=True)
@@ -48,7 +54,7 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's logit is ``bias`` plus the weights of its terms; without any it scores 0.
+    """A sentence's logit is ``bias`` plus its terms' weights and its weighted context; without terms it scores 0.
 
     The most suspect terms come first.
     """
@@ -57,6 +63,7 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
     leak: float
+    context_weight: float = 0.0
 
     def judge(self, text: Column | str, sentence_threshold: float = 0.5) -> Column:
         """A struct of the text's ``score`` and its ``offending`` sentences, those at the threshold or above.
@@ -69,9 +76,11 @@ class ToxicityModel:
     def _judge_slice(self, sentence_threshold: float, texts: pa.Array) -> pa.StructArray:
         sentences = _sentences(texts)
         found, firsts = _term_numbers(self.terms, sentences.values), sentences.offsets.to_numpy()
-        logits = self.bias + _sum_by(_owners(found), self.weights[found.values.to_numpy()], len(found))
-        logits[np.diff(found.offsets) == 0] = -np.inf
-        text_of_sentence, scores = _owners(sentences), sigmoid(logits)
+        text_of_sentence, is_suspect = _owners(sentences), np.diff(found.offsets) > 0
+        by_terms = _sum_by(_owners(found), self.weights[found.values.to_numpy()], len(found))
+        by_context = self.context_weight * _context(sentences, is_suspect)[text_of_sentence]
+        logits = np.where(is_suspect, self.bias + by_terms + by_context, -np.inf)
+        scores = sigmoid(logits)
         noisy_or = 1 - (1 - self.leak) * np.exp(-_sum_by(text_of_sentence, np.logaddexp(0, logits), len(texts)))
 
         lengths = pc.utf8_length(sentences.values).to_numpy().astype(np.int64)
@@ -100,7 +109,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
         terms, excess = suspects["term"].combine_chunks(), suspects["excess"].to_numpy()
         if len(terms) == 0:
             return harmless
-        bag = map_slices("text", partial(map, partial(_bags, terms)), "array<array<int>>")
+        bag = map_slices("text", partial(map, partial(_bags, terms)), _BAG)
         examples = sample.select("doc_id", "label", bag.alias("bag")).toArrow().sort_by("doc_id")
     toxic = examples["label"].to_numpy()
     stands_for = np.maximum(np.array([sizes[0], sizes[1]]) / settings.sample_size, 1.0)
@@ -145,20 +154,21 @@ def _suspect_terms(sample: DataFrame, settings: ToxicitySettings) -> DataFrame:
 
 
 def _fit_noisy_or(
-    bags: pa.ListArray, toxic: np.ndarray, importance: np.ndarray, excess: np.ndarray, shrinkage: float
-) -> tuple[np.ndarray, float, float]:
-    """Weights, bias and leak. ``bags`` holds per document and suspect sentence the numbers of its terms."""
-    sentences = bags.flatten()
-    document_of, sentence_of, term_of = _owners(bags), _owners(sentences), sentences.flatten().to_numpy()
-    penalties = np.append([_WEAK_PENALTY] * 4, np.full(len(excess), shrinkage))
-
-    def unpack(point: np.ndarray) -> tuple[np.ndarray, float, float]:
-        (leak_logit, bias, common_weight, weight_per_excess), own_weights = point[:4], point[4:]
-        return common_weight + weight_per_excess * excess + own_weights, bias, leak_logit
+    bags: pa.StructArray, toxic: np.ndarray, importance: np.ndarray, excess: np.ndarray, shrinkage: float
+) -> tuple[np.ndarray, float, float, float]:
+    """Term weights, bias, leak and context weight that make the labels of the ``_bags`` most likely."""
+    document_of, sentences = _owners(bags.field("sentences")), bags.field("sentences").flatten()
+    sentence_of, term_of = _owners(sentences), sentences.flatten().to_numpy()
+    context = bags.field("context").to_numpy()[document_of]
+    penalties = np.append([_WEAK_PENALTY] * 5, np.full(len(excess), shrinkage))
+
+    def unpack(point: np.ndarray) -> tuple[np.ndarray, float, float, float]:
+        (leak_logit, bias, common_weight, weight_per_excess, context_weight), own_weights = point[:5], point[5:]
+        return common_weight + weight_per_excess * excess + own_weights, bias, leak_logit, context_weight
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, bias, leak_logit = unpack(point)
-        logits = bias + _sum_by(sentence_of, weights[term_of], len(sentences))
+        weights, bias, leak_logit, context_weight = unpack(point)
+        logits = bias + _sum_by(sentence_of, weights[term_of], len(sentences)) + context_weight * context
         # Minus the logarithm of the chance that a document is clean.
         guilt = np.logaddexp(0, leak_logit) + _sum_by(document_of, np.logaddexp(0, logits), len(bags)) + 1e-12
         chance = -np.expm1(-guilt)
@@ -166,11 +176,12 @@ def _fit_noisy_or(
         by_document = importance * np.where(toxic, 1 - 1 / chance, 1.0)
         by_sentence = by_document[document_of] * sigmoid(logits)
         by_term = _sum_by(term_of, by_sentence[sentence_of], len(excess))
-        shared = [by_document.sum() * sigmoid(leak_logit), by_sentence.sum(), by_term.sum(), by_term @ excess]
+        by_leak = by_document.sum() * sigmoid(leak_logit)
+        shared = [by_leak, by_sentence.sum(), by_term.sum(), by_term @ excess, by_sentence @ context]
         return loss + penalties @ point**2 / 2, np.append(shared, by_term) + penalties * point
 
-    weights, bias, leak_logit = unpack(minimize(loss_and_gradient, np.zeros(len(penalties))))
-    return weights, float(bias), float(sigmoid(leak_logit))
+    weights, bias, leak_logit, context_weight = unpack(minimize(loss_and_gradient, np.zeros(len(penalties))))
+    return weights, float(bias), float(sigmoid(leak_logit)), float(context_weight)
 
 
 def _sentences(texts: pa.Array) -> pa.ListArray:
@@ -206,11 +217,20 @@ def _term_numbers(known: pa.Array, sentences: pa.Array) -> pa.ListArray:
     return lists_of(pairs.astype(np.int32), np.searchsorted(pairs >> 32, np.arange(len(sentences) + 1)))
 
 
-def _bags(known: pa.Array, texts: pa.Array) -> pa.ListArray:
+def _context(sentences: pa.ListArray, is_suspect: np.ndarray) -> np.ndarray:
+    """Per text the context of each of its suspect sentences; 0 for the only one, however long the text."""
+    others = np.maximum(_sum_by(_owners(sentences), is_suspect, len(sentences)) - 1, 0)
+    return np.log1p(others / np.maximum(np.diff(sentences.offsets), 1) / _CONTEXT_SHARE)
+
+
+def _bags(known: pa.Array, texts: pa.Array) -> pa.StructArray:
+    """Per text its suspect ``sentences``, each as the numbers of its terms, and their ``context``."""
     sentences = _sentences(texts)
     numbers = _term_numbers(known, sentences.values)
-    suspect = np.flatnonzero(np.diff(numbers.offsets))
-    return lists_of(numbers.take(suspect), np.searchsorted(suspect, sentences.offsets))
+    is_suspect = np.diff(numbers.offsets) > 0
+    suspect = np.flatnonzero(is_suspect)
+    bags = lists_of(numbers.take(suspect), np.searchsorted(suspect, sentences.offsets))
+    return pa.StructArray.from_arrays([bags, _context(sentences, is_suspect)], ["sentences", "context"])
 
 
 def _owners(lists: pa.ListArray) -> np.ndarray:

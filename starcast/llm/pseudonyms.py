@@ -9,7 +9,7 @@ Kind        Valid if                              What stays
 ==========  ====================================  ===================================================
 email       a dotted domain follows               the domain; A to Z stay letters, digits stay digits
 iban        the check digits fit modulo 97        country, letters and spacing; the check digits fit
-date        it is a day from 1900 to 2099         the layout; the pseudonym is such a day
+date        it is a day from 1900 to 2099         the layout, and whether the day is after the 12th
 ipv4        four numbers up to 255                each number's count of digits
 ssn         area, group and serial can be issued  the same rules hold
 card        13 to 19 digits pass the Luhn check   first digit and spacing; the check digit fits
@@ -56,6 +56,10 @@ _DATE_FIELDS = {
 }
 # The 73,049 days from 1900 to 2099, as two symbols.
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
+# Each step ends a walk among the days with a chance of 0.39 or more, so fewer than 1 in 10^16 secrets need more.
+_WALK_STEPS = 100
+
+_CARD = r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19}"
 
 
 @dataclass(frozen=True)
@@ -63,12 +67,23 @@ class Format:
     """``substitute`` gives the pseudonym of a text that matches ``shape``, or null if that is no valid value.
 
     ``before`` and ``after`` are conditions on the surroundings, so that no part of a longer code is taken.
+    Where a shape cannot tell a value from its neighbours, ``readings`` lists the parts of a match to try in turn.
     """
 
     shape: str
     substitute: Callable[[Column, Feistel], Column]
     before: str = r"(?<!\d\.)"
     after: str = r"(?![A-Za-z0-9]|\.\d)"
+    readings: Callable[[Column], Column] = F.array
+
+    def rewrite(self, match: Column, cipher: Feistel) -> Column:
+        """The match with its first valid reading replaced; null if it has none, or another shape."""
+
+        def try_reading(rewritten: Column, value: Column) -> Column:
+            return F.coalesce(rewritten, F.replace(match, value, self.substitute(value, cipher)))
+
+        tried = F.aggregate(self.readings(match), F.lit(None).cast("string"), try_reading)
+        return F.when(match.rlike(f"^(?:{self.shape})$"), tried)
 
 
 def _digits_of(value: Column) -> Column:
@@ -100,6 +115,11 @@ def _card(value: Column, cipher: Feistel) -> Column:
     return F.when(is_valid, _with_digits(value, let(payload, lambda new: F.array_append(new, _luhn_digit(new)))))
 
 
+def _card_readings(match: Column) -> Column:
+    """Every four groups in a row, as a year or an amount may stand before or behind the number."""
+    return F.regexp_extract_all(match, F.lit(rf"(?<!\d)(?=({_CARD})(?!\d))"), 1)
+
+
 def _phone(value: Column, cipher: Feistel) -> Column:
     number = _digits_of(value)
     kept = (value.startswith("+") | (F.size(number) > 10)).cast("int")
@@ -136,15 +156,28 @@ def _date_shape(layout: str) -> str:
     return re.sub(r"y+|M+|d+|\.", lambda field: _DATE_FIELDS[field[0]], layout)
 
 
+def _other_day(day: Column, cipher: Feistel) -> Column:
+    """Permute the day again and again until it is back on its own side of the 12th of a month (cycle walking).
+
+    A date such as 25/12/1999, which can only be read day first, thus never becomes one that is read month first.
+    """
+    first_day, width = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES[1]
+
+    def walk(reached: Column, step: Column) -> Column:
+        number = F.datediff(reached, first_day)
+        symbols = cipher.permute(F.array(F.floor(number / width), number % width), F.lit(list(_DAY_RADICES)), "date")
+        following = F.date_add(first_day, let(symbols, lambda new: new[0] * width + new[1]))
+        return F.when((step > 0) & ((F.day(reached) > 12) == (F.day(day) > 12)), reached).otherwise(following)
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(_WALK_STEPS)), day, walk)
+
+
 def _date(value: Column, cipher: Feistel) -> Column:
     def fits(layout: str) -> Column:
         return value.rlike(f"^{_date_shape(layout)}$") & F.try_to_date(value, layout).isNotNull()
 
     def shifted(layout: Column) -> Column:
-        first_day, width = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES[1]
-        day = F.datediff(F.call_function("to_date", value, layout), first_day)
-        symbols = cipher.permute(F.array(F.floor(day / width), day % width), F.lit(list(_DAY_RADICES)), "date")
-        new_day = F.date_add(first_day, let(symbols, lambda new: new[0] * width + new[1]))
+        new_day = let(F.call_function("to_date", value, layout), lambda day: _other_day(day, cipher))
         return F.when(layout.isNotNull(), F.call_function("date_format", new_day, layout))
 
     return let(F.coalesce(*[F.when(fits(layout), layout) for layout in DATE_LAYOUTS]), shifted)
@@ -163,6 +196,11 @@ def _iban(value: Column, cipher: Feistel) -> Column:
     return F.when(with_check_digits(account) == value, let(new_account, with_check_digits))
 
 
+def _iban_readings(match: Column) -> Column:
+    """The first nine to four groups, as a word in capitals or another number may follow the last one."""
+    return F.array_distinct(F.array(*[F.substring_index(match, " ", groups) for groups in range(9, 3, -1)]))
+
+
 def _email(value: Column, cipher: Feistel) -> Column:
     def alphabet_of(sign: Column) -> Column:
         known = [F.when(F.lit(signs).contains(sign), signs) for signs in (ascii_lowercase, ascii_uppercase, digits)]
@@ -175,6 +213,10 @@ def _email(value: Column, cipher: Feistel) -> Column:
     return F.array_join(F.zip_with(alphabets, new, lambda alphabet, symbol: F.substring(alphabet, symbol + 1, 1)), "")
 
 
+_DATE = "|".join(map(_date_shape, DATE_LAYOUTS))
+# Keeps a number of open length from running on into a date.
+_NO_DATE = f"(?! (?:{_DATE}))"
+
 # In order of precedence where shapes overlap.
 FORMATS = {
     "email": Format(
@@ -183,13 +225,21 @@ FORMATS = {
         before=r"(?<![\p{L}_%+])",
         after=r"(?=(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2})",
     ),
-    "iban": Format(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d[A-Z\d]{0,2})?)", _iban),
-    "date": Format("|".join(map(_date_shape, DATE_LAYOUTS)), _date, after=r"(?![A-SU-Za-z0-9]|\.\d)"),
+    "iban": Format(
+        rf"[A-Z]{{2}}\d\d(?:[A-Z\d]{{11,30}}|(?:{_NO_DATE} [A-Z\d]{{4}}){{2,7}}(?:{_NO_DATE} \d[A-Z\d]{{0,2}})?)",
+        _iban,
+        readings=_iban_readings,
+    ),
+    "date": Format(_DATE, _date, after=r"(?![A-SU-Za-z0-9]|\.\d)"),
     "ipv4": Format(r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
     "ssn": Format(r"\d{3}-\d\d-\d{4}", _ssn),
-    "card": Format(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    "card": Format(
+        rf"\d{{4}}(?:{_NO_DATE}[ -]\d{{4}}){{4,6}}(?![ -]\d{{4}})|{_CARD}", _card, readings=_card_readings
+    ),
     "phone": Format(
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ ()-]{0,2}\d){7,14}", _phone
+        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+        rf"|\+[1-9](?:[ ()-]{{0,2}}\d){{7}}(?:{_NO_DATE}[ ()-]{{0,2}}\d){{0,7}}",
+        _phone,
     ),
 }
 
@@ -203,7 +253,11 @@ def pseudonymize(text: Column | str, secret: str, kinds: Collection[str] = tuple
 
 
 def reveal(text: Column | str, secret: str, kinds: Collection[str] = tuple(FORMATS)) -> Column:
-    """Undo ``pseudonymize``. Dates come back exactly unless their pseudonym also fits an earlier layout."""
+    """Undo ``pseudonymize``.
+
+    A day always comes back, though in an earlier layout if its pseudonym fits that too. An account or card number
+    amid other groups of digits does not if its pseudonym happens to form a valid number with them.
+    """
     return _rewrite(text, Feistel(secret, backward=True), kinds)
 
 
@@ -226,9 +280,8 @@ def _rewrite(text: Column | str, cipher: Feistel, kinds: Collection[str]) -> Col
     alternatives = "|".join(f"{form.before}(?:{form.shape}){form.after}" for form in formats)
     pattern = f"(?<![A-Za-z0-9])(?:{alternatives})"
 
-    def pseudonym(value: Column) -> Column:
-        options = [F.when(value.rlike(f"^(?:{form.shape})$"), form.substitute(value, cipher)) for form in formats]
-        return F.coalesce(*options, value)
+    def pseudonym(match: Column) -> Column:
+        return F.coalesce(*[form.rewrite(match, cipher) for form in formats], match)
 
     def replace(values: Column) -> Column:
         replaced = _interleave(F.split(text, pattern), F.transform(values, pseudonym))

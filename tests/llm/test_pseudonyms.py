@@ -90,6 +90,33 @@ def test_all_days_are_permuted_among_themselves(spark):
     assert sorted(day for row in pseudonymize_documents(rows, SECRET).collect() for day in row.text.split()) == days
 
 
+def test_dates_written_day_first_and_month_first_never_collide(spark):
+    days = [date(1990, 1, 1) + timedelta(n) for n in range(1500)]
+    written = sorted({f"{day:%d/%m/%Y}" for day in days} | {f"{day:%m/%d/%Y}" for day in days})
+    pseudonyms = hidden(spark, written)
+    assert len(set(pseudonyms)) == len(written)
+    assert hidden(spark, pseudonyms, rewrite=reveal) == written
+
+
+def test_neighbouring_numbers_and_words_hide_no_value(spark):
+    card, iban, phone = "4111 1111 1111 1111", "BE68 5390 0754 7034", "+49 30 123456"
+    lines = [
+        ("2024", card),
+        ("1234 5000", card, "2027"),
+        (card, card),
+        (card, "2021-03-04"),
+        (iban, "PAID"),
+        (iban, "2024 12"),
+        (iban, "2021-03-04"),
+        (phone, "2021-03-04"),
+        (phone, "5 May 1990"),
+    ]
+    parts = sorted({part for line in lines for part in line})
+    alone = dict(zip(parts, hidden(spark, parts), strict=True))
+    assert all(alone[value] != value for value in (card, iban, phone))
+    assert hidden(spark, [" ".join(line) for line in lines]) == [" ".join(map(alone.get, line)) for line in lines]
+
+
 def test_invalid_values_and_other_text_stay(spark):
     texts = [
         "4111111111111112 DE88 3704 0044 0532 0130 00, 256.1.1.1 01.2.3.4 1.2.3.4.5 666-12-3456 123-00-4567",

@@ -4,60 +4,40 @@ On the way from a tree's root to a leaf, every split changes the expected value,
 to the split's feature. The credits depend only on the leaf, so they are tabulated once per model.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.boosting.forest import NO_SPLIT, Forest, level_nodes
 from starcast.operators.trees import TreeModel
-from starcast.plans.scratch import scratch_path
 
 
 def attribute_predictions(model: TreeModel, featured: DataFrame) -> DataFrame:
     """Add ``model_prediction``, ``base_value`` and ``<feature>_contribution``; the last two add up to the first."""
-    spark = featured.sparkSession
-    base_value, table = _leaf_credits(spark, model)
-    # Its size is trees x leaves x features, fixed by the model's settings.
-    credits = spark.sparkContext.broadcast(table)
-
-    @F.arrow_udf("array<double>")
-    def sum_credits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tree_count, _, width = credits.value.shape
-        for batch in batches:
-            leaves = batch.flatten().to_numpy().reshape(len(batch), tree_count).astype(int)
-            total = sum(credits.value[tree, leaves[:, tree]] for tree in range(tree_count))
-            yield pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * width, total.ravel())
-
-    routed = model.booster.transform(model.vectorize(featured), {model.booster.leafCol: "leaves"})
-    return routed.withColumn("credits", sum_credits(vector_to_array("leaves"))).select(
-        *featured.columns,
-        "model_prediction",
-        F.lit(base_value).alias("base_value"),
-        *[F.col("credits")[n].alias(f"{name}_contribution") for n, name in enumerate(model.features)],
+    base_value, credits = _leaf_credits(model.forest)
+    return (
+        model.score(featured)
+        .withColumn("credits", model.sum_over_leaves(credits))
+        .select(
+            *featured.columns,
+            "model_prediction",
+            F.lit(base_value).alias("base_value"),
+            *[F.col("credits")[n].alias(f"{name}_contribution") for n, name in enumerate(model.features)],
+        )
     )
 
 
-def _leaf_credits(spark: SparkSession, model: TreeModel) -> tuple[float, np.ndarray]:
-    """The weighted sum of the root values, and the weighted credits by tree, leaf (left to right) and feature."""
-    path = scratch_path(spark)
-    model.booster.save(path)
-    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{path}/data").collect()}
-    weights, unit = model.booster.treeWeights, np.eye(len(model.features))
-
-    def leaves_below(tree: int, node_id: int, credit: np.ndarray) -> Iterator[np.ndarray]:
-        node = nodes[tree, node_id]
-        if node.leftChild < 0:
-            yield credit
-            return
-        for child in (node.leftChild, node.rightChild):
-            change = nodes[tree, child].prediction - node.prediction
-            yield from leaves_below(tree, child, credit + change * unit[node.split.featureIndex])
-
-    no_credit = np.zeros(len(unit))
-    by_tree = [weight * np.array(list(leaves_below(tree, 0, no_credit))) for tree, weight in enumerate(weights)]
-    most_leaves = max(map(len, by_tree))
-    table = np.array([np.pad(leaves, ((0, most_leaves - len(leaves)), (0, 0))) for leaves in by_tree])
-    return sum(weight * nodes[tree, 0].prediction for tree, weight in enumerate(weights)), table
+def _leaf_credits(forest: Forest) -> tuple[float, np.ndarray]:
+    """The prediction expected before any split, and the credits by tree, leaf and feature."""
+    expected, rows, split_by = forest.nodes["leaf_value"].copy(), forest.nodes["row_count"], forest.nodes["feature"]
+    levels = [(level_nodes(level), level_nodes(level + 1)) for level in range(forest.depth)]
+    for parents, children in reversed(levels):
+        sums = (expected[:, children] * rows[:, children]).reshape(len(forest), -1, 2).sum(axis=2)
+        np.divide(sums, rows[:, parents], out=expected[:, parents], where=split_by[:, parents] != NO_SPLIT)
+
+    unit = np.eye(len(forest.features))
+    credits = np.zeros((len(forest), 1, len(unit)))
+    for parents, children in levels:
+        change = expected[:, children] - expected[:, parents].repeat(2, axis=1)
+        credits = credits.repeat(2, axis=1) + change[:, :, None] * unit[split_by[:, parents].repeat(2, axis=1)]
+    return float(forest.base_value + expected[:, 0].sum()), credits

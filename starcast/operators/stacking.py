@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from starcast.operators.collaborative import CollaborativeFilter, cf_score, mean_of
 from starcast.operators.features import FEATURES, Profiles
 from starcast.operators.ratings import PAIR
-from starcast.operators.trees import FULL_SCHEDULE, TreeModel, TreeSettings, training_examples
+from starcast.operators.trees import TreeModel, TreeSettings, training_examples
 from starcast.plans.joins import lookup, lookup_each
 from starcast.plans.scratch import materialize_all
 
 CF_FEATURES = ("cf_prediction", "user_count", "business_count")
+# A score without one rating moves against that rating, and deep trees with small leaves would learn to exploit that.
+STACKING_SCHEDULE = TreeSettings(trees=200, depth=4, l2=20.0, min_rows=100)
 
 
 def leave_one_out(cf: CollaborativeFilter, ratings: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def leave_one_out(cf: CollaborativeFilter, ratings: DataFrame) -> DataFrame:
 
 
 def score_stacked(
-    ratings: DataFrame, profiles: Profiles, pairs: DataFrame, settings: TreeSettings = FULL_SCHEDULE
+    ratings: DataFrame, profiles: Profiles, pairs: DataFrame, settings: TreeSettings = STACKING_SCHEDULE
 ) -> DataFrame:
     """Fit the stacked model and add ``cf_prediction`` and its own ``prediction`` to each pair."""
     fitted = CollaborativeFilter.fit(ratings)

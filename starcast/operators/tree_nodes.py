@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starcast.operators.features import FEATURES
-from starcast.operators.trees import MISSING, TreeModel
-from starcast.plans.scratch import scratch_path
-from starcast.session import small_table
+from starcast.operators.trees import TreeModel
 
 NODE_FIELDS = (
     "tree_number int, node_id int, feature string, threshold double, missing_left boolean, "
@@ -24,24 +22,9 @@ def node_table(spark: SparkSession, model: TreeModel) -> DataFrame:
 
     Finite values up to the threshold go left; null and non-finite ones go left if ``missing_left``.
     """
-    path = scratch_path(spark)
-    model.booster.save(path)
-    weights = small_table(spark, enumerate(model.booster.treeWeights), "treeID int, weight double")
-    nodes = spark.read.parquet(f"{path}/data").join(weights, "treeID").select("treeID", "weight", "nodeData.*")
-    is_split, threshold = F.col("leftChild") >= 0, F.col("split.leftCategoriesOrThreshold")[0]
-    split = {
-        "feature": F.lit(model.features)[F.col("split.featureIndex")],
-        "threshold": threshold,
-        "missing_left": threshold >= MISSING,
-        "left_id": F.col("leftChild"),
-        "right_id": F.col("rightChild"),
-    }
-    return nodes.select(
-        (F.col("treeID") + 1).alias("tree_number"),
-        F.col("id").alias("node_id"),
-        *[F.when(is_split, value).alias(name) for name, value in split.items()],
-        F.when(~is_split, F.col("weight") * F.col("prediction")).alias("leaf_value"),
-    )
+    start = F.when(F.col("tree_number") == 1, F.col("base_value")).otherwise(0.0)
+    nodes = model.ledger(spark).withColumn("leaf_value", F.col("leaf_value") + start)
+    return nodes.select(*StructType.fromDDL(NODE_FIELDS).names)
 
 
 def score_with_nodes(nodes: DataFrame, featured: DataFrame, name: str = "model_prediction") -> DataFrame:

@@ -1,95 +1,95 @@
-"""Gradient-boosted regression trees that predict stars from profile features."""
+"""Gradient-boosted regression trees that predict stars from profile features. ``starcast.boosting`` grows them."""
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.columns import finite_or_null
+from starcast.boosting.bins import encode, feature_values
+from starcast.boosting.forest import Forest, descend, routes
+from starcast.boosting.ledger import LEDGER_FIELDS, from_ledger, to_ledger
+from starcast.boosting.settings import TreeSettings
+from starcast.boosting.training import Recipe, boost
 from starcast.operators.features import FEATURES
 from starcast.plans.scratch import materialize
-
-# Spark's trees take no nulls. This stand-in lies below any real value, so that one split sets missing rows apart.
-MISSING = -1e9
-
-
-@dataclass(frozen=True)
-class TreeSettings:
-    """``row_share`` is the share of rows drawn per tree, ``feature_share`` that of features tried per split."""
-
-    trees: int = 800
-    depth: int = 6
-    rate: float = 0.05
-    row_share: float = 0.7
-    feature_share: float = 0.6
-    seed: int = 7
-
+from starcast.session import side_by_side, small_table
 
 FULL_SCHEDULE = TreeSettings()
 
+_SHAPE_FIELDS = "features array<string>, depth int"
 
-def training_examples(featured: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Store stars and features evenly spread and in a fixed order.
 
-    Boosting lines rows up with their residuals by position, so a lost partition has to come back unchanged.
-    """
-    return materialize(featured.repartition("seq").sortWithinPartitions("seq").select("stars", *features))
+def training_examples(featured: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Store what a fit reads several times: stars, features, and ``seq``, whose hash decides which trees draw a row."""
+    return materialize(featured.select("seq", "stars", *features))
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    pipeline: PipelineModel
+    forest: Forest
 
     @classmethod
     def fit(
         cls, examples: DataFrame, settings: TreeSettings = FULL_SCHEDULE, features: Sequence[str] = FEATURES
     ) -> Self:
         """Fit to a result of ``training_examples``, using all or some of its features."""
-        if examples.isEmpty():
-            raise ValueError("There are no ratings to fit the trees to.")
-        booster = GBTRegressor(
-            labelCol="stars",
-            predictionCol="model_prediction",
-            maxIter=settings.trees,
-            maxDepth=settings.depth,
-            # Spark fits each tree to twice the residual, so half the step gives the stated rate.
-            stepSize=settings.rate / 2,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(float(settings.feature_share)),
-            seed=settings.seed,
-        )
-        assembler = VectorAssembler(inputCols=[f"_{name}" for name in features], outputCol="features")
-        return cls(Pipeline(stages=[assembler, booster]).fit(_filled(examples, features)))
+        return cls.fit_all(examples, [Recipe(settings, features)])[0]
 
     @classmethod
-    def load(cls, path: str) -> Self:
-        return cls(PipelineModel.load(path))
+    def fit_all(cls, examples: DataFrame, recipes: Sequence[Recipe]) -> list[Self]:
+        """Fit several models in the Spark jobs that one would take. Each equals the result of its own ``fit``."""
+        return [cls(forest) for forest in deque(boost(examples, recipes), maxlen=1).pop()]
 
-    def save(self, path: str) -> None:
-        self.pipeline.save(path)
+    @classmethod
+    def load(cls, *parts: str) -> Self:
+        """Read a saved model, or all the parts in which one was saved."""
+        spark = SparkSession.active()
+        shape, ledger = side_by_side(
+            spark,
+            spark.read.schema(_SHAPE_FIELDS).parquet(f"{parts[0]}/shape").first,
+            spark.read.schema(LEDGER_FIELDS).parquet(*[f"{part}/nodes" for part in parts]).toArrow,
+        )
+        return cls(from_ledger(ledger, *shape))
 
-    @property
-    def features(self) -> list[str]:
-        return [name.removeprefix("_") for name in self.pipeline.stages[0].getInputCols()]
+    def save(self, path: str, skip: int = 0) -> None:
+        """Write the model as Parquet, or as one part of it the trees after the first ``skip``."""
+        spark = SparkSession.active()
+        shape = small_table(spark, [(self.features, self.forest.depth)], _SHAPE_FIELDS)
+        nodes = self.ledger(spark, skip)
+        side_by_side(spark, lambda: shape.write.parquet(f"{path}/shape"), lambda: nodes.write.parquet(f"{path}/nodes"))
 
     @property
-    def booster(self) -> GBTRegressionModel:
-        return self.pipeline.stages[1]
+    def features(self) -> list[str]:
+        return list(self.forest.features)
 
-    def vectorize(self, featured: DataFrame) -> DataFrame:
-        """Add the ``features`` vector that the booster reads."""
-        assembled = self.pipeline.stages[0].transform(_filled(featured, self.features))
-        return assembled.select(*featured.columns, "features")
+    def ledger(self, spark: SparkSession, skip: int = 0) -> DataFrame:
+        """One row per node, with the counts and sums that led to its split or its value; see ``to_ledger``."""
+        return spark.createDataFrame(to_ledger(self.forest, skip), LEDGER_FIELDS)
 
     def score(self, featured: DataFrame) -> DataFrame:
         """Add ``model_prediction``, which is finite whatever features are missing."""
-        return self.booster.transform(self.vectorize(featured)).drop("features")
-
-
-def _filled(featured: DataFrame, features: Sequence[str]) -> DataFrame:
-    return featured.withColumns({f"_{name}": F.coalesce(finite_or_null(name), F.lit(MISSING)) for name in features})
+        leaves = self.sum_over_leaves(self.forest.leaf_values[:, :, None])[0]
+        return featured.withColumn("model_prediction", self.forest.base_value + leaves)
+
+    def sum_over_leaves(self, table: np.ndarray) -> Column:
+        """Per row the sum of the vectors ``table[tree, leaf]`` over the leaves that it reaches, as an array.
+
+        The trees and the table go to every executor. The model's settings bound their size.
+        """
+        edges, width = self.forest.used_edges(), table.shape[2]
+        tree_routes = routes(self.forest.nodes, edges, self.forest.depth)
+
+        @F.arrow_udf("array<double>")
+        def sum_leaves(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for values in batches:
+                total = np.zeros((len(values), width))
+                for vectors, leaves in zip(table, descend(tree_routes, encode(values, edges)), strict=True):
+                    total += vectors.take(leaves, axis=0)
+                yield pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * width, total.ravel())
+
+        return sum_leaves(feature_values(self.features))

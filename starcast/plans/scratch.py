@@ -35,8 +35,12 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path whose content lasts until the application or the enclosing ``scratch_scope`` ends."""
-    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
-    return f"{scope or _application_scratch(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    return f"{_scratch_root(spark)}/{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession) -> NewFolder:
+    """Like ``scratch_path``, but a folder that its user can remove sooner."""
+    return NewFolder(spark, _scratch_root(spark))
 
 
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
@@ -69,6 +73,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    return spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or _application_scratch(spark, shared_folder(spark))
+
+
 @cache
 def _application_scratch(spark: SparkSession, parent: str) -> str:
     folder = NewFolder(spark, parent)

@@ -48,11 +48,14 @@ def route_of() -> Column:
     )
 
 
-def attach_means(pairs: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Add both sides' totals, ``overall_mean``, the ``route`` and the cold-start ``fallback`` to each pair."""
+def attach_means(pairs: DataFrame, users: DataFrame, businesses: DataFrame, mean: Column | None = None) -> DataFrame:
+    """Add both sides' totals, ``overall_mean``, the ``route`` and the cold-start ``fallback`` to each pair.
+
+    If the tables hold only the rows that these pairs need, the ``mean`` of all ratings has to be given.
+    """
     return (
         lookup_each(pairs, user_id=users, business_id=businesses)
-        .withColumns({"route": route_of(), "overall_mean": overall_mean(businesses)})
+        .withColumns({"route": route_of(), "overall_mean": overall_mean(businesses) if mean is None else mean})
         .withColumn("fallback", F.coalesce(mean_of("business"), mean_of("user"), "overall_mean"))
     )
 
@@ -84,6 +87,7 @@ class CollaborativeFilter:
 
     users: DataFrame
     businesses: DataFrame
+    mean: Column | None = None
 
     @classmethod
     def fit(cls, ratings: DataFrame) -> Self:
@@ -94,12 +98,13 @@ class CollaborativeFilter:
         """One row per pair, with ``cf_prediction`` and the columns of ``attach_means``."""
         offset = F.col("user_deviation") / F.col("user_count")
         score = cf_score(mean_of("business"), offset, mean_of("user"), F.col("overall_mean"))
-        return attach_means(pairs, self.users, self.businesses).withColumn("cf_prediction", score)
+        return attach_means(pairs, self.users, self.businesses, self.mean).withColumn("cf_prediction", score)
 
     def add(self, new_ratings: DataFrame, known_pairs: DataFrame) -> Self:
         """The filter after further ratings; ``known_pairs`` has the ``rating_count`` per pair so far.
 
         A business whose mean moves shifts the deviation of everyone who rated it, by the same amount per rating.
+        Nobody else changes, so the tables may be cut down to the newly rated businesses and all their raters.
         """
         added = side_totals(new_ratings, "business")
         before = lookup(self.businesses, added, "business_id", "left_semi")

@@ -51,6 +51,7 @@ class HotKeys:
         self._rows = rows
         self._keys = [key_columns(key) for key in keys]
         self._salts = min(16 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
+        self._salt_counts: dict[tuple[str, ...], Column] = {}
 
     @cached_property
     def _fingerprints(self) -> dict[tuple[str, ...], dict[int, list[int]]]:
@@ -89,9 +90,11 @@ class HotKeys:
 
     def _salt_count(self, on: Key) -> Column:
         key = key_columns(on)
-        fingerprint = F.xxhash64(*[F.col(name).cast(self._rows.schema[name].dataType) for name in key])
-        counts = [F.when(fingerprint.isin(hashes), salts) for salts, hashes in self._fingerprints[key].items()]
-        return F.coalesce(*counts, F.lit(1))
+        if key not in self._salt_counts:
+            fingerprint = F.xxhash64(*[F.col(name).cast(self._rows.schema[name].dataType) for name in key])
+            counts = [F.when(fingerprint.isin(hashes), salts) for salts, hashes in self._fingerprints[key].items()]
+            self._salt_counts[key] = F.coalesce(*counts, F.lit(1))
+        return self._salt_counts[key]
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Key, how: str = "left", like: DataFrame | None = None) -> DataFrame:

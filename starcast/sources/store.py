@@ -7,17 +7,33 @@ mixture. Superseded versions stay for readers that still use them. A folder has
 Files for readers who know none of this can be put at a fixed place beside the versions.
 """
 
+import hashlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starcast.plans.scratch import materialize
 from starcast.session import side_by_side
+from starcast.sources.buckets import BUCKET, KeyedTable, in_buckets
 from starcast.sources.filesystem import NewFolder, create_marker, list_names, swap_in
 
 
+def fingerprint(*inputs: object) -> str:
+    """A label that changes with the rows of any DataFrame or the value of any other input, but not with row order."""
+
+    def describe(value: object) -> object:
+        if isinstance(value, DataFrame):
+            row_hash = F.xxhash64(*value.columns, *map(F.isnull, value.columns))
+            return tuple(value.agg(F.count("*"), F.sum(row_hash.cast("decimal(28, 0)"))).first())
+        return value
+
+    return hashlib.sha256(repr([describe(value) for value in inputs]).encode()).hexdigest()[:16]
+
+
 @dataclass(frozen=True)
 class Version:
     """One subfolder of a store, holding named tables."""
@@ -39,6 +55,15 @@ class Version:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/{name}")
 
+    def write_keyed(self, name: str, rows: DataFrame, key: str) -> None:
+        """Write a table with one row per key in buckets. An empty one is not split, or its schema would be lost."""
+        computed = materialize(rows)
+        row_count = computed.count()
+        self.write(name, in_buckets(computed, key, row_count), BUCKET if row_count else None)
+
+    def read_keyed(self, name: str, key: str) -> KeyedTable:
+        return KeyedTable(self.read(name), key)
+
 
 @dataclass(frozen=True)
 class Store:
@@ -81,16 +106,24 @@ class Store:
         swap_in(self.spark, f"{version.path}/{name}", place, f"{self.root}/_superseded/{version.number:010d}-{name}")
         return place
 
+    def finish_exposing(self, name: str) -> None:
+        """Expose the current version's folder of this name if a writer was stopped before or while doing so."""
+        for version in self.versions()[-1:]:
+            if name in list_names(self.spark, version.path):
+                self.expose(version, name)
+
     def publish(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Replace the content with the given tables and return them as stored."""
         with self.new_version() as version:
             return version.write_all(**tables)
 
+    def find(self, label: str) -> Version | None:
+        return next((version for version in self.versions() if version.label == label), None)
+
     def resume(self, label: str, build: Callable[[Version], object]) -> Version:
         """The version with this label, built now unless an earlier run completed it."""
-        for version in self.versions():
-            if version.label == label:
-                return version
+        if finished := self.find(label):
+            return finished
         with self.new_version(label) as version:
             build(version)
         return version

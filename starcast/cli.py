@@ -8,7 +8,8 @@ from dataclasses import fields, replace
 from pyspark.sql import SparkSession
 
 from starcast.jobs.loading import BUSINESS_FILE, TRAIN_FILE, USER_FILE
-from starcast.jobs.scoring import PREDICTIONS, FilterOptions, predict_from_files, score_cf_from_files
+from starcast.jobs.publishing import PREDICTIONS, Publisher
+from starcast.jobs.scoring import FilterOptions, predict_from_files, score_cf_from_files
 from starcast.operators.hybrid import MODEL_WEIGHT
 from starcast.operators.trees import FULL_SCHEDULE, TreeSettings
 from starcast.queries import catalog
@@ -47,6 +48,10 @@ def _score_cf(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"Predictions: {options.output}/{PREDICTIONS}")
 
 
+def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
+    print(f"Predictions: {Publisher(spark, options.output).place}")
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = catalog()[options.name]
     accepted, chosen = inspect.signature(query).parameters, {}
@@ -61,7 +66,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _filter_options(options: argparse.Namespace) -> FilterOptions:
-    return FilterOptions(options.weighting, options.cold_start, has_header=not options.no_header)
+    return FilterOptions(options.weighting, options.cold_start, not options.no_header, options.holdout_by_header)
 
 
 def _tree_settings(options: argparse.Namespace) -> TreeSettings:
@@ -79,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--weighting", choices=("equal", "pearson"), default="equal", help="of a user's past ratings")
     files.add_argument("--cold-start", type=float, help="collaborative score of new users and businesses; else means")
     files.add_argument("--no-header", action="store_true", help="the training files start with a rating")
+    files.add_argument("--holdout-by-header", action="store_true", help="find the holdout's columns by their names")
     files.add_argument("--csv-files", type=int, help="most CSV files to write; 1 gives a single file")
 
     parser = argparse.ArgumentParser(prog="starcast", description="Predict the stars a user would give a business.")
@@ -104,5 +110,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="folder for what the query stores, or else for its result")
     query.set_defaults(run=_query)
 
+    recover = commands.add_parser("recover", help="finish publishing what a stopped run had completed")
+    recover.add_argument("output", help="that run's output folder")
+    recover.set_defaults(run=_recover)
+
     commands.add_parser("list", help="list the ready-made queries")
     return parser

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from starcast.operators.features import derive_user_features, flatten_business_profiles
 from starcast.operators.ratings import PAIR
+from starcast.plans.scratch import scratch_scope
 from starcast.session import side_by_side
+from starcast.sources.named_columns import judge_holdout_records, read_pairs_by_header
 from starcast.sources.profile_lines import parse_business_lines, parse_user_lines
 from starcast.sources.rating_lines import (
     judge_holdout_lines,
@@ -35,10 +37,17 @@ class Delivery:
     business_lines: DataFrame
 
     @classmethod
-    def from_files(cls, spark: SparkSession, data_folder: str, holdout_path: str, train_file: str = TRAIN_FILE) -> Self:
+    def from_files(
+        cls,
+        spark: SparkSession,
+        data_folder: str,
+        holdout_path: str,
+        train_file: str = TRAIN_FILE,
+        holdout_by_header: bool = False,
+    ) -> Self:
         return cls(
             train_lines=read_lines(spark, f"{data_folder}/{train_file}"),
-            holdout_lines=read_lines(spark, holdout_path),
+            holdout_lines=read_holdout(spark, holdout_path, holdout_by_header),
             user_lines=read_lines(spark, f"{data_folder}/{USER_FILE}"),
             business_lines=read_lines(spark, f"{data_folder}/{BUSINESS_FILE}"),
         )
@@ -50,12 +59,18 @@ class Delivery:
         }
 
 
+def read_holdout(spark: SparkSession, path: str, by_header: bool = False) -> DataFrame:
+    """A holdout as lines to be split by position, or as records whose fields were found by their names."""
+    return read_pairs_by_header(spark, path) if by_header else read_lines(spark, path)
+
+
 def parse_csv_lines(train_lines: DataFrame, holdout_lines: DataFrame, has_header: bool = True) -> dict[str, Parsed]:
     """Judge the lines of both CSV inputs, each line once; ``has_header`` is about the training files."""
+    judge_holdout = judge_holdout_lines if "line" in holdout_lines.columns else judge_holdout_records
     training, holdout = side_by_side(
         train_lines.sparkSession,
         lambda: store_and_split(judge_training_lines(train_lines, has_header)),
-        lambda: store_and_split(judge_holdout_lines(holdout_lines)),
+        lambda: store_and_split(judge_holdout(holdout_lines)),
     )
     return {"train_lines": training, "holdout_lines": holdout}
 
@@ -89,6 +104,12 @@ def load_pairs(lines: DataFrame, output: str) -> DataFrame:
     return _publish("pairs", *parse_holdout_lines(lines), output)
 
 
+def load_pairs_by_header(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Load holdout CSV files whose columns stand in any order. A faulty header leaves the earlier load in place."""
+    with scratch_scope(spark):
+        return Store(spark, output).publish(pairs=read_pairs_by_header(spark, path))["pairs"]
+
+
 def load_users(lines: DataFrame, output: str) -> DataFrame:
     accepted, rejected = parse_user_lines(lines)
     return _publish("users", derive_user_features(accepted), rejected, output)

@@ -1,18 +1,22 @@
-"""Publish the tree model for systems that do not run Spark ML."""
+"""Publish the tree model as plain tables, for other systems to score with and for people to audit."""
 
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.boosting.ledger import LEDGER_FIELDS
+from starcast.boosting.training import Recipe
 from starcast.functions.columns import EPSILON, finite_or_null, rmse
-from starcast.operators.features import Profiles
+from starcast.jobs.fitting import fit_resumably
+from starcast.operators.features import FEATURES, Profiles
 from starcast.operators.metrics import require_row_count
+from starcast.operators.ratings import PAIR
 from starcast.operators.tree_nodes import NODE_FIELDS, node_table, score_with_nodes
 from starcast.operators.trees import FULL_SCHEDULE, TreeModel, TreeSettings, training_examples
 from starcast.plans.scratch import scratch_scope
 from starcast.session import small_table
-from starcast.sources.store import Store
+from starcast.sources.store import Store, Version
 
 
 def export_model(
@@ -25,8 +29,7 @@ def export_model(
     """
     spark = ratings.sparkSession
     with scratch_scope(spark), Store(spark, output).new_version() as version:
-        used = [F.lit(value).alias(name) for name, value in asdict(settings).items()]
-        version.write("settings", spark.range(1, numPartitions=1).select(*used))
+        _write_settings(version, settings)
         if ratings.isEmpty():
             return version.write("nodes", small_table(spark, [], NODE_FIELDS))
         model = TreeModel.fit(training_examples(profiles.attach(ratings)), settings)
@@ -38,3 +41,34 @@ def export_model(
         )
         require_row_count(version.write("report", report).first().confirmed_rows, holdout.count(), "confirmed scores")
         return nodes
+
+
+def publish_audited_model(
+    ratings: DataFrame, holdout: DataFrame, profiles: Profiles, output: str, settings: TreeSettings = FULL_SCHEDULE
+) -> DataFrame:
+    """Publish the ``model``, its ``settings``, the holdout's ``scores`` and a ``report``; return the model's ledger.
+
+    Finished trees are kept under ``trees`` while the fit runs, and a rerun goes on from them. The scores come from the
+    model as read back. Without ratings the ledger is empty and there are neither scores nor a report.
+    """
+    spark = ratings.sparkSession
+    with scratch_scope(spark), Store(spark, output).new_version() as version:
+        _write_settings(version, settings)
+        if ratings.isEmpty():
+            return version.write("model/nodes", small_table(spark, [], LEDGER_FIELDS))
+        examples, saved = training_examples(profiles.attach(ratings)), f"{version.path}/model"
+        fit_resumably(examples, [Recipe(settings, FEATURES)], f"{output}/trees")[0].save(saved)
+        model = TreeModel.load(saved)
+        scored = model.score(profiles.attach(holdout)).withColumn("stars", finite_or_null("stars"))
+        report = version.write("scores", scored.select("seq", *PAIR, "stars", "model_prediction")).agg(
+            F.count("model_prediction").alias("scored_rows"),
+            rmse(F.lit(model.forest.base_value)).alias("mean_rmse"),
+            rmse("model_prediction").alias("holdout_rmse"),
+        )
+        require_row_count(version.write("report", report).first().scored_rows, holdout.count(), "scores")
+        return version.read("model/nodes")
+
+
+def _write_settings(version: Version, settings: TreeSettings) -> None:
+    used = [F.lit(value).alias(name) for name, value in asdict(settings).items()]
+    version.write("settings", version.spark.range(1, numPartitions=1).select(*used))

@@ -68,13 +68,14 @@ def start_shift_alerts(
     The day totals are the stream's own state. Only alerts are stored, and one that later events undo is deleted.
     """
     means = ratings.groupBy("business_id").agg(F.avg("stars").alias("train_mean"))
-    fitted = Store(feed.sparkSession, f"{output}/fitted").resume("means", lambda new: new.write("means", means))
-    stored_means, log = fitted.read("means"), ChangeLog(feed.sparkSession, output, SHIFT_ALERTS)
+    store, log = Store(feed.sparkSession, f"{output}/fitted"), ChangeLog(feed.sparkSession, output, SHIFT_ALERTS)
+    fitted = store.resume("means", lambda new: new.write_keyed("means", means, "business_id"))
+    stored_means = fitted.read_keyed("means", "business_id")
 
     def judge(days: DataFrame) -> dict[str, DataFrame]:
         shift = steady(F.col("day_mean") - F.col("train_mean"))
         direction = F.when(shift <= -min_shift, "down").when(shift >= min_shift, "up")
-        judged = lookup(days, stored_means, "business_id", "inner").withColumn("direction", direction)
+        judged = lookup(days, stored_means.rows_for(days), "business_id", "inner").withColumn("direction", direction)
         undone = judged.where("direction IS NULL").join(log.read(SHIFT_ALERTS), SHIFT_ALERTS.key, "left_semi")
         return {"alerts": judged.where("direction IS NOT NULL").unionByName(undone)}
 

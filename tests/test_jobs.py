@@ -16,7 +16,6 @@ from starcast.operators.hybrid import Hybrid
 from starcast.operators.metrics import RowCountMismatch
 from starcast.operators.ratings import usable
 from starcast.operators.similarity import similarity_table
-from starcast.operators.trees import TreeModel
 from starcast.plans.ranking import number_rows
 from starcast.queries import collaborative, jobs, loading, updates
 from starcast.sources import store
@@ -145,7 +144,7 @@ def test_the_pearson_job_resumes_from_its_stored_stages(spark, awkward_dir, outp
         jobs.hybrid_pearson_job(spark, awkward_dir, output, TWO_TREES)
     assert not Store(spark, output).versions()
 
-    monkeypatch.setattr(TreeModel, "fit", stop)
+    monkeypatch.setattr(artifacts, "fit_resumably", stop)
     monkeypatch.setattr(artifacts, "informative_weights", stop)
     scores = jobs.hybrid_pearson_job(spark, awkward_dir, output, TWO_TREES)
     expected = run_sql(collaborative.CF_PEARSON_PREDICTIONS_SQL, awkward_dir).drop_columns("route")
@@ -157,8 +156,8 @@ def test_the_pearson_job_resumes_from_its_stored_stages(spark, awkward_dir, outp
 def test_fingerprints_follow_the_content_and_not_the_order(awkward):
     ratings = awkward.ratings
     changed = ratings.withColumn("stars", F.when(F.col("user_id") == "lone", 1.0).otherwise(F.col("stars")))
-    assert artifacts.fingerprint(ratings, 1) == artifacts.fingerprint(ratings.repartition(3, "user_id"), 1)
-    assert len({artifacts.fingerprint(*inputs) for inputs in ((ratings, 1), (ratings, 2), (changed, 1))}) == 3
+    assert store.fingerprint(ratings, 1) == store.fingerprint(ratings.repartition(3, "user_id"), 1)
+    assert len({store.fingerprint(*inputs) for inputs in ((ratings, 1), (ratings, 2), (changed, 1))}) == 3
 
 
 def test_an_upsert_is_all_or_nothing_and_can_be_repeated(spark, awkward, output, monkeypatch):
@@ -185,10 +184,10 @@ def test_scores_refreshed_in_overlapping_batches_equal_scores_from_scratch(spark
     expected = run_sql(updates.REFRESH_PREDICTIONS_SQL, awkward.folder).select(["seq", "new_prediction"])
     assert_same_rows(refreshed.select("seq", "new_prediction"), expected)
 
-    versions = scores.store.versions()
+    versions = scores.log.store.versions()
     assert_same_rows(scores.apply(feed), refreshed)
-    assert scores.store.versions() == versions
-    assert [version.label == "compacted" for version in versions] == [False, False, True, False]
+    assert scores.log.store.versions() == versions
+    assert [version.label == "compacted" for version in versions] == [True, False, True, False]
 
 
 def test_similarities_refreshed_in_overlapping_batches_equal_a_rebuild(spark, awkward, output):

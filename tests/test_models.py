@@ -6,20 +6,21 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.jobs import model_export
+from starcast.jobs import fitting, model_export
 from starcast.jobs.scoring import predict_delivery
 from starcast.jobs.trials import run_trials, sampling_trials
 from starcast.operators import model_reports
 from starcast.operators.collaborative import CollaborativeFilter
 from starcast.operators.features import FEATURES, USER_FEATURES
+from starcast.operators.hybrid import Hybrid
 from starcast.operators.metrics import RowCountMismatch
 from starcast.operators.segments import segment_users
-from starcast.operators.stacking import leave_one_out
+from starcast.operators.stacking import STACKING_SCHEDULE, leave_one_out
 from starcast.operators.tree_nodes import node_table
 from starcast.operators.trees import FULL_SCHEDULE, TreeModel, TreeSettings, training_examples
-from starcast.queries import catalog, jobs, models
+from starcast.queries import catalog, jobs, models, recommendations
 from starcast.sources.store import Store
-from tests.support import TWENTY_TREES, TWO_TREES, assert_same_rows, frame, rmse_of, with_stars
+from tests.support import TWENTY_TREES, TWO_TREES, assert_same_rows, frame, rmse_of, run_sql, with_stars
 
 
 def standardised(values, basis):
@@ -30,8 +31,11 @@ def standardised(values, basis):
 
 def test_every_query_fits_the_full_schedule_by_default():
     assert FULL_SCHEDULE == TreeSettings() == TreeSettings(800, 6, 0.05, 0.7, 0.6)
-    parameters = [inspect.signature(query).parameters for query in catalog().values()]
-    assert [each["settings"].default for each in parameters if "settings" in each] == [FULL_SCHEDULE] * 14
+    assert (FULL_SCHEDULE.l1, FULL_SCHEDULE.l2) == (1, 0)
+    parameters = {name: inspect.signature(query).parameters for name, query in catalog().items()}
+    defaults = {name: each["settings"].default for name, each in parameters.items() if "settings" in each}
+    assert defaults.pop("stacked_predictions") == STACKING_SCHEDULE
+    assert list(defaults.values()) == [FULL_SCHEDULE] * 16
 
 
 def test_the_whole_job_beats_the_mean(data, output):
@@ -109,10 +113,10 @@ def test_trees_can_be_fitted_to_one_rating_but_not_to_none(awkward):
 def test_trials_are_recorded_and_not_repeated(spark, data, output, monkeypatch):
     trials = sampling_trials(TWO_TREES)
     first = run_trials(data.ratings, data.holdout, data.profiles, trials[:2], output).orderBy("trial").collect()
-    fitted, fit = [], TreeModel.fit
-    monkeypatch.setattr(TreeModel, "fit", lambda examples, settings: fitted.append(settings) or fit(examples, settings))
+    fitted, boost = [], fitting.boost
+    monkeypatch.setattr(fitting, "boost", lambda examples, recipes: fitted.extend(recipes) or boost(examples, recipes))
     rows = frame(models.model_parameter_trials(spark, data.folder, output, TWO_TREES)).sort_values("trial")
-    assert fitted == trials[2:]
+    assert [recipe.settings for recipe in fitted] == trials[2:]
     assert list(rows.hybrid_rmse[:2]) == [row.hybrid_rmse for row in first]
     assert list(zip(rows.row_share, rows.feature_share, strict=True)) == [(0.6, 0.6), (0.7, 0.6), (0.7, 0.7)]
     assert list(rows[rows.is_best].index) == [rows.hybrid_rmse.idxmin()]
@@ -168,12 +172,28 @@ def test_leave_one_out_scores_equal_refitting_without_each_rating(awkward):
 
 
 def test_stacking_beats_collaborative_filtering(spark, data):
-    rows = with_stars(models.stacked_predictions(spark, data.folder, TWENTY_TREES), data.holdout)
+    rows = with_stars(models.stacked_predictions(spark, data.folder), data.holdout)
     assert np.isfinite(rows.prediction).all()
     assert rmse_of(rows, "cf_prediction") == pytest.approx(rmse_of(frame(data.cf_scores), "cf_prediction"))
     assert rmse_of(rows, "prediction") < rmse_of(rows, "cf_prediction")
 
 
+@pytest.mark.parametrize("tables", ["data", "awkward"])
+def test_hybrid_recommendations_are_the_best_of_all_candidates(spark, tables, request):
+    inputs = request.getfixturevalue(tables)
+    listed = frame(recommendations.hybrid_recommendation_job(spark, inputs.folder, settings=TWO_TREES))
+    candidates = spark.createDataFrame(run_sql(recommendations.OPEN_CANDIDATES_SQL, inputs.folder))
+    scored = frame(Hybrid.fit(inputs.ratings, inputs.profiles, TWO_TREES).score(candidates))
+    by_user = scored.sort_values("prediction", ascending=False).groupby("user_id")
+    ranked = scored.assign(place=by_user.cumcount() + 1, candidate_count=by_user.user_id.transform("size"))
+    assert len(listed) == (ranked.place <= 10).sum()
+    for key in (["user_id", "place"], ["user_id", "business_id"]):
+        both = listed.merge(ranked, on=[*key, "candidate_count"], validate="1:1")
+        assert len(both) == len(listed) and np.allclose(both.prediction_x, both.prediction_y, atol=1e-9, rtol=0)
+    in_order = listed.sort_values(["user_id", "prediction", "business_id"], ascending=[True, False, True])
+    assert (in_order.groupby("user_id").cumcount() + 1 == in_order.place).all()
+
+
 def test_contributions_add_up_to_the_prediction(spark, data):
     rows = with_stars(models.model_prediction_attributions(spark, data.folder, TreeSettings(trees=4)), data.holdout)
     contributions = rows[[f"{name}_contribution" for name in FEATURES]]

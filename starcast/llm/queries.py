@@ -1,7 +1,8 @@
 """The text operators on a data folder: each query is a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic) and ``pages``
-(page_id, url) as Parquet. Where SQL can state a result, the ``*_SQL`` constant next to the query does so for DuckDB.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic), ``pages``
+(page_id, url) and ``embeddings`` (vec_id, embedding) as Parquet. Where SQL can state a result, the ``*_SQL`` constant
+next to the query does so for DuckDB. The reports at the end take DataFrames in place of a folder.
 """
 
 import warnings
@@ -10,10 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.bpe import BytePairCodec
+from starcast.llm.digests import id_digests
 from starcast.llm.exact_dedup import exact_duplicates
 from starcast.llm.expressions import hex64
 from starcast.llm.language_id import fit_languages
+from starcast.llm.nearest_neighbors import OneBitIndex
 from starcast.llm.packing import pack, token_pieces
+from starcast.llm.prefix_trie import PrefixTrie
 from starcast.llm.pseudonyms import pseudonymize_documents
 from starcast.llm.simhash import near_duplicates
 from starcast.llm.tokenizing import load_tokenizer
@@ -137,5 +141,18 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "family")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector the 20 others found to have the largest inner product with it."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return OneBitIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def prefix_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """The rows of ``PrefixTrie.expand`` for these conversations, with a digest of the ids of those that end at each."""
+    trie = PrefixTrie.empty(turns.sparkSession).insert(turns, conv_ids)
+    prefixes = trie.expand().join(id_digests(trie.endings(), "prefix", "conv_id"), "prefix", "left")
+    return prefixes.withColumn("ends_sha256", F.coalesce("sha256", F.sha2(F.lit(""), 256))).drop("prefix", "sha256")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold

@@ -10,7 +10,7 @@ from starcast.session import small_table
 # Names that the operators use for their own columns.
 CLASHING = (
     "anchor chunk count document fingerprint first hash host judgement kept key label length number offset path place "
-    "recipe root row row_count score sequence_id _salt"
+    "recipe root row row_count score sequence_id _salt angles code digest node norm position rank start tile tokens"
 ).split()
 
 # Made-up texts that tokenizers and splitters tend to get wrong.
@@ -44,7 +44,7 @@ def documents(spark: SparkSession, rows) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("extra") for name in CLASHING})
+    return rows.withColumns({name: F.lit("extra") for name in CLASHING if name not in rows.columns})
 
 
 def python_nodes(rows: DataFrame) -> list[str]:

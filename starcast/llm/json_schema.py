@@ -1,92 +1,233 @@
-"""Validating JSON values against JSON Schemas, both given as variant columns.
-
-The keywords are ``type``, ``enum``, ``minimum``, ``maximum``, ``minLength``, ``maxLength``, ``minItems``,
-``maxItems``, ``items``, ``required``, ``properties`` and ``additionalProperties``, nested to any depth. Others are
-ignored. Schemas are data here, so the plan is the same for ten tools and for a million.
+"""Validating JSON values against JSON Schemas, both given as variant columns parsed from canonical text.
+
+=========  ===========================================================================================
+any value  ``type``, ``enum``, ``const``, ``allOf``, ``anyOf``, ``oneOf``, ``not``, ``if``, and ``$ref``
+numbers    ``minimum``, ``maximum``, ``exclusiveMinimum``, ``exclusiveMaximum``, ``multipleOf``
+strings    ``minLength``, ``maxLength``, ``pattern``
+arrays     ``minItems``, ``maxItems``, ``uniqueItems``, ``prefixItems``, ``items``
+objects    ``minProperties``, ``maxProperties``, ``required``, ``properties``, ``additionalProperties``
+=========  ===========================================================================================
+
+Numbers are compared as doubles, patterns are Java's, and references are pointers into the same schema. Nothing passes
+unchecked: a value that meets any other rule, or one of these in a form that cannot be applied, has the breach
+``unsupported_keyword``. Schemas are data here, so the plan is the same for ten tools and for a million.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starcast.llm.expressions import let
 
-_STATE = "struct<pending: array<struct<path: string, value: variant, schema: variant>>, found: array<string>>"
-_FIELDS, _ITEMS = "map<string, variant>", "array<variant>"
+# Keywords that describe values or hold parts for other keywords, and demand nothing themselves.
+ANNOTATIONS = (
+    "$comment $defs $id $schema contentEncoding contentMediaType default definitions deprecated description "
+    "discriminator else examples format readOnly then title writeOnly"
+).split()
+_CHOICES = ("anyOf", "oneOf", "not", "if")
+_DEEPEST_VALUE = 1_000
 # JSON types by the first character of a value; all others start numbers.
 _TYPE_BY_START = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
+# A scope names the branches of choices that a check lies in, outermost first. A finding with ``branches`` is a choice,
+# which is judged once all that lies in these scopes has been.
+_CHECKS = "array<struct<scope: string, path: string, value: variant, schema: variant, refs: array<string>>>"
+_FINDINGS = "array<struct<scope: string, keyword: string, path: string, branches: array<string>>>"
+_STATE = f"struct<pending: {_CHECKS}, found: {_FINDINGS}>"
+_FIELDS, _ITEMS = "map<string, variant>", "array<variant>"
+
 
 def violations(value: Column, schema: Column, is_exempt: Callable[[Column], Column]) -> Column:
-    """The sorted breaches of the schema as ``keyword:path``, such as ``type:$.filters[0].year``.
+    """The sorted, distinct breaches of the schema as ``keyword:path``, such as ``type:$.filters[0].year``.
 
-    Values for whose JSON text ``is_exempt`` holds fit any schema. A null value or schema has no breaches.
+    A choice such as ``anyOf`` is one breach, whatever is wrong in its branches. Values for whose JSON text
+    ``is_exempt`` holds fit any schema. A null value or schema has no breaches.
     """
 
-    def needs_check(node: Column) -> Column:
-        return node["schema"].isNotNull() & node["value"].isNotNull() & ~is_exempt(F.to_json(node["value"]))
+    def advance(state: Column, step: Column) -> Column:
+        def opened(check: Column, place: Column) -> Column:
+            text, rules = F.to_json(check["value"]), F.coalesce(_as(check["schema"], _FIELDS), F.create_map())
+            name = F.concat_ws(".", check["scope"], step.cast("string"), place.cast("string"))
+            return check.withField("text", text).withField("rules", rules).withField("name", name)
+
+        def matters(node: Column) -> Column:
+            def refutes(found: Column) -> Column:
+                return found["branches"].isNull() & (found["scope"] != "") & node["scope"].startswith(found["scope"])
+
+            return ~is_exempt(node["text"]) & ((node["scope"] == "") | ~F.exists(state["found"], refutes))
 
-    def descend(state: Column, _: Column) -> Column:
         def visit(level: Column) -> Column:
-            found = F.concat(state["found"], F.flatten(F.transform(level, _own_violations)))
-            return F.struct(F.flatten(F.transform(level, _children)), found).cast(_STATE)
-
-        return let(F.filter(state["pending"], needs_check), visit)
-
-    # One level of nesting is checked per step, and no value has more levels than opening brackets.
-    steps = F.sequence(F.lit(0), F.coalesce(F.regexp_count(F.to_json(value), F.lit(r"[\[{]")), F.lit(0)))
-    start = F.struct(F.array(_node(F.lit("$"), value, schema)), F.array()).cast(_STATE)
-    return F.sort_array(F.aggregate(steps, start, descend)["found"])
-
-
-def _own_violations(node: Column) -> Column:
-    path, value, schema = node["path"], node["value"], node["schema"]
-
-    def check(text: Column) -> Column:
-        starts = F.create_map(*[F.lit(part) for entry in _TYPE_BY_START.items() for part in entry])
-        kind = F.coalesce(F.try_element_at(starts, F.substring(text, 1, 1)), F.lit("number"))
-        number = F.when(kind == "number", _get(value, "", "double"))
-        length = F.when(kind == "string", F.length(_get(value, "", "string")))
-        count = F.array_size(_get(value, "", _ITEMS))
-        kinds = F.array(kind, F.when(number == F.rint(number), "integer").otherwise(kind))
-        allowed = F.coalesce(_get(schema, ".type", "array<string>"), F.array(_get(schema, ".type", "string")))
-        breached = {
-            "forbidden": F.to_json(schema) == "false",
-            "type": ~F.arrays_overlap(kinds, allowed),
-            "enum": ~F.exists(_get(schema, ".enum", _ITEMS), lambda option: F.to_json(option) == text),
-            "minimum": number < _get(schema, ".minimum", "double"),
-            "maximum": number > _get(schema, ".maximum", "double"),
-            "minLength": length < _get(schema, ".minLength", "bigint"),
-            "maxLength": length > _get(schema, ".maxLength", "bigint"),
-            "minItems": count < _get(schema, ".minItems", "bigint"),
-            "maxItems": count > _get(schema, ".maxItems", "bigint"),
+            found = F.flatten(F.transform(level, lambda node: _findings(node, schema)))
+            pending = F.flatten(F.transform(level, lambda node: _further_checks(node, schema)))
+            return F.struct(_with_schema(pending), F.concat(state["found"], found)).cast(_STATE)
+
+        level = F.filter(F.transform(state["pending"], opened), matters)
+        return F.when(F.size(state["pending"]) == 0, state).otherwise(let(level, visit))
+
+    # A step goes one level into the value or follows one keyword, and no keyword is followed twice on one level.
+    levels = F.least(F.regexp_count(F.to_json(value), F.lit(r"[\[{]")), F.lit(_DEEPEST_VALUE)) + 1
+    detours = F.regexp_count(F.to_json(schema), F.lit(rf'"(?:\$ref|allOf|{"|".join(_CHOICES)})":'))
+    steps = F.sequence(F.lit(1), levels * (2 * detours + 1))
+    start = F.struct(F.array(F.struct(F.lit(""), F.lit("$"), value, schema, F.array())), F.array()).cast(_STATE)
+    standing = F.aggregate(F.reverse(F.aggregate(steps, start, advance)["found"]), F.array().cast(_FINDINGS), _judge)
+    breaches = F.filter(standing, lambda found: found["scope"] == "")
+    named = F.transform(breaches, lambda found: F.concat_ws(":", found["keyword"], found["path"]))
+    return F.when(value.isNull() | schema.isNull(), F.array()).otherwise(F.sort_array(F.array_distinct(named)))
+
+
+def _findings(node: Column, root: Column) -> Column:
+    def finding(keyword: Column, path: Column = node["path"], branches: Column | None = None) -> Column:
+        # What cannot be checked is reported from within any branch.
+        scope = F.when(keyword == "unsupported_keyword", "").otherwise(node["scope"])
+        return F.array(F.struct(scope, keyword, path, F.lit(branches))).cast(_FINDINGS)
+
+    def of_rule(keyword: Column, rule: Column) -> Column:
+        def absent(name: Column) -> Column:
+            return finding(keyword, F.concat_ws(".", node["path"], name))
+
+        def scope_of(_: Column, branch: Column) -> Column:
+            return _scope(node, keyword, branch)
+
+        def outcome(holds: Column) -> Column:
+            return F.when(holds, F.array()).when(~holds, finding(keyword))
+
+        names, present = _as(rule, "array<string>"), F.map_keys(_as(node["value"], _FIELDS))
+        branches = F.transform(_branches(node, keyword, rule), scope_of)
+        found = (
+            F.when(keyword == "required", F.flatten(F.transform(F.array_except(names, F.nvl(present, names)), absent)))
+            .when(keyword.isin(*_CHOICES), F.when(branches.isNotNull(), finding(keyword, branches=branches)))
+            .otherwise(let(_holds(node, keyword, rule, root), outcome))
+        )
+        return F.coalesce(found, finding(F.lit("unsupported_keyword"), F.concat_ws(":", keyword, node["path"])))
+
+    of_rules = F.flatten(F.zip_with(F.map_keys(node["rules"]), F.map_values(node["rules"]), of_rule))
+    forbids_all = (F.size(node["rules"]) == 0) & (F.to_json(node["schema"]) == "false")
+    return F.when(forbids_all, finding(F.lit("forbidden"))).otherwise(of_rules)
+
+
+def _holds(node: Column, keyword: Column, rule: Column, root: Column) -> Column:
+    """Whether the value itself keeps the rule; null if the rule cannot be applied."""
+    value, text, limit, wording = node["value"], node["text"], _as(rule, "double"), _as(rule, "string")
+    by_start = _case(F.substring(text, 1, 1), {start: F.lit(kind) for start, kind in _TYPE_BY_START.items()})
+    # Spark prints a number that is too large for a double as a string.
+    is_huge = text.endswith('Infinity"') & (F.schema_of_variant(value) == "DOUBLE")
+    number, items, length = _as(value, "double"), _as(value, _ITEMS), F.length(_as(value, "string"))
+    fields, quotient = F.size(_as(value, _FIELDS)), F.try_divide(number, limit)
+    distinct_items = F.array_distinct(F.transform(items, lambda item: F.to_json(item)))
+    is_pattern = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), wording).isNotNull()
+
+    def for_kind(kind: Column) -> Column:
+        kinds = F.array(kind, F.when((kind == "number") & (number == F.rint(number)), "integer").otherwise(kind))
+        rules = {
+            "type": F.arrays_overlap(kinds, F.coalesce(_as(rule, "array<string>"), F.array(wording))),
+            "enum": F.exists(_as(rule, _ITEMS), lambda option: F.to_json(option) == text),
+            "const": F.to_json(rule) == text,
+            "$ref": F.when(_target(node, rule, root).isNotNull(), True),
+            "allOf": F.when(_as(rule, _ITEMS).isNotNull(), True),
+            "items": F.when(_as(rule, _ITEMS).isNull(), True),
+            "minimum": (kind != "number") | (number >= limit),
+            "maximum": (kind != "number") | (number <= limit),
+            "exclusiveMinimum": F.when(F.schema_of_variant(rule) != "BOOLEAN", (kind != "number") | (number > limit)),
+            "exclusiveMaximum": F.when(F.schema_of_variant(rule) != "BOOLEAN", (kind != "number") | (number < limit)),
+            "multipleOf": (kind != "number") | (F.abs(quotient - F.rint(quotient)) <= 1e-15 * F.abs(quotient)),
+            "minLength": (kind != "string") | (length >= limit),
+            "maxLength": (kind != "string") | (length <= limit),
+            "pattern": (kind != "string") | F.when(is_pattern, F.regexp_like(_as(value, "string"), wording)),
+            "minItems": (kind != "array") | (F.size(items) >= limit),
+            "maxItems": (kind != "array") | (F.size(items) <= limit),
+            "uniqueItems": (kind != "array") | (wording == "false") | (F.size(distinct_items) == F.size(items)),
+            "minProperties": (kind != "object") | (fields >= limit),
+            "maxProperties": (kind != "object") | (fields <= limit),
         }
-        return F.array(*[F.when(breach, F.concat(F.lit(f"{keyword}:"), path)) for keyword, breach in breached.items()])
+        return _case(keyword, rules)
+
+    kind = F.coalesce(F.when(~is_huge, by_start), F.lit("number"))
+    is_idle = keyword.isin(*ANNOTATIONS, "properties", "additionalProperties", "prefixItems") | keyword.startswith("x-")
+    return is_idle | let(kind, for_kind)
 
-    absent = F.array_except(_get(schema, ".required", "array<string>"), F.map_keys(_get(value, "", _FIELDS)))
-    required = F.transform(absent, lambda name: F.concat(F.lit("required:"), path, F.lit("."), name))
-    return F.array_compact(F.concat(let(F.to_json(value), check), F.coalesce(required, F.array())))
 
+def _further_checks(node: Column, root: Column) -> Column:
+    """The value's fields and items with their schemas, and the value itself with each schema that a keyword adds."""
+    scope, path, value, rules, refs = (node[name] for name in ("scope", "path", "value", "rules", "refs"))
 
-def _children(node: Column) -> Column:
-    path, value, schema = node["path"], node["value"], node["schema"]
+    def fields(declared: Column) -> Column:
+        def field(entry: Column) -> Column:
+            schema = F.coalesce(F.try_element_at(declared, entry["key"]), _rule(node, "additionalProperties"))
+            return F.struct(scope, F.concat_ws(".", path, entry["key"]), entry["value"], schema, F.array())
 
-    def field(entry: Column) -> Column:
-        declared = F.try_element_at(_get(schema, ".properties", _FIELDS), entry["key"])
-        applying = F.coalesce(declared, _get(schema, ".additionalProperties", "variant"))
-        return _node(F.concat(path, F.lit("."), entry["key"]), entry["value"], applying)
+        return F.transform(F.map_entries(_as(value, _FIELDS)), field).cast(_CHECKS)
 
     def item(element: Column, place: Column) -> Column:
-        return _node(F.format_string("%s[%d]", path, place), element, _get(schema, ".items", "variant"))
+        schema = F.coalesce(F.get(_as(_rule(node, "prefixItems"), _ITEMS), place), _rule(node, "items"))
+        return F.struct(scope, F.concat(path, F.lit("["), place, F.lit("]")), element, schema, F.array())
+
+    def added(keyword: Column, rule: Column) -> Column:
+        def branch(schema: Column, number: Column) -> Column:
+            own = F.when(keyword == "allOf", scope).otherwise(_scope(node, keyword, number))
+            return F.struct(own, path, value, schema, refs)
+
+        followed = F.struct(scope, path, value, _target(node, rule, root), F.array_append(refs, _as(rule, "string")))
+        checks = F.when(keyword == "$ref", F.array(followed).cast(_CHECKS)).when(
+            keyword.isin("allOf", *_CHOICES), F.transform(_branches(node, keyword, rule), branch).cast(_CHECKS)
+        )
+        return F.coalesce(checks, F.array())
+
+    parts = (
+        F.when(node["text"].startswith("{"), let(_as(_rule(node, "properties"), _FIELDS), fields))
+        .when(node["text"].startswith("["), F.transform(_as(value, _ITEMS), item).cast(_CHECKS))
+        .otherwise(F.array())
+    )
+    return F.concat(parts, F.flatten(F.zip_with(F.map_keys(rules), F.map_values(rules), added)))
+
+
+def _judge(standing: Column, found: Column) -> Column:
+    """Add a finding to those that stand, unless it is a choice that its branches satisfy."""
+
+    def satisfy(passes: Column) -> Column:
+        count = F.size(F.array_remove(passes, False))
+        consequence = F.when(F.get(passes, 0), F.get(passes, 1)).otherwise(F.get(passes, 2))
+        return _case(found["keyword"], {"anyOf": count > 0, "oneOf": count == 1, "not": count == 0, "if": consequence})
+
+    passes = F.transform(found["branches"], lambda scope: ~F.array_contains(standing["scope"], scope))
+    is_satisfied = found["branches"].isNotNull() & let(passes, satisfy)
+    return F.when(is_satisfied, standing).otherwise(F.concat(standing, F.array(found)))
+
+
+def _branches(node: Column, keyword: Column, rule: Column) -> Column:
+    single = {"not": F.array(rule), "if": F.array(rule, _rule(node, "then"), _rule(node, "else"))}
+    return _case(keyword, single).otherwise(_as(rule, _ITEMS))
+
+
+def _target(node: Column, rule: Column, root: Column) -> Column:
+    """The schema that a reference points to; null if there is none, or if it has led back to itself on this value."""
+
+    def enter(schema: Column, escaped: Column) -> Column:
+        name = F.regexp_replace(F.regexp_replace(escaped, "~1", "/"), "~0", "~")
+        by_place = F.get(_as(schema, _ITEMS), name.try_cast("int"))
+        return F.coalesce(F.try_element_at(_as(schema, _FIELDS), name), by_place)
+
+    pointer = _as(rule, "string")
+    found = F.aggregate(F.regexp_extract_all(pointer, F.lit("/([^/]*)"), 1), root, enter)
+    return F.when(pointer.rlike("^#(/|$)") & ~F.array_contains(node["refs"], pointer), found)
+
+
+def _with_schema(checks: Column) -> Column:
+    return F.filter(checks, lambda check: check["schema"].isNotNull())
+
+
+def _scope(node: Column, keyword: Column, branch: Column) -> Column:
+    return F.concat(node["name"], keyword, branch, F.lit("/"))
+
 
-    fields = F.transform(F.map_entries(_get(value, "", _FIELDS)), field)
-    return F.coalesce(fields, F.transform(_get(value, "", _ITEMS), item), F.array())
+def _rule(node: Column, keyword: str) -> Column:
+    return F.try_element_at(node["rules"], F.lit(keyword))
 
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+def _case(key: Column, outcomes: Mapping[str, Column]) -> Column:
+    return reduce(lambda chain, name: chain.when(key == name, outcomes[name]), outcomes, F)
 
 
-def _get(value: Column, member: str, kind: str) -> Column:
-    return F.try_variant_get(value, f"${member}", kind)
+def _as(value: Column, kind: str) -> Column:
+    return F.try_variant_get(value, "$", kind)

@@ -4,14 +4,15 @@ A message has ``conv_id``, ``turn``, ``role`` and ``text``. It may make ``tool_c
 and ``arguments`` (JSON text), or answer the call named in ``tool_call_id``. An argument of the form
 ``{"$result": "<id>"}`` stands for the result of another call of the conversation, which therefore has to come first.
 
-Linking and ordering work on ids alone, and the texts cross the network once. No step gathers a conversation in one
-task, so a conversation may have any length.
+Linking and ordering work on ids alone, and the texts cross the network once. No step gathers a long conversation in
+one task, so a conversation may have any length.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.expressions import let
+from starcast.llm.call_order import ROW_REFERENCES, order_calls
+from starcast.llm.canonical_json import STRING, canonical
 from starcast.llm.json_schema import violations
 from starcast.plans.joins import lookup
 from starcast.plans.ranking import number_within
@@ -20,32 +21,31 @@ from starcast.plans.scratch import materialize
 CALLS = "array<struct<id: string, name: string, arguments: string>>"
 MESSAGE, CALL, RESULT = "message", "call", "result"
 
-_REFERENCE = r'\{"\$result":("(?:[^"\\]++|\\.)*+")\}'
+_REFERENCE = rf'\{{"\$result":({STRING})\}}'
 
 
-def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
+def link_tool_calls(messages: DataFrame, tools: DataFrame, row_references: int = ROW_REFERENCES) -> DataFrame:
     """One row per message, call and result, in an order in which nothing precedes what it needs.
 
     ``tools`` has a ``name`` and ``parameters``, the JSON Schema of the arguments; of several for one name the
     greatest text counts. The result has ``conv_id``, ``position`` (from 0), ``turn``, ``kind``, ``call_id``, ``tool``,
-    ``json``, ``problems`` and ``row_count``. The JSON has sorted keys and no spare white space or trailing zeros.
+    ``json`` (see ``canonical_json``), ``problems`` and ``row_count``. ``row_references`` changes only the plan.
 
     Entries keep the order of the log, except that a result follows its call at once and a call follows the results
-    that it uses. Null turns come last, and a hash of the content orders equal turns. Identical rows are one entry,
-    counted in ``row_count``. Null is a conversation like any other, but as a call's id it links nothing. Texts stay
-    whole and null stays null. Other columns are ignored, the two tool columns may be absent, and either table may
-    be empty. Nothing is dropped; ``problems`` names what is wrong with an entry:
+    that it uses, unless these depend on it in turn. Null turns come last, and a hash of the content orders equal
+    turns. Identical rows are one entry, counted in ``row_count``. Null is a conversation like any other, but as a
+    call's id it links nothing. Texts stay whole and null stays null. Other columns are ignored, the two tool columns
+    may be absent, and either table may be empty. Nothing is dropped; ``problems`` names what is wrong with an entry:
 
     - calls: ``missing_id``, ``duplicate_id``, ``missing_result``, ``unknown_reference``, ``cyclic_reference``,
       ``unknown_tool``, ``malformed_schema``, ``malformed_arguments``, and the breaches of the schema;
-    - results: ``orphan_result`` and ``duplicate_result``.
+    - results: ``orphan_result``, ``duplicate_result``, and ``unparsed_json`` for a text in brackets or braces that is
+      embedded as a string, because it is malformed or beyond the parser's limits.
     """
     entries = _entries(messages)
     outline = materialize(_outline(entries, tools))
     links = materialize(_links(outline))
-    ranks, reference_problems = _rank_calls(outline, links)
-    known = links.join(ranks, "link", "left").join(reference_problems, "link", "left")
-    linked = lookup(outline.drop("needs"), materialize(known), "link")
+    linked = lookup(outline.drop("needs"), materialize(_with_order(links, outline, row_references)), "link")
 
     is_call, is_result = F.col("kind") == CALL, F.col("kind") == RESULT
     owns_id, has_call = F.col("place").eqNullSafe(F.col("call_place")), F.col("call_place").isNotNull()
@@ -53,19 +53,20 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         missing_id=is_call & ~has_call,
         duplicate_id=is_call & has_call & ~owns_id,
         missing_result=owns_id & F.col("result_place").isNull(),
-        unknown_reference=owns_id & F.col("unknown_reference"),
-        cyclic_reference=owns_id & F.col("cyclic_reference"),
+        unknown_reference=owns_id & F.col("is_dangling"),
+        cyclic_reference=owns_id & F.col("is_cyclic"),
         orphan_result=is_result & ~has_call,
         duplicate_result=is_result & (F.col("place") != F.col("result_place")),
     )
     moves = owns_id | (is_result & has_call)
     leader = F.when(moves, F.col("call_place")).otherwise(F.col("place"))
-    rank = F.coalesce(F.when(moves, F.col("rank")), _rank(leader, F.lit(0)))
+    anchor = F.coalesce(F.when(moves, F.col("anchor")), leader).alias("anchor")
+    depth = F.coalesce(F.when(moves, F.col("depth")), F.lit(0)).alias("depth")
     ordered = linked.select(
         "conversation",
         "place",
         "entry_hash",
-        F.struct(rank.alias("rank"), leader.alias("leader"), is_result.alias("answers"), "place").alias("order"),
+        F.struct(anchor, depth, leader.alias("leader"), is_result.alias("answers"), "place").alias("order"),
         F.when(is_result, F.col("called_tool")).alias("called_tool"),
         F.concat(link_problems, "problems").alias("problems"),
         "row_count",
@@ -75,15 +76,17 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         *[F.first(name).alias(name) for name in ("turn", "kind", "role", "call_id", "tool", "body")]
     )
     placed = bodies.join(numbered, ["conversation", "place"]).withColumn("tool", F.coalesce("tool", "called_tool"))
-    return placed.select(
+    body, content = F.col("body"), F.col("content")
+    is_bracketed = (F.col("kind") != MESSAGE) & body.rlike(r"(?s)^\s*[\[{].*[\]}]\s*$")
+    return placed.withColumn("content", F.when(is_bracketed, canonical(body))).select(
         "conversation.conv_id",
         (F.col("position") - 1).alias("position"),
         "turn",
         "kind",
         "call_id",
         "tool",
-        _canonical_json().alias("json"),
-        "problems",
+        _entry_json(content).alias("json"),
+        F.concat("problems", _named(unparsed_json=is_result & content.isNull() & is_bracketed)).alias("problems"),
         "row_count",
     )
 
@@ -132,11 +135,13 @@ def _entries(messages: DataFrame) -> DataFrame:
 
 def _outline(entries: DataFrame, tools: DataFrame) -> DataFrame:
     """The distinct entries without their texts, with what is wrong with a call's arguments and the ids it ``needs``."""
-    parameters = F.coalesce(F.max("parameters"), F.lit("{}")).alias("parameters")
-    schemas = materialize(tools.groupBy(F.col("name").alias("tool")).agg(parameters))
-    calls = lookup(entries.where(F.col("kind") == CALL), schemas, "tool")
-    parsed = calls.withColumns({"arguments": _strict_json(F.col("body")), "schema": _strict_json(F.col("parameters"))})
-    arguments, schema, is_known = F.col("arguments"), F.col("schema"), F.col("parameters").isNotNull()
+    texts = tools.groupBy(F.col("name").alias("tool")).agg(F.coalesce(F.max("parameters"), F.lit("{}")).alias("text"))
+    schemas = texts.select("tool", F.lit(True).alias("is_known"), canonical(F.col("text")).alias("parameters"))
+    calls = lookup(entries.where(F.col("kind") == CALL), materialize(schemas), "tool")
+    parsed = calls.withColumns(
+        {"arguments": F.try_parse_json(canonical(F.col("body"))), "schema": F.try_parse_json("parameters")}
+    )
+    arguments, schema, is_known = F.col("arguments"), F.col("schema"), F.col("is_known").isNotNull()
     problems = F.concat(
         _named(
             unknown_tool=~is_known, malformed_schema=is_known & schema.isNull(), malformed_arguments=arguments.isNull()
@@ -162,81 +167,46 @@ def _links(outline: DataFrame) -> DataFrame:
     return calls.join(first(RESULT).hint("shuffle_hash"), "link", "left")
 
 
-def _rank_calls(outline: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``rank`` of each call that has to move, and per call whether it has unknown or cyclic references.
+def _with_order(links: DataFrame, outline: DataFrame, row_references: int) -> DataFrame:
+    """Add the columns of ``order_calls``, and ``is_dangling`` if a call needs an id that no call has."""
+    wishes = outline.select("conversation", "link", "place", "entry_hash", F.explode("needs").alias("id"))
+    wishes = lookup(wishes, links, "link", "inner").where("place = call_place")
+    edge_hash, wanted = F.xxhash64("entry_hash", "id").alias("edge_hash"), _link(F.col("link.conv_id"), F.col("id"))
+    wishes = wishes.select("conversation", "place", edge_hash, wanted.alias("link"))
+    references = materialize(lookup(wishes, links.selectExpr("link", "call_place AS needed"), "link").drop("link"))
 
-    A rank is a place in the log and a depth behind it. A call that does not rank behind one that it needs moves
-    there and passes the push on, so a log that is already in order takes one pass, however long its chains. The
-    ``chain`` of calls that pushed a call tells when a push returns to where it has been, which stops it.
-    """
-    wishes = outline.select("link", "place", "entry_hash", F.explode("needs").alias("needed"))
-    wishes = lookup(wishes, links, "link", "inner").where(F.col("place") == F.col("call_place"))
-    needed = _link(F.col("link.conv_id"), F.col("needed")).alias("needed")
-    edge_hash = F.xxhash64("entry_hash", "needed").alias("edge_hash")
-    edges = materialize(wishes.select("link", edge_hash, needed, _rank(F.col("place"), F.lit(0)).alias("logged")))
-
-    call_id = F.col("link.call_id")
-    logged = links.select("link", _rank(F.col("call_place"), F.lit(0)).alias("rank"))
-    pushing, ranks = logged.withColumn("chain", F.array(call_id)), logged.limit(0)
-    while True:
-        pushes = lookup(edges, pushing.withColumnRenamed("link", "needed"), "needed", "inner")
-        pushes = pushes.where((F.col("rank") >= F.col("logged")) & ~F.array_contains("chain", call_id))
-        behind = _rank(F.col("rank.place"), F.col("rank.depth") + 1).alias("rank")
-        push = F.max(F.struct(behind, F.array_append("chain", call_id).alias("chain"))).alias("push")
-        strongest = pushes.groupBy("link").agg(push).join(ranks, "link", "left")
-        pushing = materialize(strongest.where("rank IS NULL OR push.rank > rank").select("link", "push.*"))
-        if pushing.isEmpty():
-            break
-        ranks = materialize(ranks.union(pushing.drop("chain")).groupBy("link").agg(F.max("rank").alias("rank")))
-
-    final = logged.union(ranks).groupBy(F.col("link").alias("needed")).agg(F.max("rank").alias("needed_rank"))
-    judged = lookup(lookup(edges, ranks, "link"), final, "needed", like=edges)
-    return ranks, judged.groupBy("link").agg(
-        F.bool_or(F.isnull("needed_rank")).alias("unknown_reference"),
-        F.bool_or(F.col("needed_rank") >= F.coalesce("rank", "logged")).alias("cyclic_reference"),
-    )
+    call = ["conversation", "place"]
+    dangling = references.where("needed IS NULL").select(*call, F.lit(True).alias("is_dangling")).distinct()
+    irregular = order_calls(references.where("needed IS NOT NULL"), row_references).join(dangling, call, "full")
+    placed = links.withColumns({"conversation": F.struct("link.conv_id"), "place": F.col("call_place")})
+    return placed.join(irregular, call, "left").drop(*call)
 
 
-def _canonical_json() -> Column:
-    """Arguments and results that are JSON objects or arrays are embedded in canonical form, other texts as strings."""
+def _entry_json(content: Column) -> Column:
+    """Arguments and results that have a canonical ``content`` are embedded as that, and other texts as strings."""
 
-    def serialize(**fields: Column) -> Column:
-        members = [value.alias(name) for name, value in sorted(fields.items())]
+    def serialize(*members: Column | str) -> Column:
         return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
     body, kind = F.col("body"), F.col("kind")
-    parsed = F.coalesce(F.when(body.rlike(r"^\s*[\[{]"), _strict_json(body)), body.cast("variant"))
-    shared = {"role": F.col("role"), "type": kind}
-    tool = {"id": F.col("call_id"), "name": F.col("tool")}
-    return (
-        F.when(kind == CALL, serialize(arguments=parsed, **tool, **shared))
-        .when(kind == RESULT, serialize(content=parsed, **tool, **shared))
-        .otherwise(serialize(content=body, **shared))
-    )
-
+    shared = "role", kind.alias("type")
+    tool = F.col("call_id").alias("id"), F.col("tool").alias("name"), *shared
 
-def _strict_json(text: Column) -> Column:
-    """The text as a variant if it is one JSON value and nothing more, else null.
+    def tool_entry(key: str) -> Column:
+        embedded = F.concat(F.lit(f'{{"{key}":'), content, F.lit(","), F.substr(serialize(*tool), F.lit(2)))
+        return F.when(content.isNotNull(), embedded).otherwise(serialize(body.alias(key), *tool))
 
-    Spark's parser stops after the first value and would lose the rest, so it is made to read on to an end mark.
-    """
-    mark = F.md5(text)
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
-    return let(framed, lambda pair: F.when(_member(pair, 1, "string") == mark, _member(pair, 0, "variant")))
-
-
-def _member(array: Column, place: int, kind: str) -> Column:
-    return F.try_variant_get(array, f"$[{place}]", kind)
+    return (
+        F.when(kind == CALL, tool_entry("arguments"))
+        .when(kind == RESULT, tool_entry("content"))
+        .otherwise(serialize(body.alias("content"), *shared))
+    )
 
 
 def _link(conv_id: Column, call_id: Column) -> Column:
     return F.struct(conv_id.alias("conv_id"), call_id.alias("call_id"))
 
 
-def _rank(place: Column, depth: Column) -> Column:
-    return F.struct(place.alias("place"), depth.alias("depth"))
-
-
 def _named(**conditions: Column) -> Column:
     """The names of the conditions that hold."""
     return F.array_compact(F.array(*[F.when(condition, name) for name, condition in conditions.items()]))

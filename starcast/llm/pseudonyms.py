@@ -7,20 +7,22 @@ values and no shuffle.
 ==========  ====================================  ===================================================
 Kind        Valid if                              What stays
 ==========  ====================================  ===================================================
-email       a dotted domain follows               the domain; A to Z stay letters, digits stay digits
+email       a dotted domain follows               the domain, and each sign's script and kind
 iban        the check digits fit modulo 97        country, letters and spacing; the check digits fit
 date        it is a day from 1900 to 2099         the layout, and whether the day is after the 12th
 ipv4        four numbers up to 255                each number's count of digits
 ssn         area, group and serial can be issued  the same rules hold
 card        13 to 19 digits pass the Luhn check   first digit and spacing; the check digit fits
-phone       North American, or 8 to 15 after "+"  the first digit of the country code, and spacing
+phone       North American, or 8 to 15 after "+"  the country code's first digit, spacing, extension
 ==========  ====================================  ===================================================
 """
 
 import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase, digits
+from functools import cache
+from itertools import groupby
+from unicodedata import ucd_3_2_0
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +34,15 @@ from starcast.llm.feistel import Feistel
 DATE_LAYOUTS = (
     "yyyy-MM-dd",
     "yyyy/MM/dd",
+    "yyyy.MM.dd",
     "MM/dd/yyyy",
     "dd/MM/yyyy",
     "M/d/yyyy",
     "d/M/yyyy",
+    "MM-dd-yyyy",
+    "dd-MM-yyyy",
+    "M-d-yyyy",
+    "d-M-yyyy",
     "dd.MM.yyyy",
     "d.M.yyyy",
     "MMMM d, yyyy",
@@ -59,7 +66,15 @@ _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
 # Each step ends a walk among the days with a chance of 0.39 or more, so fewer than 1 in 10^16 secrets need more.
 _WALK_STEPS = 100
 
-_CARD = r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19}"
+# Card numbers as they are written, from the longest to the shortest, and the digits that most of them have.
+_CARDS = (
+    r"\d{4}(?:[ -]\d{4}){3}[ -]\d{1,3}",
+    r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19}",
+    r"\d{4}(?:[ -]\d{4}){2}[ -]\d{1,3}|\d{4}(?:[ -]\d{3}){3}",
+)
+_USUAL_CARD_DIGITS = 16
+# Scripts that are written without spaces. A mailbox name in other letters begins where they end.
+_UNSPACED = r"\p{IsHan}\p{InHiragana}\p{InKatakana}\p{IsThai}"
 
 
 @dataclass(frozen=True)
@@ -109,15 +124,33 @@ def _luhn_digit(payload: Column) -> Column:
 
 
 def _card(value: Column, cipher: Feistel) -> Column:
-    number = _digits_of(value)
-    is_valid = _luhn_digit(F.slice(number, 1, F.size(number) - 1)) == F.element_at(number, -1)
-    payload = F.concat(F.slice(number, 1, 1), _permute_digits(F.slice(number, 2, F.size(number) - 2), cipher, "card"))
-    return F.when(is_valid, _with_digits(value, let(payload, lambda new: F.array_append(new, _luhn_digit(new)))))
+    """The first 16 digits of a longer number are permuted like a number of their own, and keep their Luhn remainder.
+
+    So a card keeps its pseudonym when the digits behind it, such as its month of expiry, happen to extend it validly.
+    """
+
+    def payload(number: Column) -> Column:
+        return F.slice(number, 1, F.size(number) - 1)
+
+    def remainder(number: Column) -> Column:
+        return F.element_at(number, -1) - _luhn_digit(payload(number))
+
+    def permuted(number: Column, start: Column) -> Column:
+        rest = F.slice(payload(number), F.size(start) + 1, F.size(number))
+        new = F.concat(start, _permute_digits(rest, cipher, "card"))
+        return let(new, lambda digits: F.array_append(digits, F.pmod(_luhn_digit(digits) + remainder(number), 10)))
+
+    def pseudonym(number: Column) -> Column:
+        head = permuted(F.slice(number, 1, _USUAL_CARD_DIGITS), F.slice(number, 1, 1))
+        new = let(head, lambda start: F.when(F.size(start) == F.size(number), start).otherwise(permuted(number, start)))
+        return F.when(remainder(number) == 0, _with_digits(value, new))
+
+    return let(_digits_of(value), pseudonym)
 
 
 def _card_readings(match: Column) -> Column:
-    """Every four groups in a row, as a year or an amount may stand before or behind the number."""
-    return F.regexp_extract_all(match, F.lit(rf"(?<!\d)(?=({_CARD})(?!\d))"), 1)
+    """Every run of groups that may be a card, longest first, as a year or an amount may stand before or behind it."""
+    return F.concat(*[F.regexp_extract_all(match, F.lit(rf"(?<!\d)(?=({card})(?!\d))"), 1) for card in _CARDS])
 
 
 def _phone(value: Column, cipher: Feistel) -> Column:
@@ -163,13 +196,19 @@ def _other_day(day: Column, cipher: Feistel) -> Column:
     """
     first_day, width = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES[1]
 
+    def is_back(reached: Column) -> Column:
+        return (F.day(reached) > 12) == (F.day(day) > 12)
+
     def walk(reached: Column, step: Column) -> Column:
         number = F.datediff(reached, first_day)
         symbols = cipher.permute(F.array(F.floor(number / width), number % width), F.lit(list(_DAY_RADICES)), "date")
         following = F.date_add(first_day, let(symbols, lambda new: new[0] * width + new[1]))
-        return F.when((step > 0) & ((F.day(reached) > 12) == (F.day(day) > 12)), reached).otherwise(following)
+        return F.when((step > 0) & is_back(reached), reached).otherwise(following)
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(_WALK_STEPS)), day, walk)
+    def arrive(reached: Column) -> Column:
+        return F.when(is_back(reached), reached).otherwise(F.raise_error("A date has no pseudonym under this secret."))
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(_WALK_STEPS)), day, walk, arrive)
 
 
 def _date(value: Column, cipher: Feistel) -> Column:
@@ -201,45 +240,77 @@ def _iban_readings(match: Column) -> Column:
     return F.array_distinct(F.array(*[F.substring_index(match, " ", groups) for groups in range(9, 3, -1)]))
 
 
+@cache
+def alphabets() -> list[range]:
+    """The digits, and each run of neighbouring letters in Unicode: all capital, all small, or of no or mixed case.
+
+    The rule uses the frozen tables of Unicode 3.2, so that an upgrade changes no pseudonym. Later letters stay.
+    """
+    runs = [(kind, list(points)) for kind, points in groupby(range(0x30000), lambda n: ucd_3_2_0.category(chr(n)))]
+    found = [range(ord("0"), ord("9") + 1)]
+    for kind, alike in groupby(runs, lambda run: run[0] if len(run[1]) > 3 else run[0][0]):
+        if kind.startswith("L"):
+            parts = [points for _, points in alike]
+            found.append(range(parts[0][0], parts[-1][-1] + 1))
+    return found
+
+
 def _email(value: Column, cipher: Feistel) -> Column:
-    def alphabet_of(sign: Column) -> Column:
-        known = [F.when(F.lit(signs).contains(sign), signs) for signs in (ascii_lowercase, ascii_uppercase, digits)]
-        return F.coalesce(*known, sign)
+    known = F.from_json(F.lit(str([[signs.start, len(signs)] for signs in alphabets()])), "array<array<int>>")
+
+    def placed(sign: Column) -> Column:
+        point = F.ascii(sign)
+        candidates = F.when(point < 128, F.slice(known, 1, 3)).otherwise(known)
+        own = F.filter(candidates, lambda signs: (point - signs[0]).between(0, signs[1] - 1))
+        return F.concat(F.coalesce(F.get(own, 0), F.array(point, F.lit(1))), F.array(point))
+
+    def spell(sign: Column, symbol: Column) -> Column:
+        return F.decode(F.unhex(F.lpad(F.hex(sign[0] + symbol), 8, "0")), "UTF-32")
+
+    def pseudonym(signs: Column) -> Column:
+        symbols, radices = F.transform(signs, lambda sign: sign[2] - sign[0]), F.transform(signs, lambda sign: sign[1])
+        return F.array_join(F.zip_with(signs, cipher.permute(symbols, radices, "email"), spell), "")
+
+    return let(F.transform(F.regexp_extract_all(value, F.lit("."), 0), placed), pseudonym)
+
 
-    signs = F.regexp_extract_all(value, F.lit("."), 0)
-    alphabets = F.transform(signs, alphabet_of)
-    symbols = F.zip_with(signs, alphabets, lambda sign, alphabet: F.position(sign, alphabet) - 1)
-    new = cipher.permute(symbols, F.transform(alphabets, lambda alphabet: F.length(alphabet)), "email")
-    return F.array_join(F.zip_with(alphabets, new, lambda alphabet, symbol: F.substring(alphabet, symbol + 1, 1)), "")
+def _mailbox(letters: str, others: str) -> str:
+    return rf"(?<![{letters}{others}])[{letters}{others}\d][{letters}\d._%+-]{{0,63}}+@"
 
 
 _DATE = "|".join(map(_date_shape, DATE_LAYOUTS))
-# Keeps a number of open length from running on into a date.
-_NO_DATE = f"(?! (?:{_DATE}))"
+_IPV4, _SSN = r"\d{1,3}(?:\.\d{1,3}){3}", r"\d{3}-\d\d-\d{4}"
+# Keeps a number of open length from running on into the next value.
+_NO_VALUE = rf"(?! (?:{_DATE}|{_IPV4}|{_SSN}|(?:1[.-])?\d{{3}}[ .-]\d{{3}}[ .-]\d{{4}}|[\w.%+-]{{1,64}}+@))"
+_GROUP, _SHORT_GROUP = rf"(?:{_NO_VALUE}[ -]\d{{4}})", rf"(?:{_NO_VALUE}[ -]\d{{1,3}})"
 
 # In order of precedence where shapes overlap.
 FORMATS = {
     "email": Format(
-        r"[\p{L}\d_%+][\p{L}\d._%+-]{0,63}+@",
+        "|".join([_mailbox(rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]", "_%+"), r"(?!\d)" + _mailbox(_UNSPACED, "")]),
         _email,
-        before=r"(?<![\p{L}_%+])",
-        after=r"(?=(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2})",
+        before=r"(?=[^\s@]{1,64}+@)",
+        after=r"(?=(?:[\p{L}\p{M}\d-]{1,63}+\.){1,8}\p{L}[\p{L}\p{M}])",
     ),
     "iban": Format(
-        rf"[A-Z]{{2}}\d\d(?:[A-Z\d]{{11,30}}|(?:{_NO_DATE} [A-Z\d]{{4}}){{2,7}}(?:{_NO_DATE} \d[A-Z\d]{{0,2}})?)",
+        rf"[A-Z]{{2}}\d\d(?:[A-Z\d]{{11,30}}|(?:{_NO_VALUE} [A-Z\d]{{4}}){{2,7}}(?:{_NO_VALUE} [A-Z\d]{{1,3}})?)",
         _iban,
         readings=_iban_readings,
     ),
     "date": Format(_DATE, _date, after=r"(?![A-SU-Za-z0-9]|\.\d)"),
-    "ipv4": Format(r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
-    "ssn": Format(r"\d{3}-\d\d-\d{4}", _ssn),
+    "ipv4": Format(_IPV4, _ipv4),
+    "ssn": Format(_SSN, _ssn),
     "card": Format(
-        rf"\d{{4}}(?:{_NO_DATE}[ -]\d{{4}}){{4,6}}(?![ -]\d{{4}})|{_CARD}", _card, readings=_card_readings
+        rf"\d{{4}}(?:{_GROUP}{{4,6}}(?![ -]\d{{4}})|{_GROUP}{{3}}){_SHORT_GROUP}?"
+        rf"|\d{{4}}(?:{_GROUP}{{2}}{_SHORT_GROUP}|(?:[ -]\d{{3}}){{3}})|{_CARDS[1]}",
+        _card,
+        readings=_card_readings,
     ),
     "phone": Format(
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-        rf"|\+[1-9](?:[ ()-]{{0,2}}\d){{7}}(?:{_NO_DATE}[ ()-]{{0,2}}\d){{0,7}}",
+        rf"|\+[1-9](?:[ ()-]{{0,2}}\d){{7}}(?:{_NO_VALUE}[ ()-]{{0,2}}\d){{0,7}}",
         _phone,
+        after=r"(?:(?![A-Za-z0-9]|\.\d)|(?=(?i:x|ext\.?) ?\d))",
     ),
 }
 
@@ -264,7 +335,8 @@ def reveal(text: Column | str, secret: str, kinds: Collection[str] = tuple(FORMA
 def pseudonymize_documents(docs: DataFrame, secret: str, kinds: Collection[str] = tuple(FORMATS)) -> DataFrame:
     """The same rows, repeated ones too, and the same columns, with ``text`` pseudonymized.
 
-    A date's length can change, so an ``n_chars`` column is counted anew, and is null for a null text.
+    Texts may have any length. Null and empty ones stay as they are, and an empty table stays empty. A date's length
+    can change, so an ``n_chars`` column is counted anew, and is null for a null text.
     """
     rewritten = docs.withColumn("text", pseudonymize("text", secret, kinds))
     if "n_chars" not in docs.columns:

@@ -1,6 +1,6 @@
 """Running NumPy and Arrow code over a text column with bounded memory."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -18,12 +18,17 @@ SLICE_BYTES = 1 << 20
 
 def map_texts(text: Column | str, compute: Callable[[str], object], result_type: pa.DataType) -> Column:
     """Apply ``compute`` to each whole text. Null arrives as empty, and malformed UTF-8 as replacement characters."""
+    return map_text_rows([text], compute, result_type)
+
+
+def map_text_rows(texts: Sequence[Column | str], compute: Callable[..., object], result_type: pa.DataType) -> Column:
+    """Like ``map_texts``, for several texts per row."""
 
     @F.arrow_udf(from_arrow_type(result_type))
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.array([compute(each.as_py()) for each in texts], result_type)
+    def apply(*columns: pa.Array) -> pa.Array:
+        return pa.array([compute(*[text.as_py() for text in row]) for row in zip(*columns, strict=True)], result_type)
 
-    return _call(apply, text)
+    return _call(apply, *texts)
 
 
 def map_slices(
@@ -77,9 +82,9 @@ def byte_class(members: Iterable[int]) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
-def _call(function: UserDefinedFunction, text: Column | str) -> Column:
+def _call(function: UserDefinedFunction, *texts: Column | str) -> Column:
     # Not marked as deterministic, so that the optimizer never copies the call into a filter or another projection.
-    return function.asNondeterministic()(F.make_valid_utf8(text_of(text)))
+    return function.asNondeterministic()(*[F.make_valid_utf8(text_of(text)) for text in texts])
 
 
 def _slices(texts: pa.Array, slice_bytes: int) -> list[pa.Array]:

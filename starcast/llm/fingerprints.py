@@ -7,12 +7,15 @@ Sketches of fewer than ``k`` hashes are complete, and their estimates exact. Onl
 Except for ``merge_sketches`` these are column expressions, which keep every row and touch no other column.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.batches import map_texts
+from starcast.llm.batches import map_text_rows, map_texts
 from starcast.llm.expressions import hex64, let
 from starcast.llm.shingles import shingle_hashes
 from starcast.plans.joins import Key, key_columns
@@ -27,12 +30,19 @@ def sketch(text: Column | str, k: int = SKETCH_SIZE, shingle_words: int = SHINGL
 
     A text that is null or has no words has the empty sketch.
     """
+    return map_texts(text, partial(_smallest_hashes, k, shingle_words), pa.list_(pa.int64()))
+
+
+def sketch_each(texts: Sequence[Column | str], k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The sketches of several texts per row, as an array. A text that the row before had too is not hashed again."""
+    recent = {}
 
-    def smallest(whole_text: str) -> np.ndarray:
-        hashes = np.sort(shingle_hashes(whole_text.lower().encode(), shingle_words))
-        return np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])[:k]
+    def sketch_row(*row: str) -> list[np.ndarray]:
+        nonlocal recent
+        recent = {text: recent[text] if text in recent else _smallest_hashes(k, shingle_words, text) for text in row}
+        return [recent[text] for text in row]
 
-    return map_texts(text, smallest, pa.list_(pa.int64()))
+    return map_text_rows(texts, sketch_row, pa.list_(pa.list_(pa.int64())))
 
 
 def merge(first: Column, second: Column, k: int = SKETCH_SIZE) -> Column:
@@ -76,6 +86,14 @@ def sketch_to_text(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, hex64), "")
 
 
+def _smallest_hashes(k: int, shingle_words: int, text: str) -> np.ndarray:
+    smallest = np.zeros(0, np.int64)
+    for part in shingle_hashes(text.lower().encode(), shingle_words):
+        hashes = np.sort(np.concatenate([smallest, part]))
+        smallest = np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]][: k - 1]])
+    return smallest
+
+
 def _comparable(hashes: Column, first: Column, second: Column, k: int) -> Column:
     """How many of the hashes lie in the range in which both sketches are complete."""
     limit = F.least(F.get(first, k - 1), F.get(second, k - 1), F.lit(2**63 - 1))

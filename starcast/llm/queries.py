@@ -5,6 +5,7 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 next to the query does so for DuckDB. The reports at the end take DataFrames in place of a folder.
 """
 
+import secrets
 import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from starcast.llm.bpe import BytePairCodec
 from starcast.llm.digests import id_digests
 from starcast.llm.exact_dedup import exact_duplicates
-from starcast.llm.expressions import hex64
+from starcast.llm.expressions import hex64, text_of
+from starcast.llm.fingerprints import containment, distinct_count, resemblance, sketch_each, sketch_to_text
 from starcast.llm.language_id import fit_languages
 from starcast.llm.nearest_neighbors import OneBitIndex
 from starcast.llm.packing import pack, token_pieces
@@ -26,7 +28,7 @@ from starcast.llm.url_filter import judge_urls
 from starcast.session import small_table
 
 SECRET_SETTING = "spark.starcast.pseudonyms.secret"
-_DEMONSTRATION_SECRET = "for demonstration only"
+_PASSING_SECRET = secrets.token_hex()
 
 PACKING_TOKENIZER, END_ID = "byte_bpe_50k.json", 2
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -46,11 +48,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def pseudonym_secret(spark: SparkSession) -> str:
-    """The session's secret. Without one a public stand-in is used, with a warning, as anyone could undo its work."""
+    """The session's secret. Without one, a random one that ends with this program is used, with a warning."""
     secret = spark.conf.get(SECRET_SETTING, None)
     if not secret:
-        warnings.warn(f"{SECRET_SETTING} is not set, so these pseudonyms protect nothing.", stacklevel=2)
-    return secret or _DEMONSTRATION_SECRET
+        warnings.warn(f"{SECRET_SETTING} is not set: no other run can repeat or undo these pseudonyms.", stacklevel=2)
+    return secret or _PASSING_SECRET
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
@@ -147,6 +149,26 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return OneBitIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0))
 
 
+def likeness_report(versions: DataFrame) -> DataFrame:
+    """How much of each ``text`` is left in its ``edited_text``, beside its likeness to the unrelated ``next_text``.
+
+    There is one row per input row, with its ``doc_id``, whether that is null or repeats. Null texts are empty, texts
+    may have any length, other columns are ignored, and an empty table gives an empty report.
+    """
+    own, edited, following = (F.col("sketches")[place] for place in range(3))
+    return versions.withColumn("sketches", sketch_each(["text", "edited_text", "next_text"])).select(
+        "doc_id",
+        F.length(text_of()).cast("bigint").alias("n_chars"),
+        F.sha2(text_of("edited_text"), 256).alias("edited_sha256"),
+        sketch_to_text(own).alias("fingerprint"),
+        sketch_to_text(edited).alias("edited_fingerprint"),
+        resemblance(own, edited).alias("near_edited"),
+        resemblance(own, following).alias("near_next"),
+        containment(own, edited).alias("contained_in_edited"),
+        distinct_count(own).alias("distinct_shingles"),
+    )
+
+
 def prefix_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
     """The rows of ``PrefixTrie.expand`` for these conversations, with a digest of the ids of those that end at each."""
     trie = PrefixTrie.empty(turns.sparkSession).insert(turns, conv_ids)

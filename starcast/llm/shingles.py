@@ -1,5 +1,7 @@
 """Hashed word shingles of one text. Spark's interpreted array lambdas take about three times as long for this."""
 
+import re
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -7,13 +9,28 @@ import xxhash
 
 # With this seed the hashes equal those of Spark's ``xxhash64``.
 SEED = 42
+# Words as objects take many times the room of their text, so a long text is split into words part by part.
+PART_BYTES = 1 << 18
 
+_WORD_END = re.compile(rb"\s|\Z")
 
-def shingle_hashes(text: bytes, width: int) -> np.ndarray:
+
+def shingle_hashes(text: bytes, width: int, part_bytes: int = PART_BYTES) -> Iterator[np.ndarray]:
     """The XXH64 hash of every run of ``width`` words joined by spaces, in order and with repeats, as signed numbers.
 
     Words are separated by ASCII white space. Fewer words than ``width`` are one shingle, and no words are none.
     """
-    words = text.split()
-    shingles = map(b" ".join, zip(*[words[start:] for start in range(min(width, len(words)))]))
+    words, start, is_short = [], 0, True
+    while start < len(text):
+        end = _WORD_END.search(text, start + part_bytes).end()
+        words, start = words + text[start:end].split(), end
+        if len(words) >= width:
+            yield _hashes(words, width)
+            words, is_short = words[len(words) - width + 1 :], False
+    if is_short and words:
+        yield _hashes(words, len(words))
+
+
+def _hashes(words: list[bytes], width: int) -> np.ndarray:
+    shingles = map(b" ".join, zip(*[words[start:] for start in range(width)]))
     return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64).view(np.int64)

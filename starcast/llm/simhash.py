@@ -41,9 +41,11 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64 bits set in over half of the shingles' hashes; 0 without words. Only A to Z are lower-cased."""
 
     def majority(whole_text: str) -> int:
-        hashes = shingle_hashes(whole_text.encode().lower(), shingle_words)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
-        return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
+        votes, voters = np.zeros(64, np.int64), 0
+        for hashes in shingle_hashes(whole_text.encode().lower(), shingle_words):
+            votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
+            voters += len(hashes)
+        return int(np.packbits(votes > voters // 2).view(np.int64)[0])
 
     return map_texts(text, majority, pa.int64())
 

@@ -1,8 +1,15 @@
+import hashlib
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from starcast.llm.fingerprints import containment, distinct_count, merge, merge_sketches, resemblance, sketch
+from starcast.llm.queries import likeness_report
+from starcast.llm.shingles import shingle_hashes
+from starcast.llm.successors import with_next_text
 from starcast.session import small_table
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import tuples
@@ -53,3 +60,34 @@ def test_sketches_of_parts_merge_into_that_of_the_whole(spark):
     halves = [sketch(F.lit(" ".join(half))).alias(name) for name, half in (("a", words[:504]), ("b", words[500:]))]
     assert spark.range(1).select(*halves).select(merge(F.col("a"), F.col("b"))).first()[0] == expected[1][1]
     assert merge_sketches(table.limit(0), "doc_id").count() == 0
+
+
+@pytest.mark.parametrize("width", [1, 3, 5])
+def test_a_text_has_the_same_shingles_in_parts_of_any_size(width):
+    for text in (each.encode() for each in [*AWKWARD_TEXTS[1:], prose(1, 300)]):
+        found = [np.concatenate([np.zeros(0, int), *shingle_hashes(text, width, size)]) for size in (1, 7, 100, 10**6)]
+        assert all(np.array_equal(hashes, found[-1]) for hashes in found)
+
+
+@pytest.mark.parametrize("count", [0, 1, 300])
+def test_every_row_meets_the_next_despite_null_and_repeated_ids(spark, count):
+    ids = [None, 5, 5, -1, *range(2**62, 2**62 + 200), *[5] * 90, *[None] * 6][:count]
+    rows = [(doc_id, AWKWARD_TEXTS[n % len(AWKWARD_TEXTS)]) for n, doc_id in enumerate(ids, 4)]
+    ordered = sorted([(doc_id, text or "") for doc_id, text in rows], key=lambda row: (row[0] or math.inf, row[1]))
+    expected = [(*row, following[1]) for row, following in zip(ordered, ordered[1:] + ordered[:1], strict=True)]
+    paired = with_next_text(with_clashing_columns(documents(spark, rows)).repartition(3))
+    assert Counter(map(tuple, paired.collect())) == Counter(expected)
+
+
+def test_the_likeness_report_equals_the_overlap_of_shingle_sets(spark):
+    texts = [*AWKWARD_TEXTS, *[prose(1, 100)[: 40 * n] for n in range(12)]]
+    rows = [(None, text, texts[n - 2], texts[(n + 1) % len(texts)]) for n, text in enumerate(texts)] * 2
+    schema = "doc_id bigint, text string, edited_text string, next_text string"
+    versions = with_clashing_columns(small_table(spark, rows, schema))
+    for row, (_, text, edited, following) in zip(likeness_report(versions).collect(), rows, strict=True):
+        assert row.n_chars == len(text or "")
+        assert row.edited_sha256 == hashlib.sha256((edited or "").encode()).hexdigest()
+        assert (row.near_edited, row.contained_in_edited, row.distinct_shingles) == pytest.approx(truth(text, edited))
+        assert row.near_next == pytest.approx(truth(text, following)[0])
+        assert (row.fingerprint == row.edited_fingerprint) == (shingles(text) == shingles(edited))
+    assert likeness_report(versions.limit(0)).count() == 0

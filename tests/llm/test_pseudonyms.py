@@ -1,17 +1,20 @@
 """All numbers, addresses and secrets here are made up for the tests."""
 
 import ipaddress
+import random
 import re
 from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.llm import pseudonyms as pseudonyms_module
 from starcast.llm.feistel import Feistel
 from starcast.llm.pseudonyms import pseudonymize, pseudonymize_documents, reveal
 from starcast.llm.queries import SECRET_SETTING, pseudonym_secret, pseudonymized_documents, read_table
 from starcast.session import default_settings
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, python_nodes, with_clashing_columns
+from tests.llm.plain_pseudonyms import PlainPseudonyms
 from tests.support import tuples
 
 SECRET = "made-up secret"
@@ -46,7 +49,14 @@ VALUES = {
     "+1 (202) 555-0143": re.compile(r"\+1 ").match,
     "202-555-0143": bool,
     "+44 20 7946 0958": re.compile(r"\+4").match,
-    "Jo.Doé+7@mail.example.com": re.compile(r"[A-Z][a-z]\.[A-Z][a-z]é\+\d@mail\.example\.com").fullmatch,
+    "Jo.Doé+7@mail.example.com": re.compile(r"[A-Z][a-z]\.[A-Z][a-z][ß-ö]\+\d@mail\.example\.com").fullmatch,
+    "Иван@example.com": re.compile(r"[Ѐ-Я][а-џ]{3}@example\.com").fullmatch,
+    "王伟@example.com": re.compile(r"[一-龥]{2}@example\.com").fullmatch,
+    "SC18 SSCB 1101 0000 0000 0000 1497 USD": passes_mod_97,
+    "4222 2222 2222 2": passes_luhn,
+    "202-555-0143x12": re.compile(r".*x12").fullmatch,
+    "6011 0009 9013 9424 009": passes_luhn,
+    "25-12-1999": lambda text: datetime.strptime(text, "%d-%m-%Y"),
 }
 
 
@@ -83,6 +93,30 @@ def test_equal_values_stay_linked_across_documents_and_layouts(spark):
     assert re.sub(r"\D", "", alone["+1 (202) 555-0143"])[1:] == alone["202-555-0143"].replace("-", "")
 
 
+def test_generated_values_of_every_format_match_plain_python(spark):
+    plain, draw = PlainPseudonyms(SECRET), random.Random(1)
+    makers = plain.card, plain.iban, plain.phone, plain.ssn, plain.ipv4, plain.date, plain.email
+    values, expected = zip(*[make(draw) for make in makers for _ in range(300)], strict=True)
+    assert hidden(spark, [f"see {value}." for value in values]) == [f"see {value}." for value in expected]
+
+
+def test_a_card_keeps_its_pseudonym_whatever_digits_follow_it(spark):
+    card = "4111 1111 1111 1111"
+    alone, *followed = hidden(spark, [card, *[f"{card} {number}" for number in range(200)]])
+    assert {text[: len(card)] for text in followed} == {alone}
+
+
+def test_prose_without_spaces_stays_before_an_address(spark):
+    alone, within = hidden(spark, ["wang@example.com", "请发邮件到" * 20 + "wang@example.com"])
+    assert within == "请发邮件到" * 20 + alone != "请发邮件到" * 20 + "wang@example.com"
+
+
+def test_a_walk_among_the_days_that_does_not_end_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(pseudonyms_module, "_WALK_STEPS", 0)
+    with pytest.raises(Exception, match="no pseudonym"):
+        hidden(spark, [f"2000-01-{day:02}" for day in range(1, 32)])
+
+
 def test_all_days_are_permuted_among_themselves(spark):
     days = [str(date(1900, 1, 1) + timedelta(n)) for n in range(73_049)]
     texts = [" ".join(days[start::16]) for start in range(16)]
@@ -105,6 +139,11 @@ def test_neighbouring_numbers_and_words_hide_no_value(spark):
         ("1234 5000", card, "2027"),
         (card, card),
         (card, "2021-03-04"),
+        (card, "202-555-0143"),
+        (card, "667-01-0001"),
+        (card, "10.0.0.1"),
+        (iban, "202-555-0143"),
+        (iban, "JO@example.com"),
         (iban, "PAID"),
         (iban, "2024 12"),
         (iban, "2021-03-04"),
@@ -144,8 +183,8 @@ def test_rows_and_columns_are_kept(spark):
 
 
 def test_no_valid_value_of_the_corpus_remains_and_all_come_back(spark, data_dir):
-    with pytest.warns(UserWarning, match="protect nothing"):
-        pseudonym_secret(spark)
+    with pytest.warns(UserWarning, match="no other run"):
+        assert len(pseudonym_secret(spark)) == 64 and pseudonym_secret(spark) == pseudonym_secret(spark)
     with default_settings(spark, {SECRET_SETTING: SECRET}):
         result = pseudonymized_documents(spark, data_dir)
     before = tuples(read_table(spark, data_dir, "documents").select("doc_id", "text"))

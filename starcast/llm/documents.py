@@ -10,6 +10,9 @@ from starcast.llm.expressions import text_of
 from starcast.plans.ranking import top_k
 from starcast.plans.scratch import materialize
 
+# More labels than these are taken for a column of something else, and would make a model too large to ship.
+MAX_CLASSES = 1_000
+
 
 def document_key(docs: DataFrame) -> Column:
     """What identifies a document even where ids are null or repeat: its id together with a hash of its text."""
@@ -33,8 +36,12 @@ def survivors(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def class_sizes(labels: DataFrame) -> dict:
-    """The number of rows per non-null ``label``."""
-    return dict(labels.where(F.col("label").isNotNull()).groupBy("label").count().collect())
+    """The number of rows per non-null ``label``. Too many different labels are an error."""
+    sizes = labels.where(F.col("label").isNotNull()).groupBy("label").count()
+    found = dict(sizes.orderBy("label").take(MAX_CLASSES + 1))
+    if len(found) > MAX_CLASSES:
+        raise ValueError(f"There are more than {MAX_CLASSES} different labels to learn.")
+    return found
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, sizes: Mapping, per_class: int) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.batches import byte_class, map_texts
+from starcast.llm.batches import SLICE_BYTES, byte_class, map_texts
 from starcast.llm.documents import class_sizes, training_sample
 from starcast.llm.optimize import minimize, sigmoid
 from starcast.plans.ranking import top_k
@@ -108,7 +108,7 @@ def fit_languages(
     settings: LanguageSettings = LanguageSettings(),
     families: Mapping[str, tuple[str, ...]] = FAMILIES,
 ) -> LanguageModel:
-    """Learn from the documents with a ``lang``. Every machine is fitted in a task of its own."""
+    """Learn from the documents with a ``lang``, of which there may be 1,000. Each machine gets a task of its own."""
     labels = docs.select("doc_id", F.col("lang").alias("label"))
     sizes = class_sizes(labels)
     if not sizes:
@@ -170,11 +170,14 @@ def _fit_svm(profiles: pa.StructArray, sides: np.ndarray, cost: float) -> np.nda
 
 def _ngram_profile(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The hash buckets of a text's n-grams and the square roots of their shares, which have unit length."""
-    single = _LETTER_CODES[np.frombuffer(f" {text.lower()} ".encode(), np.uint8)]
-    double = single[:-1] << 8 | single[1:]
-    triple = double[:-1] << 8 | single[2:]
-    hashes = np.concatenate([grams * factor for grams, factor in zip((single, double, triple), _MULTIPLIERS)])
-    counts = np.bincount(hashes >> (32 - _HASH_BITS))
+    data, counts = np.frombuffer(f" {text.lower()} ".encode(), np.uint8), None
+    for start in range(0, len(data), SLICE_BYTES):
+        single = _LETTER_CODES[data[start : start + SLICE_BYTES + 2]]
+        double = single[:-1] << 8 | single[1:]
+        triple = double[:-1] << 8 | single[2:]
+        hashes = [grams[:SLICE_BYTES] * factor for grams, factor in zip((single, double, triple), _MULTIPLIERS)]
+        found = np.bincount(np.concatenate(hashes) >> (32 - _HASH_BITS), minlength=1 << _HASH_BITS)
+        counts = found if counts is None else counts + found
     counts[0] = 0  # N-grams without a letter.
     buckets = np.flatnonzero(counts > 0)
     present = counts[buckets].astype(np.float32)

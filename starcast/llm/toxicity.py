@@ -9,6 +9,7 @@ An ambiguous word is mostly harmless on its own and rarely so among others of it
 also sees a sentence's context: the share of the document's sentences that are suspect besides it.
 """
 
+import warnings
 from dataclasses import dataclass
 from functools import partial
 
@@ -41,13 +42,12 @@ _CONTEXT_SHARE = 0.05
 class ToxicitySettings:
     """The model is fitted to at most ``sample_size`` toxic and as many clean documents, each read whole.
 
-    Of their terms it weighs up to ``max_terms``: those whose excess in toxic documents has a log-likelihood ratio
-    of ``min_evidence`` or more. A weight is a learned linear function of that excess, which lends rare terms the
+    That bounds their terms too. It weighs all whose excess in toxic documents has a log-likelihood ratio of
+    ``min_evidence`` or more. A weight is a learned linear function of that excess, which lends rare terms the
     experience of the others, plus a part of its own, on which ``shrinkage`` is the L2 penalty.
     """
 
     sample_size: int = 5_000
-    max_terms: int = 20_000
     min_evidence: float = 10.0
     shrinkage: float = 1.0
 
@@ -96,19 +96,18 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1); other labels and those without a document are ignored.
 
-    Without examples of both kinds, or without any term that sets them apart, the model flags nothing.
+    Without examples of both kinds, or without any term that sets them apart, this warns and the model flags nothing.
     """
-    harmless = ToxicityModel(pa.array([], pa.string()), np.zeros(0), bias=0.0, leak=0.0)
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
     sizes = class_sizes(labels)
     if len(sizes) < 2:
-        return harmless
+        return _blind_model("The labels lack toxic or clean documents")
     with scratch_scope(docs.sparkSession):
         sample = materialize(training_sample(docs, labels, sizes, settings.sample_size))
         suspects = _suspect_terms(sample, settings).toArrow().sort_by([("excess", "descending"), ("term", "ascending")])
         terms, excess = suspects["term"].combine_chunks(), suspects["excess"].to_numpy()
         if len(terms) == 0:
-            return harmless
+            return _blind_model("No term sets the toxic documents apart")
         bag = map_slices("text", partial(map, partial(_bags, terms)), _BAG)
         examples = sample.select("doc_id", "label", bag.alias("bag")).toArrow().sort_by("doc_id")
     toxic = examples["label"].to_numpy()
@@ -132,8 +131,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.judge("text")["score"] < threshold)
 
 
+def _blind_model(reason: str) -> ToxicityModel:
+    warnings.warn(f"{reason}, so the toxicity model flags nothing.", stacklevel=3)
+    return ToxicityModel(pa.array([], pa.string()), np.zeros(0), bias=0.0, leak=0.0)
+
+
 def _suspect_terms(sample: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """The terms that are most clearly frequent in toxic documents' sentences, and the log ratio as their ``excess``.
+    """The terms that are clearly frequent in toxic documents' sentences, and the log ratio as their ``excess``.
 
     A sentence counts once however often it was copied, and as clean if any clean document holds it.
     """
@@ -149,8 +153,7 @@ def _suspect_terms(sample: DataFrame, settings: ToxicitySettings) -> DataFrame:
     outcomes = (hits, usual), (n - hits, 1 - usual)
     evidence = sum(F.coalesce(count * F.ln(count / (n * share)), F.lit(0.0)) for count, share in outcomes)
     excess = F.ln((hits / usual + 1) / ((n - hits) / (1 - usual) + 1)).alias("excess")
-    suspects = counts.where((hits > n * usual) & (evidence >= settings.min_evidence))
-    return suspects.orderBy(evidence.desc(), "term").limit(settings.max_terms).select("term", excess)
+    return counts.where((hits > n * usual) & (evidence >= settings.min_evidence)).select("term", excess)
 
 
 def _fit_noisy_or(

@@ -116,7 +116,7 @@ class BytePairCodec:
     """Encodes and decodes as the ``tokenizers`` library does with a byte-level BPE file.
 
     The file's own normalizer and pre-tokenizer find the words; the merging happens here. Both directions are
-    column expressions, which keep every row, repeated or not, and touch no other column.
+    column expressions, which keep every row, repeated or not, touch no other column, and leave an empty table empty.
     """
 
     def __init__(self, tokenizer: Tokenizer):

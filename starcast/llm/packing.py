@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from starcast.llm.batches import lists_of, map_slices
 from starcast.llm.tokenizing import library_encoder
+from starcast.plans.ranking import number_within
 from starcast.plans.scratch import materialize
 
 CAPACITY = 1024
@@ -45,8 +46,9 @@ def token_pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: i
 def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """Give each row of ``token_pieces`` a ``sequence_id`` and its ``offset`` there, which is gapless from 0.
 
-    Full pieces are sequences of their own and never move. The lengths of the others are dealt at random into shards
-    of about ``shard_pieces``, each packed on its own, longest first; a hash of the ids orders equal lengths.
+    Full pieces are sequences of their own and never move. A hash of ``doc_id`` and ``piece`` deals the lengths of the
+    others into shards of about ``shard_pieces``, each packed on its own, longest first, and orders equal lengths.
+    So only the numbers of the sequences, and not their content, depend on how the rows are partitioned.
     Further columns are kept, unless they have one of the two names. A length that is null or outside 1 to the
     capacity is an error, and an empty table gives an empty result.
     """
@@ -60,14 +62,20 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_
         )
     )
     full, short = stored.where(F.col("length") == capacity), stored.where(F.col("length") < capacity)
-    shard = F.pmod(F.xxhash64("number"), F.lit(short.count() // shard_pieces + 1))
+    lengths = short.drop("row")
+    count, draws = lengths.agg(F.count("*"), F.count_distinct("draw")).first()
+    if draws < count:
+        # Rows that share their ids are told apart, or they would all land in one shard.
+        copies = number_within(lengths, "draw", ["length", "number"], "copy")
+        lengths = copies.select("number", F.col("draw").bitwiseXOR(F.col("copy") - 1).alias("draw"), "length")
+    shard = F.pmod("draw", F.lit(count // shard_pieces + 1))
 
     def pack_shard(table: pa.Table) -> pa.Table:
         table = table.sort_by([("length", "descending"), ("draw", "ascending"), ("number", "ascending")])
         openers, offsets = sum_of_squares(table["length"].to_numpy(), capacity)
         return pa.table({"number": table["number"], "sequence_id": table["number"].take(openers), "offset": offsets})
 
-    places = short.drop("row").groupBy(shard).applyInArrow(pack_shard, _PLACES)
+    places = lengths.groupBy(shard).applyInArrow(pack_shard, _PLACES)
     alone = full.select("row.*", F.col("number").alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))
     return alone.union(short.join(places, "number").select("row.*", "sequence_id", "offset"))
 

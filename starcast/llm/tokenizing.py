@@ -75,7 +75,7 @@ def encode_slices(
         return
     known, known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
     for texts in slices:
-        words = split_texts(texts, _word_cuts)
+        words = _words(texts)
         numbered = words.values.dictionary_encode()
         recurring = pc.index_in(known, numbered.dictionary)
         places = np.full(len(numbered.dictionary), -1, np.int32)
@@ -116,6 +116,14 @@ def _library_word_ids(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.A
     return lists_of(ids, np.searchsorted(np.cumsum(token_bytes[ids]), offsets, "right"))
 
 
+def _words(texts: pa.Array) -> pa.ListArray:
+    data, ends = utf8_bytes(texts)
+    cuts = _word_cuts(data)
+    # A blank at the end of a text leads no word, whatever the next text begins with.
+    cuts[ends[ends > 1] - 2] = False
+    return split_texts(texts, lambda _: cuts)
+
+
 def _word_cuts(data: np.ndarray) -> np.ndarray:
     """Cut before the blank that leads a word, and between a letter and a punctuation mark."""
     cuts = _LETTER[data[:-1]] & _STOP[data[1:]]

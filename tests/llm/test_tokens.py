@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
@@ -61,6 +61,7 @@ def test_unsupported_tokenizers_are_refused(tokenizer):
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(first=TEXTS, second=TEXTS)
+@example(first=["a  ", "", "b."], second=["\n\n", "0"])
 def test_both_encoders_match_the_library_on_any_text(tokenizer, codec, encoder, first, second):
     slices = [pa.array(texts, pa.string()) for texts in (first, second)]
     expected = [[ids_of(tokenizer, text) for text in texts] for texts in (first, second)]
@@ -158,6 +159,18 @@ def test_packed_sequences_hold_every_token_once(spark, tokenizer, no_broadcast):
     assert Counter(found) == expected
 
 
+@pytest.mark.parametrize("doc_id", ["id", "if(id % 3 = 0, NULL, id)"])
+def test_packing_in_several_shards_ignores_partitioning(spark, doc_id):
+    pieces = spark.range(900).selectExpr(f"{doc_id} AS doc_id", "0 AS piece", "pmod(hash(id), 64) + 1 AS length")
+
+    def contents(partitions: int) -> Counter:
+        packed = pack(pieces.repartition(partitions), 64, shard_pieces=100).groupBy("sequence_id")
+        parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length")))
+        return Counter(tuple(row[1]) for row in packed.agg(parts).collect())
+
+    assert contents(2) == contents(3)
+
+
 def test_packing_empty_and_oversized_input(spark):
     pieces = token_pieces(documents(spark, []), load_tokenizer(PACKING_TOKENIZER), END_ID)
     assert pack(pieces).count() == 0

@@ -48,7 +48,7 @@ def _whole_value(text: Column) -> Column:
 
 
 def _number(token: Column) -> Column:
-    """The number from its significant digits and the place of its point. One with a 19-digit exponent stays as it is."""
+    """The number from its significant digits and the place of its point. With a 19-digit exponent it stays as it is."""
     sign, whole, fraction, exponent = (F.regexp_extract(token, _NUMBER, group) for group in range(1, 5))
     unpadded = F.ltrim(F.concat(whole, fraction), F.lit("0"))
     shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("decimal(18, 0)")).cast("bigint")

@@ -128,7 +128,7 @@ def informative_weights(matrix: RatingMatrix, side: str = "business", roles: Dat
         seekers = seekers.withColumn("role", F.explode(sought))
     side_a, side_b = _suffixed(cells, "a", "link", "role"), _suffixed(seekers, "b", "link", "role")
     pairs = fan_out(side_a, side_b, ["link", "role"], spread_by="key_a").where(
-        "(top_degree_a, top_link_a, key_a) <= (top_degree_b, top_link_b, key_b)"
+        "top_degree_a < top_degree_b OR top_degree_a = top_degree_b AND (top_link_a, key_a) <= (top_link_b, key_b)"
     )
     same_top = F.col("top_link_a") == F.col("top_link_b")
     terms = _terms(F.col("stars_a"), F.col("stars_b"))

@@ -83,12 +83,13 @@ class HotKeys:
 
     def salt(self, rows: DataFrame, on: Key) -> DataFrame:
         """Add a salt that spreads the rows of hot keys and is 0 for all others."""
-        return rows.withColumn(SALT, F.pmod(row_hash(rows), self._salt_count(on)))
+        return rows.withColumn(SALT, F.pmod(row_hash(rows), self.salt_count(on)))
 
     def copy_per_salt(self, table: DataFrame, on: Key) -> DataFrame:
-        return table.withColumn(SALT, _each_below(self._salt_count(on)))
+        return table.withColumn(SALT, _each_below(self.salt_count(on)))
 
-    def _salt_count(self, on: Key) -> Column:
+    def salt_count(self, on: Key) -> Column:
+        """Over how many salts the rows of a key are spread."""
         key = key_columns(on)
         if key not in self._salt_counts:
             fingerprint = F.xxhash64(*[F.col(name).cast(self._rows.schema[name].dataType) for name in key])
@@ -114,6 +115,18 @@ def lookup_each(rows: DataFrame, how: str = "left", like: DataFrame | None = Non
     return rows
 
 
+def lookup_for_pairs(pairs: DataFrame, table: DataFrame, how: str = "left", **sides: DataFrame) -> DataFrame:
+    """Like ``lookup``, for the result of a ``fan_out``. Each side is passed under the name of its column of the key.
+
+    A key can be hot only if each of its parts is hot on its own side, so the pairs are not computed to find that out.
+    """
+    if fits_broadcast(table):
+        return pairs.join(F.broadcast(table), list(sides), how)
+    salts = F.least(*[HotKeys(rows, name).salt_count(name) for name, rows in sides.items()])
+    salted = pairs.withColumn(SALT, F.pmod(row_hash(pairs), salts))
+    return salted.join(table.withColumn(SALT, _each_below(salts)), [*sides, SALT], how).drop(SALT)
+
+
 def fan_out(left: DataFrame, right: DataFrame, on: Key, spread_by: Key, symmetric: bool = False) -> DataFrame:
     """Inner join in which a key may have very many rows on both sides, and no task gets a whole key.
 

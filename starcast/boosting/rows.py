@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ DRIVER_FAN_IN, TASK_FAN_IN = 16, 64
 # The residuals go to the shared folder at every so many updates, which bounds what a lost executor has to redo.
 STORE_EVERY = 5
 
-_BLOCKS = StructType().add("keys", "binary").add("codes", "binary").add("residuals", "binary")
+_BLOCKS = StructType().add("row_set", "long").add("keys", "binary").add("codes", "binary").add("residuals", "binary")
 _SUMS = StructType().add("cells", "binary").add("values", "binary")
 
 
@@ -33,48 +34,76 @@ class Tally(NamedTuple):
     add: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], None]
 
 
+class _RowSet:
+    """The rows that some of the models learn from, and how these rows alone would be coded."""
+
+    def __init__(self, examples: DataFrame, feature_sets: Mapping[int, Sequence[str]], bins: int):
+        stars, key = F.col("stars"), F.xxhash64("seq")
+        self.row_count, largest, least_key = examples.agg(F.count("*"), F.max(F.abs(stars)), F.min(key)).first()
+        if not self.row_count:
+            raise ValueError("There are no ratings to fit the trees to.")
+        features = list(dict.fromkeys(name for names in feature_sets.values() for name in names))
+        self.columns = {model: [features.index(name) for name in names] for model, names in feature_sets.items()}
+        self.unit = math.ulp(4.0 * self.row_count * (largest or 1.0))
+        self.edges, total = side_by_side(
+            examples.sparkSession,
+            lambda: bin_edges(examples, features, bins),
+            lambda: examples.agg(F.sum(F.rint(stars / self.unit))).first()[0] * self.unit,
+        )
+        self.mean = total / self.row_count
+        # One row has the key 0, which every tree draws, so that no tree is empty.
+        keyed = examples.select(key.bitwiseXOR(least_key), feature_values(features), stars - self.mean)
+        self.rows = keyed.toDF("key", "values", "residual")
+
+
+class _Seat(NamedTuple):
+    """Where a model finds its data: in the blocks of one row set, at some of their codes and one of their residuals."""
+
+    row_set: int
+    columns: list[int]
+    residual: int
+
+
 class TrainingRows:
     """Per row a random key, the codes of its features, and one residual for each of the models, numbered from 0.
 
+    A model is given as its features and the SQL condition that its rows meet. Models with the same condition share a
+    copy of the rows. Every copy has its own bins and mean, so that nothing of the other rows reaches its models.
+
     The rows are kept in blocks, one per Arrow batch, which reach NumPy without any work per row. Residuals are summed
     as multiples of a power of two that is just large enough for all sums to be exact: 4e-9 for a million ratings.
     """
 
-    def __init__(self, examples: DataFrame, feature_sets: Sequence[Sequence[str]], bins: int):
-        spark, stars, key = examples.sparkSession, F.col("stars"), F.xxhash64("seq")
-        row_count, largest, least_key = examples.agg(F.count("*"), F.max(F.abs(stars)), F.min(key)).first()
-        if not row_count:
-            raise ValueError("There are no ratings to fit the trees to.")
-        features = list(dict.fromkeys(name for names in feature_sets for name in names))
-        tasks = min(math.ceil(row_count / MIN_TASK_ROWS), spark.sparkContext.defaultParallelism)
-        self._unit = math.ulp(4.0 * row_count * (largest or 1.0))
-        self._columns = [[features.index(name) for name in names] for names in feature_sets]
-        edges, total = side_by_side(
-            spark,
-            lambda: bin_edges(examples, features, bins),
-            lambda: examples.agg(F.sum(F.rint(stars / self._unit))).first()[0] * self._unit,
-        )
-        self.mean = total / row_count
-        self.edges = [[edges[column] for column in columns] for columns in self._columns]
-
+    def __init__(self, examples: DataFrame, models: Sequence[tuple[Sequence[str], str]], bins: int):
+        sharing: dict[str, dict[int, Sequence[str]]] = {}
+        for model, (features, condition) in enumerate(models):
+            sharing.setdefault(condition, {})[model] = features
+        measures = [partial(_RowSet, examples.where(condition), own, bins) for condition, own in sharing.items()]
+        row_sets = side_by_side(examples.sparkSession, *measures)
+        self.means, self.edges, self._seats = {}, {}, {}
+        for number, row_set in enumerate(row_sets):
+            for residual, (model, columns) in enumerate(row_set.columns.items()):
+                self.means[model], self.edges[model] = row_set.mean, [row_set.edges[column] for column in columns]
+                self._seats[model] = _Seat(number, columns, residual)
+
+        self._units = [row_set.unit for row_set in row_sets]
         self._folder: NewFolder | None = None
         self._cached: list[DataFrame] = []
         self._updates = 0
-        # One row has the key 0, which every tree draws, so that no tree is empty.
-        first = examples.select(key.bitwiseXOR(least_key).alias("key"), feature_values(features), stars - self.mean)
-        spread = first.repartition(max(tasks, math.ceil(row_count / MAX_TASK_ROWS)), "key")
-        self._store(_in_blocks(spread, edges, len(feature_sets)))
+        self._store(_in_blocks(row_sets))
 
     def add_up(self, tallies: Mapping[int, Tally]) -> dict[int, np.ndarray]:
         """Each model's totals, from a single pass. Only sums leave the tasks, and the settings bound their number."""
         bounds = np.cumsum([tally.size for tally in tallies.values()])
-        steps, unit = [(model, self._columns[model], tally.add) for model, tally in tallies.items()], self._unit
+        steps, units = [(self._seats[model], tally.add) for model, tally in tallies.items()], self._units
 
         def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = np.zeros(bounds[-1])
-            for keys, codes, residuals in _unpacked(batches):
-                for (model, columns, add), own in zip(steps, np.split(totals, bounds[:-1]), strict=True):
-                    add(own, keys, codes[columns], np.rint(residuals[model] / unit) * unit)
+            for row_set, keys, codes, residuals in _unpacked(batches):
+                rounded = np.rint(residuals / units[row_set]) * units[row_set]
+                for (seat, add), own in zip(steps, np.split(totals, bounds[:-1]), strict=True):
+                    if seat.row_set == row_set:
+                        add(own, keys, codes[seat.columns], rounded[seat.residual])
             yield _sparse(totals)
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,14 +119,15 @@ class TrainingRows:
 
     def update(self, changes: Mapping[int, Callable[[np.ndarray, np.ndarray], np.ndarray]]) -> None:
         """Replace some models' residuals by ``change(codes, residuals)``. That happens along with the next pass."""
-        steps = [(model, self._columns[model], change) for model, change in changes.items()]
+        steps = [(self._seats[model], change) for model, change in changes.items()]
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for keys, codes, old in _unpacked(batches):
+            for row_set, keys, codes, old in _unpacked(batches):
                 residuals = old.copy()
-                for model, columns, change in steps:
-                    residuals[model] = change(codes[columns], old[model])
-                yield _block(keys, codes, residuals)
+                for seat, change in steps:
+                    if seat.row_set == row_set:
+                        residuals[seat.residual] = change(codes[seat.columns], old[seat.residual])
+                yield _block(row_set, keys, codes, residuals)
 
         updated = self._cached[-1].mapInArrow(apply, _BLOCKS)
         self._updates += 1
@@ -123,23 +153,35 @@ class TrainingRows:
             self._cached.pop(0).unpersist()
 
 
-def _in_blocks(rows: DataFrame, edges: Sequence[np.ndarray], models: int) -> DataFrame:
+def _in_blocks(row_sets: Sequence[_RowSet]) -> DataFrame:
+    """All row sets after one shuffle. Each gets tasks of its own, and of the cores a share like that of its rows."""
+    cores, all_rows = row_sets[0].rows.sparkSession.sparkContext.defaultParallelism, sum(s.row_count for s in row_sets)
+    placed, tasks = [], 0
+    for number, row_set in enumerate(row_sets):
+        worthwhile = min(math.ceil(row_set.row_count / MIN_TASK_ROWS), cores * row_set.row_count // all_rows)
+        own_tasks = max(worthwhile, math.ceil(row_set.row_count / MAX_TASK_ROWS))
+        task = tasks + F.pmod("key", F.lit(own_tasks)).cast("int")
+        placed.append(row_set.rows.withColumns({"row_set": F.lit(number), "task": task}))
+        tasks += own_tasks
+    codings = [(row_set.edges, len(row_set.columns)) for row_set in row_sets]
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, values, residuals in (batch.columns for batch in batches):
-            yield _block(keys.to_numpy(), encode(values, edges), np.tile(residuals.to_numpy(), models))
+        for keys, values, residuals, numbers in (batch.columns for batch in batches):
+            edges, models = codings[row_set := numbers[0].as_py()]
+            yield _block(row_set, keys.to_numpy(), encode(values, edges), np.tile(residuals.to_numpy(), models))
 
-    return rows.toDF("key", "values", "residual").mapInArrow(pack, _BLOCKS)
+    return reduce(DataFrame.union, placed).repartitionById(tasks, "task").drop("task").mapInArrow(pack, _BLOCKS)
 
 
-def _block(keys: np.ndarray, codes: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([[part.tobytes()] for part in (keys, codes, residuals)], names=_BLOCKS.names)
+def _block(row_set: int, keys: np.ndarray, codes: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([[row_set], *[[part.tobytes()] for part in (keys, codes, residuals)]], names=_BLOCKS.names)
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     for block in (block for batch in batches for block in batch.to_pylist()):
         keys = np.frombuffer(block["keys"], np.uint64)
         codes, residuals = np.frombuffer(block["codes"], np.uint8), np.frombuffer(block["residuals"])
-        yield keys, codes.reshape(-1, len(keys)), residuals.reshape(-1, len(keys))
+        yield block["row_set"], keys, codes.reshape(-1, len(keys)), residuals.reshape(-1, len(keys))
 
 
 def _sparse(totals: np.ndarray) -> pa.RecordBatch:

@@ -15,24 +15,31 @@ from starcast.boosting.settings import TreeSettings
 
 
 class Recipe(NamedTuple):
-    """What to fit. ``start`` may hold the first trees, from an earlier fit of the same rows, settings and features."""
+    """What to fit. The model learns only from the examples that meet the SQL condition ``where``.
+
+    ``start`` may hold the first trees, from an earlier fit of the same rows, settings and features.
+    """
 
     settings: TreeSettings
     features: Sequence[str]
+    where: str = "true"
     start: Forest | None = None
 
 
 def boost(examples: DataFrame, recipes: Sequence[Recipe]) -> Iterator[list[Forest]]:
     """The forests after each batch of trees; the last are complete. Each equals what its recipe gives alone.
 
-    ``examples`` has ``seq``, finite ``stars`` and the features, and is read several times. The recipes share the coded
-    rows, so they must agree on the number of bins.
+    ``examples`` has ``seq``, finite ``stars``, the features and whatever the conditions name, and is read several
+    times. The recipes share the coded rows, so they must agree on the number of bins.
     """
     bins, *others = {recipe.settings.bins for recipe in recipes}
     if others:
         raise ValueError("Models that are fitted together must have the same number of bins.")
-    with closing(TrainingRows(examples, [recipe.features for recipe in recipes], bins)) as rows:
-        forests = [Forest(tuple(recipe.features), rows.mean, _whole_batches(recipe)) for recipe in recipes]
+    with closing(TrainingRows(examples, [(recipe.features, recipe.where) for recipe in recipes], bins)) as rows:
+        forests = [
+            Forest(tuple(recipe.features), rows.means[model], _whole_batches(recipe))
+            for model, recipe in enumerate(recipes)
+        ]
         newest = {model: forest.nodes for model, forest in enumerate(forests) if len(forest)}
         while batches := {
             model: TreeBatch(recipe.settings, rows.edges[model], due)

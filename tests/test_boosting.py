@@ -115,6 +115,29 @@ def test_a_model_depends_on_neither_tasks_nor_blocks_nor_lost_caches(spark, exam
     assert same_trees(TreeModel(forest), small_model)
 
 
+def test_models_of_different_rows_share_their_passes_and_equal_their_own_fits(examples, small_model, monkeypatch):
+    passes, add_up = [], training_rows.TrainingRows.add_up
+    monkeypatch.setattr(training_rows.TrainingRows, "add_up", lambda *given: passes.append(1) or add_up(*given))
+    monkeypatch.setattr(training_rows, "MAX_TASK_ROWS", 200)
+    short = replace(SMALL, trees=4)
+    parts = [Recipe(SMALL, NAMES, "a > 1"), Recipe(short, ["c", "b"], "a > 1"), Recipe(short, ["d"], "seq = 3")]
+    whole, *together = TreeModel.fit_all(examples, [Recipe(SMALL, NAMES), *parts])
+    assert same_trees(whole, small_model) and len(passes) == 6 * 3
+    monkeypatch.undo()
+    for model, recipe in zip(together, parts, strict=True):
+        assert same_trees(model, TreeModel.fit(examples.where(recipe.where), recipe.settings, recipe.features))
+    with pytest.raises(ValueError, match="no ratings"):
+        TreeModel.fit_all(examples, [Recipe(SMALL, NAMES), Recipe(SMALL, NAMES, "seq < 0")])
+
+
+def test_recipes_for_the_same_trees_store_them_once(examples, small_model, output):
+    recipes = [Recipe(replace(SMALL, trees=4), NAMES), Recipe(replace(SMALL, trees=3), NAMES, "seq >= 0")]
+    for _ in range(2):
+        for model, trees in zip(fit_resumably(examples, recipes, output, store_every=2), (4, 3), strict=True):
+            assert same_trees(model, TreeModel(small_model.forest.first(trees)))
+    assert len(Store(examples.sparkSession, output).versions()) == 2
+
+
 def test_models_fitted_together_equal_their_own_fits_and_take_the_jobs_of_one(spark, examples, small_model):
     def with_job_count(recipes):
         group = uuid.uuid4().hex

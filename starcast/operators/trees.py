@@ -1,8 +1,9 @@
 """Gradient-boosted regression trees that predict stars from profile features. ``starcast.boosting`` grows them."""
 
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Self
 
 import numpy as np
@@ -76,20 +77,41 @@ class TreeModel:
         leaves = self.sum_over_leaves(self.forest.leaf_values[:, :, None])[0]
         return featured.withColumn("model_prediction", self.forest.base_value + leaves)
 
+    def score_in_stages(self, featured: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
+        """Each row once per number of ``trees``, with the ``model_prediction`` of so many. A tree is walked once."""
+        stages, leaf_values = sorted(set(tree_counts)), self.forest.leaf_values
+
+        def running_sums(_: int, reached: Iterator[np.ndarray]) -> np.ndarray:
+            totals = accumulate(map(np.take, leaf_values, reached))
+            return np.column_stack([total for trees, total in enumerate(totals, 1) if trees in stages])
+
+        staged = featured.select("*", F.posexplode(self._from_leaves(running_sums)).alias("_stage", "_leaves"))
+        prediction = (self.forest.base_value + F.col("_leaves")).alias("model_prediction")
+        return staged.select(*featured.columns, F.get(F.lit(stages), "_stage").alias("trees"), prediction)
+
     def sum_over_leaves(self, table: np.ndarray) -> Column:
-        """Per row the sum of the vectors ``table[tree, leaf]`` over the leaves that it reaches, as an array.
+        """Per row the sum of the vectors ``table[tree, leaf]`` over the leaves that it reaches, as an array."""
+
+        def sum_vectors(row_count: int, reached: Iterator[np.ndarray]) -> np.ndarray:
+            total = np.zeros((row_count, table.shape[2]))
+            for vectors, leaves in zip(table, reached, strict=True):
+                total += vectors.take(leaves, axis=0)
+            return total
+
+        return self._from_leaves(sum_vectors)
+
+    def _from_leaves(self, combine: Callable[[int, Iterator[np.ndarray]], np.ndarray]) -> Column:
+        """An array per row, which ``combine`` makes from the number of rows and the leaves they reach, tree by tree.
 
-        The trees and the table go to every executor. The model's settings bound their size.
+        The trees and what ``combine`` holds go to every executor. The model's settings bound their size.
         """
-        edges, width = self.forest.used_edges(), table.shape[2]
+        edges = self.forest.used_edges()
         tree_routes = routes(self.forest.nodes, edges, self.forest.depth)
 
         @F.arrow_udf("array<double>")
-        def sum_leaves(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def walk_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for values in batches:
-                total = np.zeros((len(values), width))
-                for vectors, leaves in zip(table, descend(tree_routes, encode(values, edges)), strict=True):
-                    total += vectors.take(leaves, axis=0)
-                yield pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * width, total.ravel())
+                rows = combine(len(values), descend(tree_routes, encode(values, edges)))
+                yield pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
 
-        return sum_leaves(feature_values(self.features))
+        return walk_trees(feature_values(self.features))

@@ -12,6 +12,8 @@ from starcast.plans.scratch import materialize
 
 # More labels than these are taken for a column of something else, and would make a model too large to ship.
 MAX_CLASSES = 1_000
+# So many of the most repeated documents are broadcast. Any other has at most one in so many of all rows.
+HOT_DOCUMENTS = 16_384
 
 
 def document_key(docs: DataFrame) -> Column:
@@ -23,14 +25,22 @@ def survivors(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents that a deduplication kept, with all their columns; of rows that repeat id and text, the greatest.
 
     ``decisions`` has ``document`` (see ``document_key``), ``kept`` and ``row_count``. Only the exceptions are joined
-    to the texts, so these stay in place whenever the exceptions are few enough for Spark to broadcast.
+    to the texts, so these stay in place whenever the exceptions are few enough for Spark to broadcast. The rows of
+    the most repeated documents always stay in place until each task has reduced them to one.
     """
-    exceptions = materialize(decisions.where("NOT kept OR row_count > 1").select("document", "kept"))
-    is_listed = document_key(docs) == exceptions["document"]
-    single, repeated = docs.join(exceptions, is_listed, "left_anti"), exceptions.where("kept")
+
+    def join(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+        keys = listed.select(F.col("document").alias("listed"))
+        return rows.join(keys, document_key(rows) == keys["listed"], how)
+
+    exceptions = materialize(decisions.where("NOT kept OR row_count > 1").select("document", "kept", "row_count"))
+    repeated = exceptions.where("row_count > 1")
     if repeated.isEmpty():
-        return single
-    copies = docs.join(repeated, is_listed, "left_semi")
+        return join(docs, exceptions, "left_anti")
+    hot = F.broadcast(materialize(repeated.orderBy(F.desc("row_count"), "document").limit(HOT_DOCUMENTS)))
+    others = join(docs, hot, "left_anti")
+    single = join(others, exceptions, "left_anti")
+    copies = join(docs, hot.where("kept"), "left_semi").union(join(others, repeated.where("kept"), "left_semi"))
     rows = copies.select(document_key(docs).alias("key"), F.struct("*").alias("row"))
     return single.union(rows.groupBy("key").agg(F.max_by("row", F.to_json("row")).alias("row")).select("row.*"))
 

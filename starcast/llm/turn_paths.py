@@ -8,18 +8,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.expressions import text_of
+from starcast.plans.joins import lookup
 from starcast.plans.ranking import number_within
 from starcast.plans.scratch import materialize
 
 KEY = "decimal(38, 0)"
 PATH = f"array<struct<key: {KEY}, tokens: bigint>>"
 
-# Turns with the same number and role are ordered by so many characters of their texts, and then by their digests.
-_TIE_CHARACTERS = 32
+# Any run of ASCII white space other than a single blank.
+_UNUSUAL_GAP = r"\s(?:\s+|(?<! ))"
 
 
 def word_count(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
+    """The runs of anything but ASCII white space. Counting the gaps around them spares a match for every word."""
+    blank = F.lit(" ")
+    spaced = F.regexp_replace(F.concat(blank, text, blank), _UNUSUAL_GAP, " ")
+    return F.octet_length(spaced) - F.octet_length(F.replace(spaced, blank)) - 1
 
 
 def empty_path() -> Column:
@@ -30,17 +34,35 @@ def path_segments(turns: DataFrame, tokens: Column, segment_turns: int) -> DataF
     """Rows of ``conv_id``, ``start``, the number of turns before the segment, and its ``path``.
 
     Entry ``d`` of a path has the ``key`` of the conversation's first ``start + d`` turns, and the ``tokens`` in the
-    segment's first ``d`` turns. Whole texts are read and hashed where they lie, and are not shuffled.
+    segment's first ``d`` turns.
+
+    Texts are hashed where they lie, and an ordinary conversation then takes one shuffle. One that is longer than a
+    segment, or has turns with the same number and role, is sorted by many tasks. Only such ties move any text.
     """
     role, text = text_of("role"), text_of()
-    digests = turns.where(F.col("conv_id").isNotNull()).select(
+    rows = turns.where(F.col("conv_id").isNotNull()).select(
         F.col("conv_id").cast("bigint"),
-        F.struct("turn", role, F.left(text, F.lit(_TIE_CHARACTERS))).alias("order"),
+        F.struct("turn", role).alias("order"),
+        text.alias("text"),
         F.unhex(F.sha2(F.concat_ws(":", F.octet_length(role).cast("string"), role, text), 256)).alias("digest"),
         F.coalesce(tokens.cast("bigint"), F.lit(0)).alias("tokens"),
     )
-    numbered = number_within(materialize(digests), "conv_id", ["order", "digest"], "position")
+    count, ids = F.count("*"), rows.select("conv_id")
+    sizes = rows.groupBy("conv_id").agg(count.alias("turns"), (F.count_distinct("order") < count).alias("has_ties"))
+    irregular = materialize(sizes.where(F.col("has_ties") | (F.col("turns") > segment_turns)))
+    position = F.row_number().over(Window.partitionBy("conv_id").orderBy("order")).cast("bigint")
+    if irregular.isEmpty():
+        return _segments(rows.withColumn("position", position), segment_turns)
+
+    # The lookups spread a hot conversation by the hash of a row's plain columns, of which this is one.
+    rows = rows.withColumn("spread", F.xxhash64("order", "digest"))
+    ordinary = lookup(rows.drop("text"), irregular, "conv_id", "left_anti", like=ids).withColumn("position", position)
+    others = lookup(rows, irregular, "conv_id", "inner", like=ids).withColumn("text", F.when(F.col("has_ties"), text))
+    numbered = number_within(materialize(others), "conv_id", ["order", "text"], "position")
+    return _segments(ordinary, segment_turns).union(_segments(numbered, segment_turns))
+
 
+def _segments(numbered: DataFrame, segment_turns: int) -> DataFrame:
     earlier_turns = F.col("position") - 1
     term = F.xxhash64("position", "digest").cast("decimal(19, 0)") * 2**32 + F.hash("digest", "position")
     within = Window.partitionBy("conv_id", "start").orderBy("position")

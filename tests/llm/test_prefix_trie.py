@@ -1,6 +1,7 @@
 """All chat turns here are made up for the tests."""
 
 import random
+from itertools import product
 from os.path import commonprefix
 
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from starcast.llm import prefix_trie
 from starcast.llm.prefix_trie import PrefixTrie, two_fattest
 from starcast.llm.queries import prefix_report
+from starcast.llm.turn_paths import word_count
 from starcast.session import small_table
 from tests.llm.corpus import AWKWARD_TEXTS, prose, with_clashing_columns
 from tests.llm.plain_trie import TURNS, conversations_of, prefix_rows
@@ -34,6 +36,12 @@ def test_the_two_fattest_number_has_the_most_trailing_zeros(spark):
         assert found == max(range(low + 1, high + 1), key=lambda number: number & -number)
 
 
+def test_words_are_counted_whatever_the_gaps(spark):
+    texts = ["".join(signs) for length in range(5) for signs in product("a \t\n\x0b\x0c\r\x1c\xa0🙂", repeat=length)]
+    counted = small_table(spark, zip(texts), "text string").withColumn("words", word_count(F.col("text")))
+    assert dict(counted.collect()) == {text: len(text.encode().split()) for text in texts}
+
+
 def test_odd_turns_and_a_hot_conversation_give_the_plain_trie(spark):
     long = prose(1, 200_000)
     rows = [(n, turn, "user", text) for n, text in enumerate(AWKWARD_TEXTS) for turn in (None, 5)]
@@ -41,6 +49,8 @@ def test_odd_turns_and_a_hot_conversation_give_the_plain_trie(spark):
     rows += [(21, 7, "a", "tie")]
     rows += [(30, 0, None, "ab"), (31, 0, "", "ab"), (32, 0, "a", "b"), (32, None, "a:", "b"), (33, 0, "a", ":b")]
     rows += [(40, 0, "user", long), (41, 0, "user", long), (42, 0, "user", f"{long}.")]
+    endings = [f"{long[:500]}{letter}" for letter in "abcdef"]
+    rows += [(60, 3, "user", text) for text in endings[::-1]] + [(61, n, "user", endings[n]) for n in range(6)]
     rows += [(n * 97, 0, "user", "the same") for n in range(-3000, 3000) if n]
     turns = with_clashing_columns(small_table(spark, [*rows, (None, 0, "user", "nobody's")], TURNS))
     conv_ids = small_table(spark, [(-(2**62),), (50,), (50,), (20,), (None,)], "conv_id bigint")

@@ -95,16 +95,18 @@ class TrainingRows:
     def add_up(self, tallies: Mapping[int, Tally]) -> dict[int, np.ndarray]:
         """Each model's totals, from a single pass. Only sums leave the tasks, and the settings bound their number."""
         bounds = np.cumsum([tally.size for tally in tallies.values()])
-        steps, units = [(self._seats[model], tally.add) for model, tally in tallies.items()], self._units
+        steps, units = [(self._seats[model], tally) for model, tally in tallies.items()], self._units
 
         def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros(bounds[-1])
+            totals = {}
             for row_set, keys, codes, residuals in _unpacked(batches):
                 rounded = np.rint(residuals / units[row_set]) * units[row_set]
-                for (seat, add), own in zip(steps, np.split(totals, bounds[:-1]), strict=True):
+                for (seat, tally), end in zip(steps, bounds, strict=True):
                     if seat.row_set == row_set:
-                        add(own, keys, codes[seat.columns], rounded[seat.residual])
-            yield _sparse(totals)
+                        if end not in totals:
+                            totals[end] = np.zeros(tally.size)
+                        tally.add(totals[end], keys, codes[seat.columns], rounded[seat.residual])
+            return (_sparse(own, end - len(own)) for end, own in totals.items())
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _sparse(_added(bounds[-1], (row.values() for batch in batches for row in batch.to_pylist())))
@@ -184,9 +186,10 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarr
         yield block["row_set"], keys, codes.reshape(-1, len(keys)), residuals.reshape(-1, len(keys))
 
 
-def _sparse(totals: np.ndarray) -> pa.RecordBatch:
-    cells = np.flatnonzero(totals != 0)
-    return pa.record_batch({"cells": [cells.astype(np.int32).tobytes()], "values": [totals[cells].tobytes()]})
+def _sparse(totals: np.ndarray, first_cell: int = 0) -> pa.RecordBatch:
+    used = np.flatnonzero(totals != 0)
+    cells = (first_cell + used).astype(np.int32)
+    return pa.record_batch({"cells": [cells.tobytes()], "values": [totals[used].tobytes()]})
 
 
 def _added(size: int, parts: Iterable[Iterable[bytes]]) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Grow the trees of one or several models, batch by batch, in shared passes."""
 
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import replace
 from typing import NamedTuple
@@ -55,11 +56,12 @@ def boost(examples: DataFrame, recipes: Sequence[Recipe]) -> Iterator[list[Fores
 
 
 def _grow(rows: TrainingRows, batches: dict[int, TreeBatch]) -> dict[int, np.ndarray]:
-    while growing := {model: batch for model, batch in batches.items() if batch.level < batch.settings.depth}:
-        for model, totals in rows.add_up({model: batch.histograms() for model, batch in growing.items()}).items():
-            growing[model].split(totals)
-    overlaps = rows.add_up({model: batch.overlaps() for model, batch in batches.items()})
-    return {model: batch.settle(overlaps[model]) for model, batch in batches.items()}
+    with ThreadPoolExecutor() as pool:
+        while growing := {model: batch for model, batch in batches.items() if batch.level < batch.settings.depth}:
+            totals = rows.add_up({model: batch.histograms() for model, batch in growing.items()})
+            list(pool.map(TreeBatch.split, growing.values(), totals.values()))
+        overlaps = rows.add_up({model: batch.overlaps() for model, batch in batches.items()})
+        return dict(zip(batches, pool.map(TreeBatch.settle, batches.values(), overlaps.values()), strict=True))
 
 
 def _due(settings: TreeSettings, finished: int) -> range:

@@ -5,8 +5,12 @@ directions. Angles obey the triangle inequality, so two vectors at angles ``a``
 ``|a - b|`` and ``min(a + b, 2 pi - a - b)`` apart. The cosines of the tightest such limits, times both norms, enclose
 the score, and only rows whose interval overlaps a wanted window are scored.
 
-The result is exact whatever the directions. They decide only how much is skipped: most rows if the vectors lie in
-clusters or in few dimensions, and hardly any if they are spread evenly over many.
+One direction says much only about the vectors close to it, so some of them are the centres of clusters. The others are
+perpendicular axes, whose triangles combine. For one axis the interval is ``cos a cos b +- sin a sin b``; for several,
+the products of the cosines add up, and the sines are those of the angles to all axes at once. That also rules out
+rows that are spread evenly over many dimensions.
+
+The result is exact whatever the directions. They decide only how much is skipped.
 """
 
 from collections.abc import Iterator
@@ -36,6 +40,7 @@ _ANGLE_SLACK, _COSINE_SLACK = 1e-4, 1e-9
 # Vectors up to this norm have scores that fit into 64 bits.
 _LARGEST_NORM = 2.0**31
 _REFINEMENTS = 5
+_ANCHORS_AT_ONCE = 32
 
 _POSITIVES = "vec_id bigint, positive_id bigint, positive_score bigint"
 _NEGATIVES = "anchor_id bigint, positive_id bigint, negative_id bigint, positive_score bigint, negative_score bigint"
@@ -45,7 +50,7 @@ _NEGATIVES = "anchor_id bigint, positive_id bigint, negative_id bigint, positive
 class MiningSettings:
     """A component ``x`` becomes ``floor(scale * x)``. A negative scores ``window`` percent of its positive, inclusive.
 
-    The ``directions`` are fitted to a sample of at most ``sample_size`` vectors.
+    So many ``directions`` to clusters and up to so many ``axes`` are fitted to at most ``sample_size`` vectors.
     """
 
     positives: int = 5
@@ -53,6 +58,7 @@ class MiningSettings:
     window: tuple[int, int] = (80, 100)
     scale: int = 256
     directions: int = 16
+    axes: int = 48
     sample_size: int = 2_048
 
 
@@ -88,7 +94,7 @@ def mine_hard_negatives(
 
 def reference_directions(sample: np.ndarray, count: int) -> np.ndarray:
     """Unit vectors at the centres of the sample's clusters: far-apart starts, refined by spherical k-means."""
-    points = _unit(sample[sample.any(axis=1)] if sample.any() else np.ones((1, sample.shape[1])))
+    points = _sample_directions(sample)
     directions = points[:1]
     while len(directions) < count:
         directions = np.vstack([directions, points[(points @ directions.T).max(axis=1).argmin()]])
@@ -99,9 +105,27 @@ def reference_directions(sample: np.ndarray, count: int) -> np.ndarray:
     return directions
 
 
+def principal_axes(sample: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` perpendicular unit vectors that leave as little of the sample outside their span as any can."""
+    return np.linalg.svd(_sample_directions(sample), full_matrices=False).Vh[:count]
+
+
 def angles_to(directions: np.ndarray, points: np.ndarray) -> np.ndarray:
     """By point and direction. A zero vector is at a right angle to everything."""
-    return np.arccos(np.clip(_unit(points) @ directions.T, -1, 1)).astype(np.float32)
+    return _stored_angles(_unit(points) @ directions.T)
+
+
+def angles_to_axes(axes: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Like ``angles_to``, with one more column: the angle to the space that is perpendicular to all the axes."""
+    units = _unit(points)
+    cosines = units @ axes.T
+    return _stored_angles(np.column_stack([cosines, np.linalg.norm(units - cosines @ axes, axis=1)]))
+
+
+def ceiling_factors(axis_angles: np.ndarray, norms: np.ndarray) -> np.ndarray:
+    """One row per vector, such that the inner product of two rows is at least the score of their vectors."""
+    slack = np.full(len(norms), np.sqrt(_ANGLE_SLACK))
+    return np.column_stack([np.cos(axis_angles, dtype=float), slack]) * norms[:, None]
 
 
 def score_bounds(
@@ -120,6 +144,12 @@ class _Block:
         self.ids, self.labels, self.norms = (rows[name].to_numpy() for name in ("vec_id", "label", "norm"))
         self.points = _quantized(rows["embedding"], dimensions, settings.scale).astype(np.int64)
         self.angles = as_matrix(rows["angles"], settings.directions, np.float32).T.copy()
+        self.factors = ceiling_factors(as_matrix(rows["axis_angles"], len(rows["axis_angles"][0])), self.norms)
+
+    def ceilings(self, anchors: "_Block") -> Iterator[np.ndarray]:
+        """Per anchor the scores that the axes allow the rows at most."""
+        for first in range(0, len(anchors.ids), _ANCHORS_AT_ONCE):
+            yield from anchors.factors[first : first + _ANCHORS_AT_ONCE] @ self.factors.T
 
     def bounds(self, rows: np.ndarray, anchors: "_Block", anchor: int) -> tuple[np.ndarray, np.ndarray]:
         norm_products = anchors.norms[anchor] * self.norms[rows]
@@ -132,10 +162,11 @@ class _Block:
 def _positives(dimensions: int, settings: MiningSettings, anchor_rows: pa.Table, rows: pa.Table) -> Iterator[tuple]:
     """Each anchor's best positives in one block. Their window opens at a score that enough rows are known to reach."""
     anchors, block = _Block(anchor_rows, dimensions, settings), _Block(rows, dimensions, settings)
-    for anchor, anchor_id in enumerate(anchors.ids):
+    for anchor, (anchor_id, ceilings) in enumerate(zip(anchors.ids, block.ceilings(anchors), strict=True)):
         alike = np.flatnonzero((block.labels == anchors.labels[anchor]) & (block.ids != anchor_id))
         score = partial(block.scores, anchors.points[anchor], alike)
-        overlapping = within_reach(block.bounds(alike, anchors, anchor)[1], score, settings.positives)
+        upper = np.minimum(ceilings[alike], block.bounds(alike, anchors, anchor)[1])
+        overlapping = within_reach(upper, score, settings.positives)
         ids, scores = block.ids[alike[overlapping]], score(overlapping)
         best = first_by_score(scores, ids, settings.positives)
         yield anchor_id, ids[best], scores[best]
@@ -145,9 +176,11 @@ def _negatives(dimensions: int, settings: MiningSettings, anchor_rows: pa.Table,
     """The best negatives in one block for each of each anchor's positives."""
     anchors, block = _Block(anchor_rows, dimensions, settings), _Block(rows, dimensions, settings)
     least, most = settings.window
-    for anchor, positives in enumerate(anchor_rows["positives"].to_pylist()):
+    asked = zip(anchor_rows["positives"].to_pylist(), block.ceilings(anchors), strict=True)
+    for anchor, (positives, ceilings) in enumerate(asked):
         windows = [(-(-least * score // 100), most * score // 100) for _, score in positives]
-        unlike = np.flatnonzero(block.labels != anchors.labels[anchor])
+        may_reach = ceilings >= min(low for low, _ in windows)
+        unlike = np.flatnonzero(may_reach & (block.labels != anchors.labels[anchor]))
         lower, upper = block.bounds(unlike, anchors, anchor)
         overlapping = np.any([(lower <= high) & (upper >= low) & (low <= high) for low, high in windows], axis=0)
         ids, scores = block.ids[unlike[overlapping]], block.scores(anchors.points[anchor], unlike, overlapping)
@@ -160,13 +193,14 @@ def _negatives(dimensions: int, settings: MiningSettings, anchor_rows: pa.Table,
 def _with_angles(vectors: Vectors, settings: MiningSettings) -> Vectors:
     quantize = partial(_quantized, dimensions=vectors.dimensions, scale=settings.scale)
     sample = vectors.rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(settings.sample_size).toArrow()
-    directions = reference_directions(quantize(sample["embedding"]), settings.directions)
+    sampled = quantize(sample["embedding"])
+    directions, axes = reference_directions(sampled, settings.directions), principal_axes(sampled, settings.axes)
 
-    @F.arrow_udf("norm double, angles array<float>")
+    @F.arrow_udf("norm double, angles array<float>, axis_angles array<float>")
     def place(embeddings: pa.Array) -> pa.Array:
         points = quantize(embeddings)
-        fields = [pa.array(np.linalg.norm(points, axis=1)), as_lists(angles_to(directions, points))]
-        return pa.StructArray.from_arrays(fields, ["norm", "angles"])
+        angles = as_lists(angles_to(directions, points)), as_lists(angles_to_axes(axes, points))
+        return pa.StructArray.from_arrays([np.linalg.norm(points, axis=1), *angles], ["norm", "angles", "axis_angles"])
 
     placed = materialize(vectors.rows.withColumn("place", place("embedding")).select(*vectors.rows.columns, "place.*"))
     return vectors._replace(rows=placed.where(F.col("norm") <= _LARGEST_NORM))
@@ -176,6 +210,14 @@ def _quantized(embeddings: pa.Array | pa.ChunkedArray, dimensions: int, scale: i
     return np.floor(scale * as_matrix(embeddings, dimensions))
 
 
+def _sample_directions(sample: np.ndarray) -> np.ndarray:
+    return _unit(sample[sample.any(axis=1)] if sample.any() else np.ones((1, sample.shape[1])))
+
+
+def _stored_angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1)).astype(np.float32)
+
+
 def _unit(points: np.ndarray) -> np.ndarray:
     norms = np.linalg.norm(points, axis=1, keepdims=True)
     return points / np.where(norms > 0, norms, 1)

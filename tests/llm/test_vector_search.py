@@ -6,7 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.llm import vectors as blocks
-from starcast.llm.hard_negatives import angles_to, mine_hard_negatives, reference_directions, score_bounds
+from starcast.llm.hard_negatives import (
+    MiningSettings,
+    angles_to,
+    angles_to_axes,
+    ceiling_factors,
+    mine_hard_negatives,
+    principal_axes,
+    reference_directions,
+    score_bounds,
+)
 from starcast.llm.nearest_neighbors import CONFIDENCE, OneBitCoder, OneBitIndex
 from starcast.llm.queries import nearest_embeddings, read_table
 from starcast.session import small_table
@@ -44,7 +53,13 @@ def ranking(points: dict, own_id: int) -> list[tuple]:
     return sorted(scores, key=lambda scored: (-scored[1], scored[0]))
 
 
-def test_hard_negatives_equal_brute_force(spark, small_blocks):
+def ceilings(points: np.ndarray, axes: int) -> np.ndarray:
+    factors = ceiling_factors(angles_to_axes(principal_axes(points, axes), points), np.linalg.norm(points, axis=1))
+    return factors @ factors.T
+
+
+@pytest.mark.parametrize("settings", [MiningSettings(), MiningSettings(directions=2, axes=3)])
+def test_hard_negatives_equal_brute_force(spark, small_blocks, settings):
     rows, expected = odd_rows(), []
     points, labels = {n: np.floor(256 * np.array(point)) for n, point, _ in rows}, {n: label for n, _, label in rows}
     for anchor in (n for n in points if n % 5 == 0):
@@ -53,7 +68,8 @@ def test_hard_negatives_equal_brute_force(spark, small_blocks):
             hard = [(n, s) for n, s in ranked if labels[n] != labels[anchor] and 80 * best <= 100 * s <= 100 * best]
             expected += [(anchor, positive, rank, n, best, score) for rank, (n, score) in enumerate(hard[:5], 1)]
     given = [*rows, *rows[:9], *UNUSABLE, (905, [1.0], None), (910, [1e30], 1), (500, [1.0], 1)]
-    found = mine_hard_negatives(with_clashing_columns(small_table(spark, given, VECTORS)), F.col("vec_id") % 5 == 0)
+    table = with_clashing_columns(small_table(spark, given, VECTORS))
+    found = mine_hard_negatives(table, F.col("vec_id") % 5 == 0, settings)
     assert tuples(found) == sorted(expected) and len(expected) > 1500
 
 
@@ -67,6 +83,27 @@ def test_bounds_enclose_every_score_even_where_the_triangle_is_flat(dimensions,
         assert (lower <= scores).all() and (scores <= upper).all()
 
 
+@pytest.mark.parametrize("axes", [0, 1, 48])
+@pytest.mark.parametrize(("dimensions", "scale"), [(1, 256), (2, 3), (2, 2**28), (64, 256), (1024, 2**24)])
+def test_no_score_exceeds_what_the_axes_allow(dimensions, scale, axes):
+    base = np.floor(scale * clustered(100, dimensions, 0.01))
+    points = np.vstack([base, -base, base // 2, 0 * base[:1]])
+    assert (points.astype(np.int64) @ points.astype(np.int64).T <= ceilings(points, axes).astype(np.int64)).all()
+
+
+def test_a_single_axis_gives_the_plain_triangle():
+    points = np.floor(256 * clustered(200, 8, 1.0))
+    angles, norms = angles_to(principal_axes(points, 1), points), np.linalg.norm(points, axis=1)
+    _, upper = score_bounds(angles[0], angles.T, norms[0] * norms)
+    assert (np.abs(ceilings(points, 1)[0] - upper) <= 1 + 2e-4 * norms[0] * norms).all()
+
+
+def test_axes_rule_out_most_of_an_evenly_spread_table():
+    points = np.floor(256 * np.random.default_rng(1).normal(size=(3000, 64)))
+    fifth_best = np.sort(points[:50] @ points.T)[:, [-6]]
+    assert (ceilings(points, MiningSettings().axes)[:50] >= 0.8 * fifth_best).mean() < 0.35
+
+
 def test_angles_rule_out_most_of_a_clustered_table():
     points = np.floor(256 * clustered(2000, 64, 0.2))
     angles, norms = angles_to(reference_directions(points, 16), points), np.linalg.norm(points, axis=1)

@@ -7,14 +7,14 @@ ANDs and bit counts. Vectors whose estimate plus error bound reaches the best sc
 is no fixed number of candidates.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.vectors import (
@@ -103,13 +103,33 @@ class OneBitIndex:
         for place, mean in table.rows.select(F.posexplode("embedding")).groupBy("pos").avg("col").collect():
             center[place] = mean
         coder = OneBitCoder.around(center, min_bits, seed)
+        return cls(coder, table._replace(rows=materialize(_with_codes(table.rows, coder))))
 
-        @F.arrow_udf(_CODED)
-        def encode(embeddings: pa.Array) -> pa.Array:
-            return coder.encode(embeddings)
-
-        coded = table.rows.withColumn("coded", encode("embedding")).select("vec_id", "embedding", "coded.*")
-        return cls(coder, table._replace(rows=materialize(coded)))
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """A saved index. Only the coder is read now; the vectors stay in their files."""
+        axes, rows = spark.read.parquet(f"{path}/coder").toArrow().sort_by("axis"), spark.read.parquet(f"{path}/rows")
+        coder = OneBitCoder(axes["center"].to_numpy(), as_matrix(axes["rotation"], len(axes["rotation"][0])))
+        return cls(coder, Vectors(rows, rows.count(), len(axes)))
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder. The coder goes last, so an interrupted write cannot be loaded."""
+        rows, center = self.vectors.rows, self.coder.center
+        axes = pa.table({"axis": np.arange(len(center)), "center": center, "rotation": as_lists(self.coder.rotation)})
+        rows.write.parquet(f"{path}/rows")
+        rows.sparkSession.createDataFrame(axes).coalesce(1).write.parquet(f"{path}/coder")
+
+    def add(self, vectors: DataFrame) -> Self:
+        """The index with these usable vectors too, in place of any with their ids. Only they are encoded.
+
+        The centre stays, so the further they lie from it, the wider their error bounds and the more are reranked.
+        A vector that is longer than all those that the index was built from is an error.
+        """
+        new, old = _usable(vectors), self.vectors
+        if new.dimensions > old.dimensions:
+            raise ValueError(f"The index has {old.dimensions} dimensions, but a new vector has {new.dimensions}.")
+        rows = materialize(old.rows.join(new.rows, "vec_id", "anti").union(_with_codes(new.rows, self.coder)))
+        return replace(self, vectors=old._replace(rows=rows, count=rows.count()))
 
     def search(self, queries: DataFrame, count: int = 20, confidence: float = CONFIDENCE) -> DataFrame:
         """Each query's ``count`` nearest found: ``query_id``, ``rank`` (from 1), ``vec_id`` and the exact ``score``.
@@ -117,10 +137,23 @@ class OneBitIndex:
         Queries have the form of the indexed rows and follow their rules. A query never finds the row with its own id.
         Ties go to the smaller id. A higher ``confidence`` reranks more vectors and misses fewer.
         """
+        return self._nearest(_usable(queries), count, partial(_search_block, self.coder, count, confidence))
+
+    def recall(self, queries: DataFrame, count: int = 20, confidence: float = CONFIDENCE) -> DataFrame:
+        """Per ``query_id`` the ``recall`` of ``search`` against scoring every vector, to choose ``confidence`` by.
+
+        A row that ties with the last true neighbour counts as found. A query without any candidate has no row.
+        """
         asked = _usable(queries)
+        found = self._nearest(asked, count, partial(_search_block, self.coder, count, confidence))
+        exact = self._nearest(asked, count, partial(_scan_block, self.vectors.dimensions, count))
+        goals = exact.groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("wanted"))
+        share = F.count_if(F.col("score") >= F.col("least")) / F.max("wanted")
+        return goals.join(found, "query_id", "left").groupBy("query_id").agg(share.alias("recall"))
+
+    def _nearest(self, asked: Vectors, count: int, search: Callable[[pa.Table, pa.Table], Iterator]) -> DataFrame:
         # Components beyond the longest indexed vector meet only zeros.
         cut = asked.rows.withColumn("embedding", F.slice("embedding", 1, self.vectors.dimensions))
-        search = partial(_search_block, self.coder, count, confidence)
         found = compare_blocks(asked._replace(rows=cut), self.vectors, search, _FOUND)
         best = top_k(found, "query_id", [F.desc("score"), "vec_id"], count)
         return best.selectExpr("query_id", "place AS rank", "vec_id", "score")
@@ -131,6 +164,14 @@ def _usable(vectors: DataFrame) -> Vectors:
     return stored_vectors(vectors.select("vec_id", "embedding").where(is_finite_vector() & is_nonzero))
 
 
+def _with_codes(rows: DataFrame, coder: OneBitCoder) -> DataFrame:
+    @F.arrow_udf(_CODED)
+    def encode(embeddings: pa.Array) -> pa.Array:
+        return coder.encode(embeddings)
+
+    return rows.withColumn("coded", encode("embedding")).select("vec_id", "embedding", "coded.*")
+
+
 def _search_block(
     coder: OneBitCoder, count: int, confidence: float, asked: pa.Table, rows: pa.Table
 ) -> Iterator[tuple]:
@@ -146,6 +187,16 @@ def _search_block(
         yield query_id, ids[chosen[best]], scores[best]
 
 
+def _scan_block(dimensions: int, count: int, asked: pa.Table, rows: pa.Table) -> Iterator[tuple]:
+    queries, originals = (as_matrix(table["embedding"], dimensions) for table in (asked, rows))
+    ids = rows["vec_id"].to_numpy()
+    for query_id, query in zip(asked["vec_id"].to_numpy(), queries, strict=True):
+        others = np.flatnonzero(ids != query_id)
+        scores = _inner_products(query, originals, others)
+        best = first_by_score(scores, ids[others], count)
+        yield query_id, ids[others[best]], scores[best]
+
+
 def _inner_products(query: np.ndarray, vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
     # A matrix product may round equal rows differently, which would break their tie.
     return (vectors.take(rows, axis=0) * query).sum(axis=1)

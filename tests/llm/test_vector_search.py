@@ -142,6 +142,28 @@ def test_recall_on_the_embeddings(spark, data_dir):
     assert len(found) == len(nearest) and len(found & nearest) >= 0.98 * len(nearest)
 
 
+def test_the_reported_recall_is_that_against_brute_force(spark):
+    points = dict(enumerate(clustered(600, 64, 100.0)))
+    table = small_table(spark, [(n, point.tolist(), 0) for n, point in points.items()], VECTORS)
+    index, queries = OneBitIndex.build(table), table.where("vec_id % 10 = 0")
+    found = set(tuples(index.search(queries, 10, confidence=0.0).select("query_id", "vec_id")))
+    expected = [(q, sum((q, n) in found for n, _ in ranking(points, q)[:10]) / 10) for q in points if q % 10 == 0]
+    assert tuples(index.recall(queries, 10, confidence=0.0)) == expected and min(share for _, share in expected) < 1
+
+
+def test_a_saved_index_takes_new_and_changed_vectors(spark, output):
+    rows = odd_rows()
+    first, later = [*rows[:200], (500, [-7.0], 1)], [*rows[200:], *UNUSABLE]
+    OneBitIndex.build(small_table(spark, first, VECTORS)).save(output)
+    index = OneBitIndex.load(spark, output).add(with_clashing_columns(small_table(spark, later, VECTORS)))
+    found = index.search(small_table(spark, rows, VECTORS).where("vec_id % 25 = 0"), 7, confidence=6.0)
+    points = {n: np.array(point) for n, point, _ in rows if any(point)}
+    expected = [(q, rank, n) for q in points if q % 25 == 0 for rank, (n, _) in enumerate(ranking(points, q)[:7], 1)]
+    assert tuples(found.drop("score")) == expected and index.vectors.count == len(points)
+    with pytest.raises(ValueError, match="6 dimensions"):
+        index.add(small_table(spark, [(1, [1.0] * 7, 0)], VECTORS))
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_tiny_tables_of_equal_vectors_give_all_that_there_is(spark, count):
     table = small_table(spark, [(n, [1.0, 2.0], n // 2) for n in range(count)], VECTORS)

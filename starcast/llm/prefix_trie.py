@@ -27,6 +27,7 @@ SEGMENT_TURNS = 1_024
 
 _NODE = ("node", "start", "top", "path", "witness")
 _MEMBERS = f"conv_id bigint, start bigint, node {KEY}, tokens bigint"
+_SHAPE = "height int, segment_turns int"
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,19 @@ class PrefixTrie:
         root = spark.range(1, numPartitions=1).select(*values).toDF(*_NODE)
         return cls(root, small_table(spark, [], _MEMBERS), 0, segment_turns)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """A saved trie, ready for further conversations."""
+        shape, nodes, members = (spark.read.parquet(f"{path}/{name}") for name in ("shape", "nodes", "members"))
+        return cls(nodes, members, *shape.first())
+
+    def save(self, path: str) -> None:
+        """Write the trie to a new folder. Its shape goes last, so an interrupted write cannot be loaded."""
+        self.nodes.write.parquet(f"{path}/nodes")
+        self.members.write.parquet(f"{path}/members")
+        shape = small_table(self.nodes.sparkSession, [(self.height, self.segment_turns)], _SHAPE)
+        shape.write.parquet(f"{path}/shape")
+
     def insert(self, turns: DataFrame, conv_ids: DataFrame | None = None, tokens: Column | None = None) -> Self:
         """The trie with these conversations too, whose ids must be new to it.
 

@@ -61,10 +61,11 @@ def test_no_conversations_give_no_rows(spark):
     assert prefix_report(small_table(spark, [], TURNS)).isEmpty()
 
 
-def test_conversations_inserted_later_and_in_segments_give_the_same_trie(spark, no_broadcast):
+def test_conversations_added_to_a_saved_trie_and_in_segments_give_the_same_trie(spark, no_broadcast, output):
     rows = spelled(dict(enumerate(branching_words(60, 10))))
     turns = small_table(spark, rows, TURNS)
-    trie = PrefixTrie.empty(spark, 3).insert(turns.where("conv_id >= 40")).insert(turns.where("conv_id < 40"))
+    PrefixTrie.empty(spark, 3).insert(turns.where("conv_id >= 40")).save(output)
+    trie = PrefixTrie.load(spark, output).insert(turns.where("conv_id < 40"))
     assert tuples(trie.expand().drop("prefix")) == [row[:-1] for row in prefix_rows(conversations_of(rows))]
 
 

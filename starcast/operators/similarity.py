@@ -11,6 +11,7 @@ from starcast.functions.columns import EPSILON, rows_of, steady
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import OTHER_SIDE, PAIR, latest_per_pair
 from starcast.plans.joins import fan_out, lookup
+from starcast.plans.pairing import TASK, home_of, ranked_pairs
 from starcast.plans.ranking import top_k
 from starcast.plans.scratch import materialize
 
@@ -41,15 +42,15 @@ def weight_or_default(weight: Column | str) -> Column:
     return F.coalesce(weight, F.lit(DEFAULT_WEIGHT))
 
 
-def business_moments(cells: DataFrame, *carried: str) -> DataFrame:
+def business_moments(cells: DataFrame, with_raters: bool = False) -> DataFrame:
     """The moments of every two businesses with a shared rater, from a stored table of one rating per pair.
 
-    ``carried`` names per-business columns to keep for both sides. A long history is spread over many tasks.
+    ``with_raters`` adds ``raters_a`` and ``raters_b``, all raters of each. A long history is spread over many tasks.
     """
-    pairs = _once_in_order(_business_pairs(cells, cells, "stars", *carried), F.col("mirrored"), "stars", *carried)
-    terms = _terms(F.col("stars_a"), F.col("stars_b"))
-    grouped = pairs.groupBy(*BUSINESS_PAIR, *[f"{name}_{side}" for name in carried for side in "ab"])
-    return grouped.agg(*[F.sum(terms[name]).alias(name) for name in MOMENTS])
+    kept = ["business", "raters"] if with_raters else ["business"]
+    ranked = _ranked_by_raters(cells, "stars").select("user", "rank", "home", "stars", *kept)
+    pairs = ranked_pairs(*[_suffixed(ranked, side, "user", "rank", "home") for side in "ab"], "user")
+    return _summed_in_id_order(pairs, _terms(F.col("stars_a"), F.col("stars_b")), *kept)
 
 
 def moment_changes(cells: DataFrame) -> DataFrame:
@@ -57,13 +58,17 @@ def moment_changes(cells: DataFrame) -> DataFrame:
 
     ``cells`` is a stored table with the whole history of every user who has a changed rating.
     """
-    marked = cells.withColumn("changed", ~F.col("stars").eqNullSafe(F.col("old_stars")))
-    pairs = _business_pairs(marked.where("changed"), marked, "stars", "old_stars", "changed")
-    # Two changed ratings meet twice and a changed rating meets itself.
-    ordered = _once_in_order(pairs, F.col("changed_b"), "stars", "old_stars")
+    changed = ~F.col("stars").eqNullSafe(F.col("old_stars"))
+    ranked = _ranked_by_raters(cells, "stars", "old_stars").drop("raters")
+    # A changed rating meets all others, and an unchanged one only those that changed.
+    side_a, side_b = (
+        _suffixed(ranked.withColumn("changed", mark), side, "user", "changed", "rank", "home")
+        for side, mark in (("a", changed), ("b", F.explode(F.array_distinct(F.array(F.lit(True), ~changed)))))
+    )
+    pairs = ranked_pairs(side_a, side_b, ["user", "changed"])
     new = _terms(F.col("stars_a"), F.col("stars_b"))
     old = _terms_if_present(F.col("old_stars_a"), F.col("old_stars_b"))
-    return ordered.groupBy(*BUSINESS_PAIR).agg(*[F.sum(new[name] - old[name]).alias(name) for name in MOMENTS])
+    return _summed_in_id_order(pairs, {name: new[name] - old[name] for name in MOMENTS}, "business")
 
 
 def corater_stats(ratings: DataFrame) -> DataFrame:
@@ -72,9 +77,7 @@ def corater_stats(ratings: DataFrame) -> DataFrame:
     def denoised(value: Column) -> Column:
         return F.when(F.abs(value) > EPSILON, value).otherwise(0.0)
 
-    cells = _stored_cells(ratings)
-    raters = cells.groupBy("business_id").agg(F.count("*").alias("raters"))
-    return business_moments(materialize(lookup(cells, raters, "business_id")), "raters").select(
+    return business_moments(_stored_cells(ratings), with_raters=True).select(
         *BUSINESS_PAIR,
         "corater_count",
         (F.col("raters_a") + F.col("raters_b") - F.col("corater_count")).alias("union_count"),
@@ -168,25 +171,31 @@ def _stored_cells(ratings: DataFrame) -> DataFrame:
     return materialize(latest_per_pair(ratings).select(*PAIR, "stars"))
 
 
-def _business_pairs(left: DataFrame, right: DataFrame, *columns: str) -> DataFrame:
-    side_a, side_b = (
-        _suffixed(cells.select("user_id", F.col("business_id").alias("business"), *columns), suffix, "user_id")
-        for cells, suffix in ((left, "a"), (right, "b"))
+def _ranked_by_raters(cells: DataFrame, *values: str) -> DataFrame:
+    """Cells ready for ``ranked_pairs``. A pair is summed at its less rated business, so a hot one gathers nothing."""
+    users = cells.groupBy("user_id").agg(F.count("*").alias("degree"))
+    users = materialize(users.withColumn("user", F.monotonically_increasing_id()))
+    linked = lookup(cells, users, "user_id").select("user", "degree", F.col("business_id").alias("business"), *values)
+    linked = materialize(linked)
+    businesses = linked.groupBy("business").agg(
+        F.count("*").alias("raters"), F.sum("degree").alias("pairs"), F.max(F.struct("degree", "user")).alias("top")
     )
-    return fan_out(side_a, side_b, "user_id", spread_by="business_a", symmetric=left is right)
-
-
-def _once_in_order(pairs: DataFrame, meets_twice: Column, *columns: str) -> DataFrame:
-    """Each pair of different businesses once, with the smaller id on side a."""
+    home = home_of("business", "top.user", "top.degree", "pairs").alias("home")
+    homes = materialize(businesses.select("business", "raters", home))
+    placed = materialize(lookup(linked.drop("degree"), homes, "business"))
+    return placed.withColumn("rank", F.struct("raters", "business"))
+
+
+def _summed_in_id_order(pairs: DataFrame, terms: dict[str, Column], *kept: str) -> DataFrame:
+    """The summed terms and both sides' ``kept`` columns per pair of businesses, with the smaller id on side a."""
+    mirror = {f"{name}_a": f"{name}_b" for name in kept}
+    sums = pairs.groupBy(TASK, *mirror, *mirror.values()).agg(*[F.sum(terms[name]).alias(name) for name in MOMENTS])
+    mirror |= {"sum_a": "sum_b", "sum_aa": "sum_bb"}
+    mirror |= {other: name for name, other in mirror.items()}
     in_order = F.col("business_a") < F.col("business_b")
-    stays = meets_twice | in_order
-    return pairs.where(in_order | ~meets_twice).select(
-        *[
-            F.when(stays, F.col(f"{name}_{side}")).otherwise(F.col(f"{name}_{other}")).alias(f"{name}_{side}")
-            for name in ("business", *columns)
-            for side, other in ("ab", "ba")
-        ]
-    )
+    # A task has few businesses on side a. With runs of equal ones on side b, both ids compress well when stored.
+    runs = sums.drop(TASK).sortWithinPartitions("business_b")
+    return runs.withColumns({name: F.when(in_order, runs[name]).otherwise(runs[mirror[name]]) for name in mirror})
 
 
 def _suffixed(rows: DataFrame, suffix: str, *shared: str) -> DataFrame:

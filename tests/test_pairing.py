@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators.similarity import corater_stats
+from starcast.operators.similarity import corater_stats, similarity_table
 from starcast.plans import joins, pairing
 
 
@@ -28,3 +28,7 @@ def test_each_pair_is_made_once_in_the_task_of_its_home(spark, monkeypatch):
 
 def test_corater_stats_shuffle_no_pair(awkward):
     assert shuffles_after_pairing(corater_stats(awkward.ratings)) == 0
+
+
+def test_the_similarity_table_shuffles_no_pair(awkward):
+    assert shuffles_after_pairing(similarity_table(awkward.ratings)) == 0

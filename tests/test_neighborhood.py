@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators import neighborhood
+from starcast.operators import excess, neighborhood
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighborhood import Neighborhood
 from starcast.operators.ratings import OTHER_SIDE
@@ -87,3 +87,26 @@ def test_a_second_hot_key_costs_a_few_requests_no_quadratic_work(spark, side):
     requests = small_table(spark, [("0", "10"), ("1", "10"), ("0", "11"), ("light", "7")], "a string, b string")
     scores = Neighborhood(RatingMatrix.build(ratings), side).score(requests.toDF(*ids))
     assert [row[2] for row in tuples(scores.select(*ids, "cf_prediction"))] == pytest.approx([4, 2, 2, 3])
+
+
+def test_user_based_scores_need_no_table_of_weights(awkward, monkeypatch):
+    monkeypatch.delattr(neighborhood, "informative_weights")
+    monkeypatch.setattr(excess, "TILE_ROWS", 3)
+    scores = Neighborhood(awkward.matrix, side="user").score(awkward.holdout)
+    assert_matches(scores, collaborative.CF_USER_PEARSON_PREDICTIONS_SQL, awkward)
+
+
+def test_users_too_busy_for_one_task_get_the_same_scores(spark, tmp_path, monkeypatch):
+    def spy(*given):
+        results.extend(excess.excess_sums(*given))
+        return results
+
+    results = []
+    monkeypatch.setattr(neighborhood, "excess_sums", spy)
+    monkeypatch.setattr(excess, "TARGET_ENTRIES", 70)
+    cells = [(f"u{u}", f"b{b}", (u * b + b) % 5 + 1.0) for u in range(24) for b in range(12) if u * ((u + b) % 3) == 0]
+    requests = [(f"u{u}", f"b{u}", 3.0) for u in range(12)]
+    inputs = Inputs(spark, write_tables(tmp_path, train_ratings=numbered(cells), holdout_pairs=numbered(requests)))
+    scores = Neighborhood(inputs.matrix, side="user").score(inputs.holdout)
+    assert_matches(scores, collaborative.CF_USER_PEARSON_PREDICTIONS_SQL, inputs)
+    assert [rows.count() for rows in results] == [11, 1]

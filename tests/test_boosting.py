@@ -1,6 +1,7 @@
 """The tree learner: against hand-worked and brute-force trees, and under sharing, repartitioning and stops."""
 
 import uuid
+from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
@@ -192,3 +193,12 @@ def test_the_full_model_accounts_for_every_node_and_gains_from_every_hundred_tre
 
 def test_without_ratings_the_ledger_is_empty(spark, unrated_dir):
     assert jobs.regularized_model_job(spark, unrated_dir).isEmpty()
+
+
+def test_a_pass_gets_several_arrow_batches_at_a_time(spark, examples):
+    def count_blocks(totals, keys, *_):
+        totals += [1, len(keys)]
+
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        with closing(training_rows.TrainingRows(examples, [(NAMES, "true")], 32)) as rows:
+            assert list(rows.add_up({0: training_rows.Tally(2, count_blocks)})[0]) == [3, 1500]

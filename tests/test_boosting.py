@@ -7,6 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starcast.boosting import rows as training_rows
@@ -202,3 +203,14 @@ def test_a_pass_gets_several_arrow_batches_at_a_time(spark, examples):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         with closing(training_rows.TrainingRows(examples, [(NAMES, "true")], 32)) as rows:
             assert list(rows.add_up({0: training_rows.Tally(2, count_blocks)})[0]) == [3, 1500]
+
+
+def test_the_folds_of_a_cross_validation_load_all_cores_evenly(spark, examples, monkeypatch):
+    def count_by_task(totals, keys, *_):
+        totals[TaskContext.get().partitionId()] += len(keys)
+
+    monkeypatch.setattr(training_rows, "MIN_TASK_ROWS", 1)
+    cores, models = spark.sparkContext.defaultParallelism, [(NAMES, f"seq % 5 != {fold}") for fold in range(6)]
+    with closing(training_rows.TrainingRows(examples, models, 32)) as rows:
+        loads = sum(rows.add_up(dict.fromkeys(range(6), training_rows.Tally(cores, count_by_task))).values())
+    assert loads.sum() == 7500 and loads.max() < 1.3 * 7500 / cores

@@ -35,7 +35,7 @@ def test_every_query_fits_the_full_schedule_by_default():
     parameters = {name: inspect.signature(query).parameters for name, query in catalog().items()}
     defaults = {name: each["settings"].default for name, each in parameters.items() if "settings" in each}
     assert defaults.pop("stacked_predictions") == STACKING_SCHEDULE
-    assert list(defaults.values()) == [FULL_SCHEDULE] * 16
+    assert list(defaults.values()) == [FULL_SCHEDULE] * 17
 
 
 def test_the_whole_job_beats_the_mean(data, output):

@@ -1,10 +1,13 @@
 """Pairs are made where they are summed: they equal those of a plain join, and none is shuffled."""
 
-import pytest
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from starcast.operators.similarity import corater_stats, similarity_table
 from starcast.plans import joins, pairing
+from starcast.queries.similarity import business_pearson_similarity
+from tests.samples import numbered, write_tables
 
 
 def shuffles_after_pairing(rows):
@@ -32,3 +35,10 @@ def test_corater_stats_shuffle_no_pair(awkward):
 
 def test_the_similarity_table_shuffles_no_pair(awkward):
     assert shuffles_after_pairing(similarity_table(awkward.ratings)) == 0
+
+
+def test_the_pairs_of_a_long_history_are_stored_in_under_a_byte_each(spark, tmp_path, output):
+    folder = write_tables(tmp_path, train_ratings=numbered(("busy", f"b{n}", n % 5 + 1.0) for n in range(1000)))
+    pair_count = business_pearson_similarity(spark, folder, output).count()
+    assert pair_count == 1000 * 999 // 2
+    assert sum(file.stat().st_size for file in Path(output).rglob("*.parquet")) < pair_count

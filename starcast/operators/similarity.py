@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starcast.functions.columns import EPSILON, rows_of, steady
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import OTHER_SIDE, PAIR, latest_per_pair
-from starcast.plans.joins import fan_out, lookup
+from starcast.plans.joins import lookup
 from starcast.plans.pairing import TASK, home_of, ranked_pairs
 from starcast.plans.ranking import top_k
 from starcast.plans.scratch import materialize
@@ -106,12 +106,15 @@ def informative_weights(matrix: RatingMatrix, side: str = "business", roles: Dat
     Each pair comes once, an entity with itself included. A covariance takes at least two shared partners,
     so a pair is never enumerated through the partner that is the busiest of both: it is found through
     another one, and the busiest partner's terms are added afterwards. The hottest key thus makes no pairs.
+    The other pairs are summed in the task that makes them, which only the informative ones leave.
 
     ``roles`` may give some keys a ``role``: ``TARGET``, ``NEIGHBOR`` or their sum. Then only a target and a neighbour
     are ever paired, and other entities not at all.
     """
     link = OTHER_SIDE[side]
-    busiest = matrix.cells.groupBy(side).agg(F.max(F.struct(f"{link}_degree", link, "stars")).alias("top"))
+    busiest = matrix.cells.groupBy(side).agg(
+        F.max(F.struct(f"{link}_degree", link, "stars")).alias("top"), F.sum(f"{link}_degree").alias("pairs")
+    )
     busiest = busiest.withColumn("role", F.lit(TARGET + NEIGHBOR)) if roles is None else busiest.join(roles, side)
     cells = materialize(
         lookup(matrix.cells.select(side, link, "stars"), busiest, side, "inner").select(
@@ -122,20 +125,24 @@ def informative_weights(matrix: RatingMatrix, side: str = "business", roles: Dat
             F.col(f"top.{link}_degree").alias("top_degree"),
             F.col(f"top.{link}").alias("top_link"),
             F.col("top.stars").alias("top_stars"),
+            home_of(side, f"top.{link}", f"top.{link}_degree", "pairs").alias("home"),
         )
     )
+
+    def ranked(rows: DataFrame, suffix: str) -> DataFrame:
+        # The last field lets an entity meet itself.
+        rank = F.struct("top_degree", "top_link", "key", F.lit(suffix == "b").alias("is_b"))
+        return _suffixed(rows.withColumn("rank", rank).drop("top_degree"), suffix, "link", "role", "rank", "home")
+
     # Side b has the busier top partner, so side a can share that partner only if it is its own top as well.
     seekers = cells.where("link != top_link")
     if roles is not None:
         sought = F.array_append(F.array_remove(F.lit([TARGET, NEIGHBOR]), F.col("role")), TARGET + NEIGHBOR)
         seekers = seekers.withColumn("role", F.explode(sought))
-    side_a, side_b = _suffixed(cells, "a", "link", "role"), _suffixed(seekers, "b", "link", "role")
-    pairs = fan_out(side_a, side_b, ["link", "role"], spread_by="key_a").where(
-        "top_degree_a < top_degree_b OR top_degree_a = top_degree_b AND (top_link_a, key_a) <= (top_link_b, key_b)"
-    )
+    pairs = ranked_pairs(ranked(cells, "a"), ranked(seekers, "b"), ["link", "role"])
     same_top = F.col("top_link_a") == F.col("top_link_b")
     terms = _terms(F.col("stars_a"), F.col("stars_b"))
-    partial = pairs.groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b")).agg(
+    partial = pairs.groupBy(TASK, F.col("key_a").alias("a"), F.col("key_b").alias("b")).agg(
         *[F.sum(terms[name]).alias(name) for name in MOMENTS],
         F.max(F.when(same_top, F.col("top_stars_a"))).alias("top_a"),
         F.max(F.when(same_top, F.col("top_stars_b"))).alias("top_b"),

@@ -45,9 +45,10 @@ def ranked_pairs(left: DataFrame, right: DataFrame, on: Key) -> DataFrame:
     task = F.when(is_left, F.pmod("home", F.lit(tasks)).cast("int")).alias("task")
     member = F.struct("rank", is_left.alias("is_left"), task, "left", "right")
     parcels = _parcels(_tiles(sides, key, sizes, member), right_values).repartitionById(tasks, TASK)
-    met = F.sequence(F.col("own.skipped") - F.col("unsent"), F.size(right_values[0]) - 1)
-    pairs = parcels.withColumn("own", F.explode_outer("own")).withColumn("place", F.explode_outer(met))
-    return pairs.select(TASK, "own.left.*", *[F.get(name, "place").alias(name) for name in right_values])
+    own = F.transform("own", lambda row: row["left"].withField("first", row["skipped"] - F.col("unsent")))
+    met = F.sequence("first", F.size(right_values[0]) - 1)
+    pairs = parcels.select(TASK, *right_values, F.inline_outer(own)).withColumn("place", F.explode_outer(met))
+    return pairs.select(TASK, *left_values, *[F.get(name, "place").alias(name) for name in right_values])
 
 
 def _tiles(sides: DataFrame, key: tuple[str, ...], sizes: DataFrame, member: Column) -> DataFrame:

@@ -4,7 +4,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from starcast.operators.similarity import corater_stats, similarity_table
+from starcast.operators.similarity import corater_stats, informative_weights, similarity_table
 from starcast.plans import joins, pairing
 from starcast.queries.similarity import business_pearson_similarity
 from tests.samples import numbered, write_tables
@@ -42,3 +42,7 @@ def test_the_pairs_of_a_long_history_are_stored_in_under_a_byte_each(spark, tmp_
     pair_count = business_pearson_similarity(spark, folder, output).count()
     assert pair_count == 1000 * 999 // 2
     assert sum(file.stat().st_size for file in Path(output).rglob("*.parquet")) < pair_count
+
+
+def test_informative_weights_shuffle_no_pair(awkward):
+    assert shuffles_after_pairing(informative_weights(awkward.matrix)) == 0

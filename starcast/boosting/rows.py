@@ -27,7 +27,7 @@ STORE_EVERY = 5
 BLOCK_BATCHES = 6
 
 _BLOCKS = StructType().add("row_set", "long").add("keys", "binary").add("codes", "binary").add("residuals", "binary")
-_SUMS = StructType().add("cells", "binary").add("values", "binary")
+_SUMS = StructType().add("first_cell", "long").add("cells", "binary").add("values", "binary").add("type", "string")
 
 
 class Tally(NamedTuple):
@@ -109,7 +109,7 @@ class TrainingRows:
                         if end not in totals:
                             totals[end] = np.zeros(tally.size)
                         tally.add(totals[end], keys, codes[seat.columns], rounded[seat.residual])
-            return (_sparse(own, end - len(own)) for end, own in totals.items())
+            return (_sparse(own, int(end) - len(own)) for end, own in totals.items())
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _sparse(_added(bounds[-1], (row.values() for batch in batches for row in batch.to_pylist())))
@@ -194,13 +194,21 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarr
 
 
 def _sparse(totals: np.ndarray, first_cell: int = 0) -> pa.RecordBatch:
-    used = np.flatnonzero(totals != 0)
-    cells = (first_cell + used).astype(np.int32)
-    return pa.record_batch({"cells": [cells.tobytes()], "values": [totals[used].tobytes()]})
-
-
-def _added(size: int, parts: Iterable[Iterable[bytes]]) -> np.ndarray:
+    """The totals but for zeros, as bit sets of cells with their values. Most are small counts, which take one byte."""
+    counts = totals.clip(0, 2**16 - 1).astype(np.uint16)
+    is_count = counts == totals
+    parts = [
+        (is_count & (counts > 0) & (counts < 2**8), "uint8"),
+        (is_count & (counts >= 2**8), "uint16"),
+        (~is_count, "float64"),
+    ]
+    rows = [(first_cell, np.packbits(own).tobytes(), totals[own].astype(kind).tobytes(), kind) for own, kind in parts]
+    return pa.record_batch(list(map(list, zip(*rows, strict=True))), names=_SUMS.names)
+
+
+def _added(size: int, parts: Iterable[Iterable]) -> np.ndarray:
     totals = np.zeros(size)
-    for cells, values in parts:
-        np.add.at(totals, np.frombuffer(cells, np.int32), np.frombuffer(values))
+    for first_cell, cells, values, kind in parts:
+        used = np.flatnonzero(np.unpackbits(np.frombuffer(cells, np.uint8)).view(bool))
+        np.add.at(totals[first_cell:], used, np.frombuffer(values, kind).astype(float))
     return totals

@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from starcast.operators.similarity import corater_stats, informative_weights, similarity_table
@@ -42,7 +44,10 @@ def test_the_pairs_of_a_long_history_are_stored_in_under_a_byte_each(spark, tmp_
     pair_count = business_pearson_similarity(spark, folder, output).count()
     assert pair_count == 1000 * 999 // 2
     assert sum(file.stat().st_size for file in Path(output).rglob("*.parquet")) < pair_count
+    files = [pq.read_metadata(file) for file in Path(output).rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
 
 
+@pytest.mark.usefixtures("no_broadcast")
 def test_informative_weights_shuffle_no_pair(awkward):
     assert shuffles_after_pairing(informative_weights(awkward.matrix)) == 0

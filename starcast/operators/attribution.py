@@ -15,15 +15,13 @@ from starcast.operators.trees import TreeModel
 def attribute_predictions(model: TreeModel, featured: DataFrame) -> DataFrame:
     """Add ``model_prediction``, ``base_value`` and ``<feature>_contribution``; the last two add up to the first."""
     base_value, credits = _leaf_credits(model.forest)
-    return (
-        model.score(featured)
-        .withColumn("credits", model.sum_over_leaves(credits))
-        .select(
-            *featured.columns,
-            "model_prediction",
-            F.lit(base_value).alias("base_value"),
-            *[F.col("credits")[n].alias(f"{name}_contribution") for n, name in enumerate(model.features)],
-        )
+    # The leaf's own value rides along with its credits, so that each tree is walked once.
+    sums = model.sum_over_leaves(np.dstack([credits, model.forest.leaf_values]))
+    return featured.withColumn("_sums", sums).select(
+        *featured.columns,
+        (model.forest.base_value + F.col("_sums")[len(model.features)]).alias("model_prediction"),
+        F.lit(base_value).alias("base_value"),
+        *[F.col("_sums")[n].alias(f"{name}_contribution") for n, name in enumerate(model.features)],
     )
 
 

@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.collaborative import mean_of
 from starcast.operators.ratings import OTHER_SIDE, pair_totals
-from starcast.plans.joins import SALT, HotKeys, fits_broadcast, lookup, lookup_each
+from starcast.plans.joins import SALT, HotKeys, fits_broadcast, lookup, with_totals
 from starcast.plans.scratch import materialize, materialize_all
 from starcast.session import shuffle_partitions
 
@@ -31,9 +31,11 @@ class RatingMatrix:
 
     @classmethod
     def build(cls, ratings: DataFrame) -> Self:
-        pairs = materialize(pair_totals(ratings))
-        users, businesses = materialize_all(_nodes(pairs, "user"), _nodes(pairs, "business"))
-        cells = lookup_each(pairs, user_id=users, business_id=businesses).select(
+        """Shuffle the ratings once by user and once by business. Each time, that side's id gives way to its key."""
+        by_user = materialize(with_totals(ratings, "user_id", _totals("user"), pair_totals))
+        by_business = materialize(with_totals(by_user.drop("user_id"), "business_id", _totals("business")))
+        users, businesses = materialize_all(_nodes(by_user, "user"), _nodes(by_business, "business"))
+        cells = by_business.select(
             "user",
             "business",
             "stars",
@@ -45,7 +47,7 @@ class RatingMatrix:
             mean_of("user").alias("user_mean"),
             mean_of("business").alias("business_mean"),
         )
-        return cls(materialize(cells), users, businesses)
+        return cls(cells, users, businesses)
 
     @cached_property
     def mean(self) -> float:
@@ -107,10 +109,14 @@ def cut_lineage(values: DataFrame, remaining_iterations: int) -> DataFrame:
     return materialize(values) if remaining_iterations % _ITERATIONS_PER_CUT == 0 else values
 
 
-def _nodes(pairs: DataFrame, side: str) -> DataFrame:
-    return pairs.groupBy(f"{side}_id").agg(
-        F.max("seq").alias(side),
-        F.count("*").alias(f"{side}_degree"),
-        F.sum("rating_count").alias(f"{side}_count"),
-        F.sum("rating_sum").alias(f"{side}_sum"),
-    )
+def _totals(side: str) -> dict[str, Column]:
+    return {
+        side: F.max("seq"),
+        f"{side}_degree": F.count("*"),
+        f"{side}_count": F.sum("rating_count"),
+        f"{side}_sum": F.sum("rating_sum"),
+    }
+
+
+def _nodes(cells: DataFrame, side: str) -> DataFrame:
+    return cells.select(f"{side}_id", *_totals(side)).distinct()

@@ -5,10 +5,10 @@ Both broadcast the right side if its measured size allows, and otherwise cut up
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, TimestampType
 
@@ -115,6 +115,24 @@ def lookup_each(rows: DataFrame, how: str = "left", like: DataFrame | None = Non
     return rows
 
 
+def with_totals(
+    rows: DataFrame,
+    on: Key,
+    totals: Mapping[str, Column],
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Add aggregates over all rows of the same key, in one shuffle where grouping and a ``lookup`` would take two.
+
+    A key's rows meet in one task, unless it is among the few hot ones, whose totals are broadcast to their rows.
+    ``condense`` may first group the rows by the key and further columns. No key may be null.
+    """
+    key, is_hot = key_columns(on), HotKeys(rows, on).salt_count(on) > 1
+    usual, hot = condense(rows.where(~is_hot).repartition(*key)), condense(rows.where(is_hot))
+    usual = usual.withColumns({name: total.over(Window.partitionBy(*key)) for name, total in totals.items()})
+    hot_totals = hot.groupBy(*key).agg(*[total.alias(name) for name, total in totals.items()])
+    return usual.unionByName(hot.join(F.broadcast(hot_totals), list(key)))
+
+
 def lookup_for_pairs(pairs: DataFrame, table: DataFrame, how: str = "left", **sides: DataFrame) -> DataFrame:
     """Like ``lookup``, for the result of a ``fan_out``. Each side is passed under the name of its column of the key.
 

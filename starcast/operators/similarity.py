@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starcast.functions.columns import EPSILON, rows_of, steady
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import OTHER_SIDE, PAIR, latest_per_pair
-from starcast.plans.joins import lookup
+from starcast.plans.joins import TILE_ROWS, lookup
 from starcast.plans.pairing import TASK, home_of, ranked_pairs
 from starcast.plans.ranking import top_k
 from starcast.plans.scratch import materialize
@@ -109,16 +109,18 @@ def informative_weights(matrix: RatingMatrix, side: str = "business", roles: Dat
     The other pairs are summed in the task that makes them, which only the informative ones leave.
 
     ``roles`` may give some keys a ``role``: ``TARGET``, ``NEIGHBOR`` or their sum. Then only a target and a neighbour
-    are ever paired, and other entities not at all.
+    get a weight, and other entities are not paired at all.
     """
     link = OTHER_SIDE[side]
     busiest = matrix.cells.groupBy(side).agg(
         F.max(F.struct(f"{link}_degree", link, "stars")).alias("top"), F.sum(f"{link}_degree").alias("pairs")
     )
     busiest = busiest.withColumn("role", F.lit(TARGET + NEIGHBOR)) if roles is None else busiest.join(roles, side)
+    is_short = (F.col(f"{link}_degree") <= TILE_ROWS).alias("is_short")
     cells = materialize(
-        lookup(matrix.cells.select(side, link, "stars"), busiest, side, "inner").select(
+        lookup(matrix.cells.select(side, link, "stars", is_short), busiest, side, "inner").select(
             "role",
+            "is_short",
             F.col(link).alias("link"),
             F.col(side).alias("key"),
             "stars",
@@ -129,17 +131,23 @@ def informative_weights(matrix: RatingMatrix, side: str = "business", roles: Dat
         )
     )
 
-    def ranked(rows: DataFrame, suffix: str) -> DataFrame:
+    def ranked(rows: DataFrame, suffix: str, group: Column) -> DataFrame:
         # The last field lets an entity meet itself.
         rank = F.struct("top_degree", "top_link", "key", F.lit(suffix == "b").alias("is_b"))
-        return _suffixed(rows.withColumn("rank", rank).drop("top_degree"), suffix, "link", "role", "rank", "home")
-
+        placed = rows.withColumn("group", group).withColumn("rank", rank).drop("top_degree", "is_short")
+        if roles is None:
+            placed = placed.drop("role")
+        return _suffixed(placed, suffix, "link", "group", "rank", "home")
+
+    # Keeping the roles apart takes up to three copies of a cell, which pays only among a partner's many cells.
+    both, is_mixed = F.lit(TARGET + NEIGHBOR), F.col("is_short") | F.lit(roles is None)
+    sought = F.array_append(F.array_remove(F.lit([TARGET, NEIGHBOR]), F.col("role")), both)
     # Side b has the busier top partner, so side a can share that partner only if it is its own top as well.
-    seekers = cells.where("link != top_link")
+    seekers = ranked(cells.where("link != top_link"), "b", F.explode(F.when(is_mixed, F.array(both)).otherwise(sought)))
+    sought_cells = ranked(cells, "a", F.when(is_mixed, both).otherwise(F.col("role")))
+    pairs = ranked_pairs(sought_cells, seekers, ["link", "group"])
     if roles is not None:
-        sought = F.array_append(F.array_remove(F.lit([TARGET, NEIGHBOR]), F.col("role")), TARGET + NEIGHBOR)
-        seekers = seekers.withColumn("role", F.explode(sought))
-    pairs = ranked_pairs(ranked(cells, "a"), ranked(seekers, "b"), ["link", "role"])
+        pairs = pairs.where(F.col("role_a").bitwiseOR(F.col("role_b")) == both)
     same_top = F.col("top_link_a") == F.col("top_link_b")
     terms = _terms(F.col("stars_a"), F.col("stars_b"))
     partial = pairs.groupBy(TASK, F.col("key_a").alias("a"), F.col("key_b").alias("b")).agg(

@@ -7,7 +7,7 @@ from starcast.operators.collaborative import CollaborativeFilter, cf_score, mean
 from starcast.operators.features import FEATURES, Profiles
 from starcast.operators.ratings import PAIR
 from starcast.operators.trees import TreeModel, TreeSettings, training_examples
-from starcast.plans.joins import lookup, lookup_each
+from starcast.plans.joins import lookup_each, with_totals
 from starcast.plans.scratch import materialize_all
 
 CF_FEATURES = ("cf_prediction", "user_count", "business_count")
@@ -15,16 +15,23 @@ CF_FEATURES = ("cf_prediction", "user_count", "business_count")
 STACKING_SCHEDULE = TreeSettings(trees=200, depth=4, l2=20.0, min_rows=100)
 
 
-def leave_one_out(cf: CollaborativeFilter, ratings: DataFrame) -> DataFrame:
+def leave_one_out(cf: CollaborativeFilter, ratings: DataFrame, profiles: Profiles | None = None) -> DataFrame:
     """Each rating with the score and counts that it would get if it alone were missing from the ratings.
 
     They follow from the totals by subtraction. Taking the rating out moves its business's mean, and with
     it the deviations of the user's other ratings of that business.
+
+    The features of ``profiles`` are added along with the totals, which spares the ratings two shuffles.
     """
-    repeats = ratings.groupBy(*PAIR).agg((F.count("*") - 1).alias("repeats")).where("repeats > 0")
-    totals = lookup_each(ratings, user_id=cf.users, business_id=cf.businesses)
+    users, businesses = cf.users, cf.businesses
+    if profiles:
+        users, businesses = materialize_all(
+            users.join(profiles.users, "user_id", "left"), businesses.join(profiles.businesses, "business_id", "left")
+        )
+    counted = with_totals(ratings, PAIR, {"pair_count": F.count("*")})
+    totals = lookup_each(counted, like=ratings, business_id=businesses, user_id=users)
     overall = cf.businesses.agg(F.struct(F.sum("business_sum").alias("sum"), F.sum("business_count").alias("count")))
-    rows = lookup(totals, repeats, PAIR, like=ratings).fillna({"repeats": 0}).withColumn("all", overall.scalar())
+    rows = totals.withColumns({"repeats": F.col("pair_count") - 1, "all": overall.scalar()})
 
     stars, user_count, business_count = F.col("stars"), F.col("user_count") - 1, F.col("business_count") - 1
     business_mean = F.try_divide(F.col("business_sum") - stars, business_count)
@@ -41,6 +48,7 @@ def leave_one_out(cf: CollaborativeFilter, ratings: DataFrame) -> DataFrame:
     )
     return rows.select(
         *ratings.columns,
+        *(FEATURES if profiles else ()),
         score.alias("cf_prediction"),
         user_count.alias("user_count"),
         business_count.alias("business_count"),
@@ -54,7 +62,7 @@ def score_stacked(
     fitted = CollaborativeFilter.fit(ratings)
     cf = CollaborativeFilter(*materialize_all(fitted.users, fitted.businesses))
     features = FEATURES + CF_FEATURES
-    examples = training_examples(profiles.attach(leave_one_out(cf, ratings), like=ratings), features)
+    examples = training_examples(leave_one_out(cf, ratings, profiles), features)
     model = TreeModel.fit(examples, settings, features)
     scored = cf.score(pairs).select(*pairs.columns, *CF_FEATURES).fillna({"user_count": 0, "business_count": 0})
     return model.score(profiles.attach(scored, like=pairs)).withColumnRenamed("model_prediction", "prediction")

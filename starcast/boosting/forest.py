@@ -81,20 +81,30 @@ def clear_below_leaves(nodes: np.ndarray) -> None:
 
 
 def routes(nodes: np.ndarray, edges: Sequence[np.ndarray], levels: int) -> np.ndarray:
-    """The trees' first levels as tests on codes. Each names a row of ``both_ways`` and, in its low byte, a limit."""
+    """The trees' first levels as tests on codes. See ``going_right`` for their form."""
     splits = nodes[:, : 2**levels - 1]
-    tests = np.full(splits.shape, 255, np.int32)
+    tests = np.full(splits.shape, 255 << 1, np.int32)
     for feature, own_edges in enumerate(edges):
         own = splits["feature"] == feature
-        missing_left = splits["missing_left"][own]
-        limits = own_edges.searchsorted(splits["threshold"][own]) + missing_left
-        tests[own] = (feature + len(edges) * ~missing_left) << 8 | limits
+        limits = own_edges.searchsorted(splits["threshold"][own]) + 1
+        tests[own] = (feature << 8 | limits) << 1 | ~splits["missing_left"][own]
     return tests
 
 
-def both_ways(codes: np.ndarray) -> np.ndarray:
-    """Each feature twice: with missing values as the lowest code and, as subtracting one wraps around, the highest."""
-    return np.vstack([codes, codes - 1])
+def going_right(tests: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Per test the bit set of the rows that go right. Tests that differ only in the missing values share a comparison.
+
+    A test holds a feature, a byte with the highest code that goes left, and a bit that sends missing values right.
+    """
+    cuts, cut = np.unique(tests >> 1, return_inverse=True)
+    above = np.zeros((len(cuts), -(-codes.shape[1] // 8)), np.uint8)
+    for place, own in enumerate(cuts.tolist()):
+        above[place] = np.packbits(codes[own >> 8] > own & 255)
+    right, with_missing = above.take(cut, axis=0), np.flatnonzero(tests & 1)
+    missing = {feature: np.packbits(codes[feature] == 0) for feature in np.unique(tests[with_missing] >> 9).tolist()}
+    for place in with_missing.tolist():
+        right[place] |= missing[tests[place] >> 9]
+    return right
 
 
 def descend(tree_routes: np.ndarray, codes: np.ndarray, marked: np.ndarray | None = None) -> Iterator[np.ndarray]:
@@ -105,9 +115,9 @@ def descend(tree_routes: np.ndarray, codes: np.ndarray, marked: np.ndarray | Non
     The rows in a node and the rows that pass a test are bit sets, and trees share their tests. That is several times
     faster than following each row's own path.
     """
-    tested, row_count, levels = both_ways(codes), codes.shape[1], tree_routes.shape[1].bit_length()
+    row_count, levels = codes.shape[1], tree_routes.shape[1].bit_length()
     tests, used = np.unique(tree_routes, return_inverse=True)
-    goes_right = np.array([np.packbits(tested[test >> 8] > test & 255) for test in tests.tolist()])
+    goes_right = going_right(tests, codes)
     members = np.full((2**levels, -(-row_count // 8)), 255, np.uint8)
     for tree, own_tests in enumerate(used):
         places = np.full(row_count, marked is not None and not levels, np.min_scalar_type(2**levels - 1))

@@ -44,13 +44,14 @@ class TreeBatch:
         """By tree, drawn feature, counted node of this level and code: the row count and the residual sum.
 
         A task counts the combinations of a few features' codes in one step, and takes them apart when it is done.
+        Below the root few rows lie in a counted node, so these are picked before anything is worked out for them.
         """
-        so_far, counted = routes(self.nodes, self.edges, self.level), self._counted
+        level, so_far, counted = self.level, routes(self.nodes, self.edges, self.level), self._counted
         multipliers, drawn_features, row_share = self._multipliers, self._features, self.settings.row_share
         trees, _, nodes, slots, _ = shape = self._histogram_shape()
         sizes = [len(own) + 1 for own in self.edges]
         # The roots share one count of all rows, and each counts only the few rows that it has not drawn.
-        by_rest = not self.level and row_share > 0.5
+        by_rest = not level and row_share > 0.5
         counts = [*drawn_features.tolist(), *[range(len(sizes))] * by_rest]
         bundles = [_bundles(features, sizes, min(_BUNDLE_CODES, _TABLE_CELLS // nodes)) for features in counts]
         lengths = [nodes * math.prod(sizes[feature] for feature in bundle) for own in bundles for bundle in own]
@@ -61,24 +62,31 @@ class TreeBatch:
             return iter(np.split(totals.view(complex), np.cumsum(lengths)[:-1]))
 
         def add(totals: np.ndarray, keys: np.ndarray, codes: np.ndarray, residuals: np.ndarray) -> None:
-            tables, terms, wide_codes = tables_in(totals), 1 + 1j * residuals, codes.astype(cell_type)
+            tables, by_row = tables_in(totals), _row_by_row(codes)
 
-            def count(own_bundles: list[list[int]], node: np.ndarray, rows: np.ndarray) -> None:
-                own_terms = terms.take(rows, mode="wrap")
+            def count(own_bundles: list[list[int]], places: np.ndarray, rows: np.ndarray) -> None:
+                picked, terms = by_row.take(rows, axis=0).T, np.ones(len(rows), complex)
+                terms.imag = residuals.take(rows)
+                node = places.take(rows).astype(cell_type) >> 1 if nodes > 1 else None
                 for first, *others in own_bundles:
-                    cells = node * sizes[first]
-                    cells += wide_codes[first]
+                    cells = picked[first].astype(cell_type)
+                    if node is not None:
+                        cells += node * sizes[first]
                     for feature in others:
                         cells *= sizes[feature]
-                        cells += wide_codes[feature]
-                    np.add.at(next(tables), cells.take(rows, mode="wrap").astype(np.intp), own_terms)
+                        cells += picked[feature].astype(cell_type)
+                    np.add.at(next(tables), cells.astype(np.intp), terms)
 
             for tree, places in enumerate(descend(so_far, codes, counted)):
-                drawn = is_drawn(keys, multipliers[tree], row_share)
-                rows = np.flatnonzero(~drawn if by_rest else drawn & (places & 1 == 1))
-                count(bundles[tree], places.astype(cell_type) >> 1, rows)
+                if level:
+                    rows = np.flatnonzero(places & 1 == 1)
+                    drawn = is_drawn(keys.take(rows), multipliers[tree], row_share)
+                    rows = rows.take(np.flatnonzero(drawn))
+                else:
+                    rows = np.flatnonzero(is_drawn(keys, multipliers[tree], row_share) != by_rest)
+                count(bundles[tree], places, rows)
             if by_rest:
-                count(bundles[-1], np.zeros(len(keys), cell_type), np.arange(len(keys)))
+                count(bundles[-1], places, np.arange(len(keys)))
 
         def finish(totals: np.ndarray) -> np.ndarray:
             sums, tables = np.zeros((len(bundles), len(sizes), nodes, slots), complex), tables_in(totals)
@@ -133,22 +141,28 @@ class TreeBatch:
 
         def add(totals: np.ndarray, keys: np.ndarray, codes: np.ndarray, residuals: np.ndarray) -> None:
             leaves, gaps = np.array(list(descend(grown, codes)), cell_type), np.flatnonzero((codes == 0).any(axis=0))
-            gap_places, is_missing = np.arange(len(gaps)), np.vstack([codes[:, gaps] == 0, np.zeros(len(gaps), bool)])
-            gap_leaves = leaves.take(gaps, axis=1)
+            # Rows that lack the same features and reach the same leaf have lacked a feature at the same nodes.
+            lacks, pattern = _distinct_columns(codes.take(gaps, axis=1) == 0)
+            lacks, gap_leaves = np.vstack([lacks, np.zeros(lacks.shape[1], bool)]), leaves.take(gaps, axis=1)
             for tree, own in enumerate(np.split(totals, bounds[:-1])):
-                drawn = is_drawn(keys, multipliers[tree], row_share)
-                asked = (split_by[tree, ancestors] % len(is_missing) * len(gaps)).take(gap_leaves[tree], axis=1)
-                level, lacking = np.nonzero(is_missing.take(asked + gap_places) & drawn.take(gaps))
+                drawn, (sums, shared) = is_drawn(keys, multipliers[tree], row_share), _overlap_tables(own, depth)
+                rows = np.flatnonzero(drawn.take(gaps))
+                leaf = gap_leaves[tree].take(rows).astype(np.intp)
+                ways = lacks.take(split_by[tree, ancestors], axis=0).reshape(depth, -1)
+                found = np.flatnonzero(ways.take(leaf * lacks.shape[1] + pattern.take(rows), axis=1))
+                level = found // max(len(rows), 1)
+                found -= level * len(rows)
+                lacking, lacked_at = rows.take(found), ancestors.take((level << depth) + leaf.take(found))
                 # Rows that are not drawn go to places past the last node, which costs less than picking the others.
                 in_leaf = np.maximum(leaves[tree] + first_leaf, (~drawn).astype(cell_type) * node_count)
-                reached = np.append(in_leaf, ancestors[level, gap_leaves[tree].take(lacking)].astype(cell_type))
-                sums, shared = _overlap_tables(own, depth)
-                places, terms = reached.astype(np.intp), np.append(residuals, residuals.take(gaps.take(lacking)))
+                cells = np.append(in_leaf, lacked_at.astype(cell_type))
+                places, starts = cells.astype(np.intp), cells << depth
                 sums[::2] += np.bincount(places, minlength=node_count)[:node_count]
-                sums[1::2] += np.bincount(places, terms, node_count)[:node_count]
-                starts = reached << depth
+                sums[1::2] += np.bincount(places[: len(keys)], residuals, node_count)[:node_count]
+                sums[1::2] += np.bincount(lacked_at, residuals.take(gaps.take(lacking)), node_count)
                 for earlier, table in enumerate(shared.reshape(tree, node_count << depth)):
-                    cells = np.append(leaves[earlier], gap_leaves[earlier].take(lacking, mode="wrap"))
+                    cells[: len(keys)] = leaves[earlier]
+                    gap_leaves[earlier].take(lacking, out=cells[len(keys) :], mode="clip")
                     cells += starts
                     places[:] = cells
                     table += np.bincount(places, minlength=len(table))[: len(table)]
@@ -202,6 +216,25 @@ def _bundles(features: Sequence[int], sizes: Sequence[int], limit: int) -> list[
     return [[feature] for feature in ordered]
 
 
+def _row_by_row(columns: np.ndarray) -> np.ndarray:
+    """The columns side by side, padded to a power of two, so that NumPy picks a whole row with one move."""
+    rows = np.zeros((columns.shape[1], 1 << (len(columns) - 1).bit_length()), columns.dtype)
+    for place, column in enumerate(columns):
+        rows[:, place] = column
+    return rows
+
+
+def _distinct_columns(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of a table of flags, and for each of its columns which of them it is."""
+    numbers = np.zeros(flags.shape[1], np.intp)
+    for byte in np.packbits(flags, axis=0):
+        numbers = numbers << 8 | byte
+        numbers = (np.bincount(numbers) > 0).cumsum().take(numbers) - 1
+    examples = np.zeros(numbers.max(initial=-1) + 1, np.intp)
+    examples[numbers] = np.arange(len(numbers))
+    return flags.take(examples, axis=1), numbers
+
+
 def _overlap_tables(totals: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Views of one tree's overlaps: count and sum node after node, and the rows by earlier tree, node and leaf."""
     nodes = (2 << depth) - 1

@@ -40,3 +40,20 @@ def test_features_are_counted_together_and_come_apart_exactly(monkeypatch, row_s
         drawn = growth.is_drawn(keys, multiplier, row_share)
         for sums, own in zip(by_feature, codes[features][:, drawn], strict=True):
             assert (sums.T == [np.bincount(own, minlength=33), np.bincount(own, residuals[drawn], 33)]).all()
+
+
+def test_rows_outside_the_counted_nodes_cost_no_draw(monkeypatch):
+    random, asked, is_drawn = np.random.default_rng(2), [], growth.is_drawn
+    codes, keys = random.integers(1, 11, (1, 2000), np.uint8), random.integers(2**64, size=2000, dtype=np.uint64)
+    residuals, batch = 4.0 * (codes[0] == 10), growth.TreeBatch(TreeSettings(), [np.arange(10.0)], range(1))
+
+    def totals(tally):
+        own = np.zeros(tally.task_size)
+        tally.add(own, keys, codes, residuals)
+        return tally.finish(own)
+
+    batch.split(totals(batch.histograms()))
+    monkeypatch.setattr(growth, "is_drawn", lambda own, *draw: asked.append(len(own)) or is_drawn(own, *draw))
+    counted = (codes[0] == 10) & is_drawn(keys, growth.draw(batch.settings, 0, 1)[0], 0.7)
+    assert totals(batch.histograms()).reshape(-1, 2).sum(axis=0).tolist() == [counted.sum(), 4 * counted.sum()]
+    assert asked == [(codes[0] == 10).sum()]

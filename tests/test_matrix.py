@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starcast.operators import matrix as matrices
 from starcast.operators.matrix import RatingMatrix
@@ -39,3 +40,15 @@ def test_hot_and_usual_entities_have_the_totals_of_their_ratings(spark):
     last = rows.sort_values("seq").groupby(["user_id", "business_id"]).stars.agg(["last", "count", "sum"])
     found = cells.set_index(["user_id", "business_id"]).sort_index()
     assert np.array_equal(found[["stars", "rating_count", "rating_sum"]], last)
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+def test_repeated_ratings_find_their_cells_even_if_hashes_collide(awkward, monkeypatch, colliding):
+    if colliding:
+        monkeypatch.setattr(matrices, "pair_hash", lambda: F.length("user_id"))
+    ratings, matrix = frame(awkward.ratings), awkward.matrix
+    repeated = ratings[ratings.duplicated(["user_id", "business_id"], keep=False)]
+    expected = repeated.merge(frame(matrix.keys("user"))).merge(frame(matrix.keys("business")))
+    columns = ["seq", "user", "business", "stars"]
+    found = frame(matrix.repeats(awkward.ratings))
+    assert len(found) and sorted(found[columns].values.tolist()) == sorted(expected[columns].values.tolist())

@@ -110,3 +110,10 @@ def test_users_too_busy_for_one_task_get_the_same_scores(spark, tmp_path, monkey
     scores = Neighborhood(inputs.matrix, side="user").score(inputs.holdout)
     assert_matches(scores, collaborative.CF_USER_PEARSON_PREDICTIONS_SQL, inputs)
     assert [rows.count() for rows in results] == [11, 1]
+
+
+def test_requests_are_scored_without_their_ids(tiered, awkward, monkeypatch):
+    stored, materialize = [], neighborhood.materialize
+    monkeypatch.setattr(neighborhood, "materialize", lambda rows: stored.append(rows.columns) or materialize(rows))
+    assert_matches(tiered.score(awkward.holdout), collaborative.CF_PEARSON_PREDICTIONS_SQL, awkward)
+    assert [columns for columns in stored if "owner" in columns] == [["owner", "target", "history_length"]]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast import cli
-from starcast.jobs import artifacts, scoring
+from starcast.jobs import artifacts, refresh, scoring
 from starcast.jobs.refresh import ScoreStore, SimilarityStore
 from starcast.jobs.tables import publish_feature_table
 from starcast.jobs.upserts import CurrentTable
@@ -19,6 +19,7 @@ from starcast.operators.similarity import similarity_table
 from starcast.plans.ranking import number_rows
 from starcast.queries import collaborative, jobs, loading, updates
 from starcast.sources import store
+from starcast.sources.changelog import ChangeLog
 from starcast.sources.prediction_csv import read_prediction_csv
 from starcast.sources.store import Store
 from tests.samples import awkward_tables, numbered, write_tables
@@ -199,3 +200,15 @@ def test_similarities_refreshed_in_overlapping_batches_equal_a_rebuild(spark, aw
     events = number_rows(usable(feed), ["rated_at", "event_id"], "seq").withColumn("seq", F.col("seq") + 10**6)
     rebuilt = similarity_table(awkward.ratings.union(events.select(*awkward.ratings.columns)))
     assert_same_rows(similarities.read(), rebuilt.drop("is_default"))
+
+
+@pytest.mark.parametrize("wide_share", [0.0, 100.0])
+def test_wide_and_narrow_batches_give_the_same_scores(spark, awkward, output, monkeypatch, wide_share):
+    searched, read_matching = [], ChangeLog.read_matching
+    monkeypatch.setattr(refresh, "WIDE_BATCH_SHARE", wide_share)
+    monkeypatch.setattr(ChangeLog, "read_matching", lambda *given: searched.append(given[1]) or read_matching(*given))
+    scores = ScoreStore(spark, output).start_from(awkward.ratings, awkward.holdout)
+    scores.apply(awkward.read("rating_feed").where("event_id < 100"))
+    expected = run_sql(updates.REFRESH_PREDICTIONS_SQL, awkward.folder).select(["seq", "new_prediction"])
+    assert_same_rows(scores.apply(awkward.read("rating_feed")).select("seq", "new_prediction"), expected)
+    assert ({table.name for table in searched} == {"events"}) == (not wide_share)
